@@ -1,0 +1,9 @@
+-- Lines and revenue per completed order with lines.
+-- DuckDB dialect; tables are views named after the five shop tables.
+WITH sales AS (
+    SELECT o.order_id, o.customer_id, o.order_date, o.ship_state, i.product_id, i.quantity, i.unit_price,
+           i.quantity * i.unit_price AS line_revenue
+    FROM (SELECT DISTINCT * FROM shop_orders) o JOIN (SELECT DISTINCT * FROM order_items) i ON i.order_id = o.order_id
+    WHERE o.order_status = 'Completed'
+)
+SELECT order_id, count(*) AS line_count, CAST(sum(line_revenue) AS DECIMAL(38,2)) AS order_revenue FROM sales GROUP BY order_id
