@@ -190,6 +190,18 @@ def return_rate_by_category(spark: SparkSession, tables_path: str) -> DataFrame:
     return products.return_rate_by_category(_t(spark, tables_path))
 
 
+def revenue_by_customer_state(spark: SparkSession, tables_path: str) -> DataFrame:
+    return customers.revenue_by_customer_state(_t(spark, tables_path))
+
+
+def rfm_scores(spark: SparkSession, tables_path: str) -> DataFrame:
+    return customers.rfm_scores(_t(spark, tables_path))
+
+
+def category_margin_by_quarter(spark: SparkSession, tables_path: str) -> DataFrame:
+    return products.category_margin_by_quarter(_t(spark, tables_path))
+
+
 # Line-level joins and projections.
 def order_lines(spark: SparkSession, tables_path: str) -> DataFrame:
     return joins.order_lines(_t(spark, tables_path))
@@ -304,7 +316,7 @@ def adhoc_sql(spark: SparkSession, tables_path: str, sql: str = SAMPLE_SQL) -> D
 # Streaming.
 def streaming_monthly_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
     """Stream both tables' files through the incremental report until all are processed; return the report."""
-    root = output_dir(spark, tables_path, "streaming-monthly-revenue")
+    root = output_dir(spark, tables_path, "streaming-monthly-revenue-v1")
     query = start_monthly_revenue(
         stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=1),
         stream_table(spark, table_path(tables_path, "order_items") + "*", "order_items", files_per_trigger=1),
@@ -316,7 +328,7 @@ def streaming_monthly_revenue(spark: SparkSession, tables_path: str) -> DataFram
 
 
 def streaming_order_status_mix(spark: SparkSession, tables_path: str) -> DataFrame:
-    root = output_dir(spark, tables_path, "streaming-status-mix")
+    root = output_dir(spark, tables_path, "streaming-status-mix-v1")
     query = start_status_mix(
         stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=1),
         checkpoint=f"{root}/checkpoint",

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.dates import month_start
 from salescope.model import COMPLETED, ShopTables
 
 
@@ -76,20 +75,24 @@ def _completed_multiplicity(orders: DataFrame, *keys: str) -> DataFrame:
     return completed_orders(orders).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def product_sales(tables: ShopTables, by_month: bool = False) -> DataFrame:
-    """Line totals per ``product_id`` (and ``month_start`` when ``by_month``) over completed orders.
+def product_sales(tables: ShopTables, period=None) -> DataFrame:
+    """Line totals per ``product_id`` (and ``period_start`` when ``period`` is given) over completed orders.
 
+    ``period`` maps the order date to the first day of its period (e.g. ``month_start``).
     Columns: ``units`` (sum of quantity), ``priced_units`` (quantity of lines with a price),
     ``revenue`` (sum of quantity x sale price). Each line is weighted by the number of
-    distinct completed rows of its order, which equals the inner-join count.
+    distinct completed rows of its order (in that period), which equals the inner-join count.
     """
     t = tables.distinct()
-    keys = ["order_id", "month_start"] if by_month else ["order_id"]
-    orders = t.shop_orders.withColumn("month_start", month_start("order_date")) if by_month else t.shop_orders
+    orders = t.shop_orders
+    keys = ["order_id"]
+    if period is not None:
+        orders = orders.withColumn("period_start", period(F.col("order_date")))
+        keys.append("period_start")
     weights = _completed_multiplicity(orders, *keys)
     lines = t.order_items.select("order_id", "product_id", "quantity", "unit_price").join(weights, "order_id")
     n = F.col("n_rows")
-    group = ["product_id", "month_start"] if by_month else ["product_id"]
+    group = ["product_id"] + keys[1:]
     return lines.groupBy(*group).agg(
         F.sum(F.col("quantity") * n).alias("units"),
         F.sum(F.when(F.col("unit_price").isNotNull(), F.col("quantity") * n)).alias("priced_units"),
@@ -97,8 +100,8 @@ def product_sales(tables: ShopTables, by_month: bool = False) -> DataFrame:
     )
 
 
-def product_amounts(tables: ShopTables, by_month: bool = False) -> DataFrame:
-    """Product sales joined to known products, with exact cost and profit per product.
+def product_amounts(tables: ShopTables, period=None) -> DataFrame:
+    """Product sales joined to known products, with exact cost and profit per product (and period).
 
     ``total_cost`` is quantity x the product's current cost over lines with a quantity;
     ``gross_profit`` is quantity x (sale price - cost) over lines with both, i.e.
@@ -107,7 +110,7 @@ def product_amounts(tables: ShopTables, by_month: bool = False) -> DataFrame:
     t = tables.distinct()
     products = t.products.select("product_id", "product_name", "category_id", "unit_cost")
     return (
-        product_sales(t, by_month)
+        product_sales(t, period)
         .join(products, "product_id")
         .withColumn("total_cost", F.col("units") * F.col("unit_cost"))
         .withColumn("gross_profit", F.col("revenue") - F.col("priced_units") * F.col("unit_cost"))

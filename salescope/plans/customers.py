@@ -282,3 +282,55 @@ def cohort_retention(tables: ShopTables) -> DataFrame:
             F.col("active_customers").cast("bigint"),
         )
     )
+
+
+def revenue_by_customer_state(tables: ShopTables) -> DataFrame:
+    """Completed revenue and distinct orders per buyer's home state and shipping state.
+
+    Rows where the two differ show orders shipped away from home (gifts, offices, moves).
+    Only known customers count; null states form their own groups. Highest revenue first.
+    """
+    sales = completed_order_sales(tables).join(_customers(tables, F.col("state").alias("home_state")), "customer_id")
+    return (
+        sales.groupBy("home_state", "ship_state")
+        .agg(F.sum("order_revenue").alias("revenue_exact"), F.countDistinct("order_id").alias("orders_count"))
+        .orderBy(F.desc_nulls_last("revenue_exact"), F.asc("home_state"), F.asc("ship_state"))
+        .select("home_state", "ship_state", money("revenue_exact").alias("revenue"), F.col("orders_count").cast("bigint"))
+    )
+
+
+def rfm_scores(tables: ShopTables, accuracy: int = 10000) -> DataFrame:
+    """Quintile scores 1 to 5 for recency, frequency and monetary value of each buying customer.
+
+    Builds on :func:`customer_rfm`. The quintile boundaries (20th to 80th percentile of each
+    measure over all buyers) come from one pass of Spark's mergeable quantile sketch, a single
+    row used as a scalar subquery, so no task ever sorts all customers. A score is 1 plus the
+    number of boundaries the value exceeds; recency is reversed so that recent buyers score 5.
+    ``rfm_cell`` concatenates the three digits (e.g. ``545``). A null monetary value scores null.
+    """
+    rfm = customer_rfm(tables)
+    cuts = [0.2, 0.4, 0.6, 0.8]
+    bounds = rfm.agg(
+        F.struct(
+            F.percentile_approx("recency_days", cuts, accuracy).alias("r"),
+            F.percentile_approx("frequency", cuts, accuracy).alias("f"),
+            F.percentile_approx("monetary", cuts, accuracy).alias("m"),
+        )
+    ).scalar()
+
+    def above(value, boundaries):
+        exceeded = [F.when(value > boundaries[i], 1).otherwise(0) for i in range(len(cuts))]
+        return F.when(value.isNotNull(), sum(exceeded[1:], exceeded[0]))
+
+    r = (F.lit(5) - above(F.col("recency_days"), bounds.getField("r"))).cast("int")
+    f = (F.lit(1) + above(F.col("frequency"), bounds.getField("f"))).cast("int")
+    m = (F.lit(1) + above(F.col("monetary"), bounds.getField("m"))).cast("int")
+    return rfm.select(
+        "customer_id",
+        "recency_days",
+        "frequency",
+        "monetary",
+        r.alias("r_score"),
+        f.alias("f_score"),
+        m.alias("m_score"),
+    ).withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))

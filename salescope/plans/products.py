@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.dates import month_label
+from salescope.functions.dates import month_label, month_start, quarter_label, quarter_start
 from salescope.functions.money import money, percent
 from salescope.model import CANCELLED, RETURNED, ShopTables
 from salescope.operators.facts import product_amounts, product_sales, with_category
@@ -62,6 +62,29 @@ def category_margin(tables: ShopTables) -> DataFrame:
     )
 
 
+def category_margin_by_quarter(tables: ShopTables) -> DataFrame:
+    """Revenue, cost, gross profit and margin per quarter and category name, oldest quarter first.
+
+    Shows whether current costs eat into a category's margin over time; lines are rolled up
+    per product and quarter before the product and category joins.
+    """
+    t = tables.distinct()
+    return (
+        with_category(product_amounts(t, period=quarter_start), t)
+        .groupBy("period_start", "category_name")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("total_cost").alias("total_cost"), F.sum("gross_profit").alias("gross_profit"))
+        .orderBy("period_start", F.desc("gross_profit"), F.asc("category_name"))
+        .select(
+            quarter_label("period_start").alias("quarter"),
+            "category_name",
+            money("revenue").alias("revenue"),
+            money("total_cost").alias("total_cost"),
+            money("gross_profit").alias("gross_profit"),
+            percent(F.col("gross_profit"), F.col("revenue")).alias("margin_pct"),
+        )
+    )
+
+
 def product_margin(tables: ShopTables) -> DataFrame:
     """Revenue, cost, gross profit and margin per sold product, least profitable first."""
     return (
@@ -96,12 +119,12 @@ def category_revenue_by_month(tables: ShopTables) -> DataFrame:
     t = tables.distinct()
     products = t.products.select("product_id", "category_id")
     return (
-        with_category(product_sales(t, by_month=True).join(products, "product_id"), t)
-        .groupBy("month_start", "category_name")
+        with_category(product_sales(t, period=month_start).join(products, "product_id"), t)
+        .groupBy("period_start", "category_name")
         .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
-        .orderBy("month_start", "category_name")
+        .orderBy("period_start", "category_name")
         .select(
-            month_label("month_start").alias("month"),
+            month_label("period_start").alias("month"),
             "category_name",
             F.col("units").cast("bigint").alias("units_sold"),
             money("revenue").alias("revenue"),

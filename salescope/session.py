@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins at run time from measured
 # shuffle sizes (broadcasting a side only when it proves small, splitting skewed partitions)
-# and coalesces small shuffle partitions.
+# and coalesces small shuffle partitions; streaming state lives in RocksDB, off the JVM heap.
 RECOMMENDED_CONF: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
