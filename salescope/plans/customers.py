@@ -7,7 +7,7 @@ large share of all orders does not load one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import days_between, month_label, month_start
@@ -192,13 +192,11 @@ def customer_last_order(tables: ShopTables) -> DataFrame:
     return last_completed_order(tables).join(_customers(tables, "customer_name"), "customer_id").select("customer_id", "customer_name", "last_order_date")
 
 
-def customer_rfm(tables: ShopTables) -> DataFrame:
-    """Recency (days), frequency (distinct orders) and monetary value per buying customer, highest value first."""
+def _rfm_rows(tables: ShopTables) -> DataFrame:
     recency = days_between(as_of_date(tables.shop_orders), F.col("last_order_date"))
     return (
         customer_sales(tables)
         .join(_customers(tables, "customer_name"), "customer_id")
-        .orderBy(F.desc_nulls_last("revenue"), F.asc("customer_id"))
         .select(
             "customer_id",
             "customer_name",
@@ -209,6 +207,11 @@ def customer_rfm(tables: ShopTables) -> DataFrame:
     )
 
 
+def customer_rfm(tables: ShopTables) -> DataFrame:
+    """Recency (days), frequency (distinct orders) and monetary value per buying customer, highest value first."""
+    return _rfm_rows(tables).orderBy(F.desc_nulls_last("monetary"), F.asc("customer_id"))
+
+
 def days_to_first_order(tables: ShopTables) -> DataFrame:
     """Per known buyer: signup date, first completed order date and the days between them."""
     first = completed_orders(tables.distinct().shop_orders).groupBy("customer_id").agg(F.min("order_date").alias("first_order_date"))
@@ -303,28 +306,25 @@ def rfm_scores(tables: ShopTables, accuracy: int = 10000) -> DataFrame:
     """Quintile scores 1 to 5 for recency, frequency and monetary value of each buying customer.
 
     Builds on :func:`customer_rfm`. The quintile boundaries (20th to 80th percentile of each
-    measure over all buyers) come from one pass of Spark's mergeable quantile sketch, a single
-    row used as a scalar subquery, so no task ever sorts all customers. A score is 1 plus the
-    number of boundaries the value exceeds; recency is reversed so that recent buyers score 5.
+    measure over all buyers) come from one distributed pass of Spark's mergeable quantile
+    sketch; only those twelve numbers reach the Spark driver, and scoring is then a narrow
+    projection, so no task ever sorts all customers. A score is 1 plus the number of
+    boundaries the value exceeds; recency is reversed so that recent buyers score 5.
     ``rfm_cell`` concatenates the three digits (e.g. ``545``). A null monetary value scores null.
     """
-    rfm = customer_rfm(tables)
+    rfm = _rfm_rows(tables)
     cuts = [0.2, 0.4, 0.6, 0.8]
-    bounds = rfm.agg(
-        F.struct(
-            F.percentile_approx("recency_days", cuts, accuracy).alias("r"),
-            F.percentile_approx("frequency", cuts, accuracy).alias("f"),
-            F.percentile_approx("monetary", cuts, accuracy).alias("m"),
-        )
-    ).scalar()
+    measures = {"recency_days": "r", "frequency": "f", "monetary": "m"}
+    bounds = rfm.agg(*[F.percentile_approx(col, cuts, accuracy).alias(key) for col, key in measures.items()]).first()
 
-    def above(value, boundaries):
-        exceeded = [F.when(value > boundaries[i], 1).otherwise(0) for i in range(len(cuts))]
-        return F.when(value.isNotNull(), sum(exceeded[1:], exceeded[0]))
+    def exceeded(col: str, key: str) -> Column:
+        values = [b for b in (bounds[key] or []) if b is not None]
+        count = sum((F.when(F.col(col) > F.lit(b), 1).otherwise(0) for b in values), F.lit(0))
+        return F.when(F.col(col).isNotNull(), count)
 
-    r = (F.lit(5) - above(F.col("recency_days"), bounds.getField("r"))).cast("int")
-    f = (F.lit(1) + above(F.col("frequency"), bounds.getField("f"))).cast("int")
-    m = (F.lit(1) + above(F.col("monetary"), bounds.getField("m"))).cast("int")
+    r = (F.lit(5) - exceeded("recency_days", "r")).cast("int")
+    f = (F.lit(1) + exceeded("frequency", "f")).cast("int")
+    m = (F.lit(1) + exceeded("monetary", "m")).cast("int")
     return rfm.select(
         "customer_id",
         "recency_days",
