@@ -202,6 +202,14 @@ def category_margin_by_quarter(spark: SparkSession, tables_path: str) -> DataFra
     return products.category_margin_by_quarter(_t(spark, tables_path))
 
 
+def product_return_rate(spark: SparkSession, tables_path: str) -> DataFrame:
+    return products.product_return_rate(_t(spark, tables_path))
+
+
+def discount_depth_by_month(spark: SparkSession, tables_path: str) -> DataFrame:
+    return products.discount_depth_by_month(_t(spark, tables_path))
+
+
 # Line-level joins and projections.
 def order_lines(spark: SparkSession, tables_path: str) -> DataFrame:
     return joins.order_lines(_t(spark, tables_path))

@@ -132,6 +132,15 @@ def category_revenue_by_month(tables: ShopTables) -> DataFrame:
     )
 
 
+def _order_status_flags(tables: ShopTables) -> DataFrame:
+    """One row per order id: whether any of its rows is exactly Cancelled, exactly Returned."""
+    status = F.col("order_status")
+    return tables.shop_orders.groupBy("order_id").agg(
+        F.max(F.coalesce(status == CANCELLED, F.lit(False))).alias("cancelled"),
+        F.max(F.coalesce(status == RETURNED, F.lit(False))).alias("returned"),
+    )
+
+
 def return_rate_by_category(tables: ShopTables) -> DataFrame:
     """Cancellation and return rates of orders (any status) per category name.
 
@@ -141,11 +150,7 @@ def return_rate_by_category(tables: ShopTables) -> DataFrame:
     t = tables.distinct()
     products = t.products.select("product_id", "category_id")
     pairs = with_category(t.order_items.select("order_id", "product_id").distinct().join(products, "product_id"), t).select("category_name", "order_id").distinct()
-    status = F.col("order_status")
-    flags = t.shop_orders.groupBy("order_id").agg(
-        F.max(F.coalesce(status == CANCELLED, F.lit(False))).alias("cancelled"),
-        F.max(F.coalesce(status == RETURNED, F.lit(False))).alias("returned"),
-    )
+    flags = _order_status_flags(t)
     return (
         pairs.join(flags, "order_id")
         .groupBy("category_name")
@@ -165,3 +170,72 @@ def return_rate_by_category(tables: ShopTables) -> DataFrame:
             "return_rate_pct",
         )
     )
+
+
+def product_return_rate(tables: ShopTables, min_orders: int = 20) -> DataFrame:
+    """Cancellation and return rates per product with at least ``min_orders`` orders (any status).
+
+    Finds individual problem products inside a category. Lines are reduced to distinct
+    (product, order) pairs and orders to one row of status flags per order id before the join,
+    so a best seller costs one row per order, not per line.
+    """
+    t = tables.distinct()
+    pairs = t.order_items.select("product_id", "order_id").distinct()
+    flags = _order_status_flags(t)
+    return (
+        pairs.join(flags, "order_id")
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count(F.when(F.col("cancelled"), 1)).alias("cancelled_orders"),
+            F.count(F.when(F.col("returned"), 1)).alias("returned_orders"),
+        )
+        .where(F.col("orders") >= min_orders)
+        .join(t.products.select("product_id", "product_name"), "product_id")
+        .withColumn("return_rate_pct", percent(F.col("returned_orders"), F.col("orders")))
+        .orderBy(F.desc("return_rate_pct"), F.asc("product_id"))
+        .select(
+            "product_id",
+            "product_name",
+            F.col("orders").cast("bigint"),
+            F.col("cancelled_orders").cast("bigint"),
+            F.col("returned_orders").cast("bigint"),
+            percent(F.col("cancelled_orders"), F.col("orders")).alias("cancel_rate_pct"),
+            "return_rate_pct",
+        )
+    )
+
+
+def discount_depth_by_month(tables: ShopTables) -> DataFrame:
+    """Per month of completed orders: lines sold below list price, their share, and the overall discount.
+
+    Only lines of known products with a quantity and a sale price count. ``discount_pct`` is
+    100 x (list value - sale value) / list value over those lines, with list value the product's
+    current list price x quantity, so it is exact and weighted by what was sold.
+    """
+    t = tables.distinct()
+    completed = t.shop_orders.where(F.col("order_status") == "Completed").select("order_id", month_start("order_date").alias("period_start"))
+    lines = (
+        t.order_items.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+        .join(t.products.select("product_id", F.col("unit_price").alias("list_price")), "product_id")
+        .select("order_id", "quantity", "unit_price", "list_price")
+    )
+    q = F.col("quantity")
+    return (
+        lines.join(completed, "order_id")
+        .groupBy("period_start")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(F.col("unit_price") < F.col("list_price"), 1)).alias("below_list"),
+            F.sum(q * F.col("list_price")).alias("list_value"),
+            F.sum(q * F.col("unit_price")).alias("sale_value"),
+        )
+        .orderBy("period_start")
+        .select(
+            month_label("period_start").alias("month"),
+            F.col("lines").cast("bigint"),
+            F.col("below_list").cast("bigint").alias("lines_below_list"),
+            percent(F.col("below_list"), F.col("lines")).alias("below_list_pct"),
+            percent(F.col("list_value") - F.col("sale_value"), F.col("list_value")).alias("discount_pct"),
+        )
+    )
