@@ -32,13 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Every executor must see it, so durable intermediates and job outputs that have no
-    location of their own live under it. Raises when the setting is missing.
+    location of their own live under it. The configured folder is preferred over the
+    context's own checkpoint folder (which Spark makes unique per application), so that a
+    later session finds earlier outputs and streaming progress. Raises when neither is set.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared checkpoint folder for this session")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
