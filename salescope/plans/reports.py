@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.model import ShopTables
+from salescope.operators.facts import completed_order_sales, product_sales
 from salescope.plans.customers import churn_risk, customer_acquisition, customer_rfm, repeat_purchase_rate, top_customers
 from salescope.plans.orders import order_status_mix
 from salescope.plans.products import category_margin, top_products
@@ -34,33 +36,49 @@ BUSINESS_REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
 MANIFEST_SCHEMA = "report string, status string, row_count bigint, error string"
 
 
-def run_reports(tables: ShopTables, out_dir: str, reports: dict[str, Callable[[ShopTables], DataFrame]] | None = None) -> DataFrame:
+def run_reports(
+    tables: ShopTables,
+    out_dir: str,
+    reports: dict[str, Callable[[ShopTables], DataFrame]] | None = None,
+    parallelism: int = 4,
+) -> DataFrame:
     """Run each report, export it as CSV to ``<out_dir>/<report>`` and return a manifest.
 
-    The de-duplicated tables every report starts from are persisted once and released at the
-    end. A report that fails (while planning, running or writing) is marked ``failed`` with its
-    error, its folder is left as it was, and the remaining reports still run; success is
-    reported only for a report whose export was written and read back.
+    The de-duplicated tables, completed order sales and product sales that the reports share
+    are persisted once (memory, spilling to disk; lost blocks are recomputed from lineage) and
+    released at the end; Spark substitutes them wherever a report's plan contains them. Up to
+    ``parallelism`` reports are submitted at once, so small reports do not leave executors idle.
+    A report that fails (while planning, running or writing) is marked ``failed`` with its
+    error, its folder is left as it was, and the other reports still run; success is reported
+    only for a report whose export was written and read back. Manifest rows keep report order.
     """
     reports = BUSINESS_REPORTS if reports is None else reports
+    spark = tables.categories.sparkSession
     shared = tables.distinct()
-    for _, df in shared.items():
+    persisted = [df for _, df in shared.items()] + [completed_order_sales(shared), product_sales(shared)]
+    for df in persisted:
         df.persist(StorageLevel.MEMORY_AND_DISK)
-    manifest = []
+    # Fill the shared caches once, so concurrent reports read them instead of racing to build them.
+    for df in persisted[-2:]:
+        df.write.format("noop").mode("overwrite").save()
+
+    def run_one(name: str, report: Callable[[ShopTables], DataFrame]) -> tuple:
+        path = f"{out_dir.rstrip('/')}/{name}"
+        try:
+            export_csv(report(shared), path)
+            return (name, "ok", read_csv_export(spark, path).count(), None)
+        except Exception as exc:
+            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+            return (name, "failed", None, f"{type(exc).__name__}: {message}")
+
     try:
-        for name, report in reports.items():
-            path = f"{out_dir.rstrip('/')}/{name}"
-            try:
-                export_csv(report(shared), path)
-                written = read_csv_export(tables.categories.sparkSession, path).count()
-                manifest.append((name, "ok", written, None))
-            except Exception as exc:
-                message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-                manifest.append((name, "failed", None, f"{type(exc).__name__}: {message}"))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            futures = [pool.submit(run_one, name, report) for name, report in reports.items()]
+            manifest = [f.result() for f in futures]
     finally:
-        for _, df in shared.items():
+        for df in persisted:
             df.unpersist()
-    return tables.categories.sparkSession.createDataFrame(manifest, MANIFEST_SCHEMA)
+    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
 def export_report(report: DataFrame, path: str) -> DataFrame:
