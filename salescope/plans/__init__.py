@@ -1,21 +1,4 @@
 """Business reports as DataFrame functions of a :class:`~salescope.model.ShopTables` bundle.
 
 Each function returns a lazy DataFrame; nothing runs until it is written or counted.
-Reference SQL for the reports lives beside them as ``<report>.sql`` (DuckDB dialect over
-views named after the five tables); :func:`reference_sql` loads it.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str | None:
-    """The reference SQL text of report ``name``, or None when it has none."""
-    path = resources.files(__package__).joinpath(f"sql/{name}.sql")
-    return path.read_text() if path.is_file() else None
-
-
-def reference_sql_names() -> list[str]:
-    folder = resources.files(__package__).joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salescope import jobs
-from salescope.plans import reference_sql_names
+from salescope.reference_sql import reference_sql_names
 
 
 @pytest.fixture()

@@ -7,7 +7,7 @@ import pytest
 
 from salescope import jobs
 from salescope.model import TABLE_NAMES
-from salescope.plans import reference_sql, reference_sql_names
+from salescope.reference_sql import reference_sql, reference_sql_names
 
 
 def canonical(rows):
