@@ -198,6 +198,10 @@ def rfm_scores(spark: SparkSession, tables_path: str) -> DataFrame:
     return customers.rfm_scores(_t(spark, tables_path))
 
 
+def rfm_segments(spark: SparkSession, tables_path: str) -> DataFrame:
+    return customers.rfm_segments(_t(spark, tables_path))
+
+
 def category_margin_by_quarter(spark: SparkSession, tables_path: str) -> DataFrame:
     return products.category_margin_by_quarter(_t(spark, tables_path))
 

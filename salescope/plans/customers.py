@@ -7,7 +7,7 @@ large share of all orders does not load one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import days_between, month_label, month_start
@@ -334,3 +334,39 @@ def rfm_scores(tables: ShopTables, accuracy: int = 10000) -> DataFrame:
         f.alias("f_score"),
         m.alias("m_score"),
     ).withColumn("rfm_cell", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string")))
+
+
+# Named customer segments from RFM scores, checked in this order; the first rule that holds names
+# the segment, and buyers matching none "need attention".
+RFM_SEGMENT_RULES: list[tuple[str, str]] = [
+    ("Champions", "r_score >= 4 AND f_score >= 4 AND m_score >= 4"),
+    ("Loyal", "f_score >= 4"),
+    ("New", "r_score = 5 AND f_score = 1"),
+    ("Promising", "r_score >= 4 AND f_score <= 2"),
+    ("At risk", "r_score <= 2 AND f_score >= 3"),
+    ("Lost", "r_score = 1 AND f_score <= 2"),
+]
+
+
+def rfm_segments(tables: ShopTables, rules: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Buyers per named RFM segment with their revenue and its share of all buyers' revenue.
+
+    Segments come from :func:`rfm_scores` through ``rules`` (first match wins, default
+    :data:`RFM_SEGMENT_RULES`); the share is computed over the grouped rows, one per segment.
+    """
+    rules = RFM_SEGMENT_RULES if rules is None else rules
+    segment = None
+    for name, condition in rules:
+        segment = F.when(F.expr(condition), F.lit(name)) if segment is None else segment.when(F.expr(condition), F.lit(name))
+    segment = F.lit("Needs attention") if segment is None else segment.otherwise(F.lit("Needs attention"))
+    grouped = (
+        rfm_scores(tables)
+        .groupBy(segment.alias("segment"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("monetary").alias("revenue"))
+    )
+    total = F.sum("revenue").over(Window.partitionBy())
+    return (
+        grouped.withColumn("revenue_share_pct", percent(F.col("revenue"), total))
+        .orderBy(F.desc_nulls_last("revenue"), F.asc("segment"))
+        .select("segment", F.col("customers").cast("bigint"), money("revenue").alias("revenue"), "revenue_share_pct")
+    )

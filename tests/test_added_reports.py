@@ -21,3 +21,14 @@ def test_rfm_scores_are_monotone_quintiles(spark, data_dir):
     # Monetary values are nearly all distinct, so each quintile holds about a fifth of the buyers.
     shares = Counter(r.m_score for r in priced)
     assert all(abs(shares[k] / len(priced) - 0.2) <= 0.02 for k in range(1, 6))
+
+
+def test_rfm_segments_cover_every_buyer(spark, data_dir):
+    path = str(data_dir / "sf0.01")
+    segments = jobs.rfm_segments(spark, path).collect()
+    scores = jobs.rfm_scores(spark, path).collect()
+    assert sum(r.customers for r in segments) == len(scores)
+    assert sum(r.revenue for r in segments if r.revenue is not None) == sum(r.monetary for r in scores if r.monetary is not None)
+    assert {r.segment for r in segments} <= {"Champions", "Loyal", "New", "Promising", "At risk", "Lost", "Needs attention"}
+    champions = sum(1 for r in scores if r.r_score >= 4 and r.f_score >= 4 and r.m_score is not None and r.m_score >= 4)
+    assert {r.segment: r.customers for r in segments}.get("Champions", 0) == champions
