@@ -87,14 +87,15 @@ def export_report(report: DataFrame, path: str) -> DataFrame:
     return read_csv_export(report.sparkSession, path)
 
 
-def preview_result(report: DataFrame, order_by: list, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of ``report`` in ``order_by`` with ``total_rows``, the report's full row count.
+def preview_result(report: DataFrame, order_by: list | None = None, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of ``report`` with ``total_rows``, the report's full row count.
 
-    Only ``n`` rows are ever taken; the count is a scalar aggregate, so the full result is
-    never collected.
+    Rows follow ``order_by`` when given, else the report's own sort. Only ``n`` rows are ever
+    taken; the count is a scalar aggregate, so the full result is never collected.
     """
     total = report.agg(F.count(F.lit(1))).scalar()
-    return report.orderBy(*order_by).limit(n).withColumn("total_rows", total.cast("bigint"))
+    ordered = report.orderBy(*order_by) if order_by else report
+    return ordered.limit(n).withColumn("total_rows", total.cast("bigint"))
 
 
 def adhoc_sql(tables: ShopTables, sql: str) -> DataFrame:
