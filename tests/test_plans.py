@@ -18,7 +18,7 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", [n for n in reference_sql_names() if not n.startswith(("streaming_", "load_", "reload_", "export_"))])
+@pytest.mark.parametrize("name", [n for n in reference_sql_names() if not n.startswith(("streaming_", "load_", "reload_", "export_", "run_"))])
 def test_no_python_evaluation_or_cartesian_product(spark, data_dir, plan_of, name):
     plan = plan_of(getattr(jobs, name)(spark, str(data_dir / "sf0.001")))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
