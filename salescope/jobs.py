@@ -202,6 +202,10 @@ def rfm_segments(spark: SparkSession, tables_path: str) -> DataFrame:
     return customers.rfm_segments(_t(spark, tables_path))
 
 
+def repeat_interval(spark: SparkSession, tables_path: str) -> DataFrame:
+    return customers.repeat_interval(_t(spark, tables_path))
+
+
 def category_margin_by_quarter(spark: SparkSession, tables_path: str) -> DataFrame:
     return products.category_margin_by_quarter(_t(spark, tables_path))
 

@@ -370,3 +370,30 @@ def rfm_segments(tables: ShopTables, rules: list[tuple[str, str]] | None = None)
         .orderBy(F.desc_nulls_last("revenue"), F.asc("segment"))
         .select("segment", F.col("customers").cast("bigint"), money("revenue").alias("revenue"), "revenue_share_pct")
     )
+
+
+def repeat_interval(tables: ShopTables) -> DataFrame:
+    """Days between consecutive completed order days, per buyer with at least two such days.
+
+    Orders are first reduced to distinct (customer, order day) pairs, so the per-customer
+    window below holds at most one row per calendar day of the data, however many orders a
+    reseller places. ``mean_gap_days`` is (last - first) / (order days - 1), exact to cents;
+    ``median_gap_days`` is the median gap (the mean of the two middle gaps for an even count).
+    """
+    days = completed_orders(tables.distinct().shop_orders).select("customer_id", "order_date").distinct()
+    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    gaps = days.withColumn("gap", days_between(F.col("order_date"), previous))
+    per_customer = gaps.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.median("gap").alias("median_gap"),
+    )
+    return per_customer.where(F.col("order_days") >= 2).select(
+        "customer_id",
+        F.col("order_days").cast("bigint"),
+        "first_order_date",
+        "last_order_date",
+        rounded_quotient(days_between(F.col("last_order_date"), F.col("first_order_date")), F.col("order_days") - 1).alias("mean_gap_days"),
+        F.col("median_gap").cast("decimal(38,1)").alias("median_gap_days"),
+    )
