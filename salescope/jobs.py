@@ -329,13 +329,16 @@ def adhoc_sql(spark: SparkSession, tables_path: str, sql: str = SAMPLE_SQL) -> D
     return reports.adhoc_sql(_t(spark, tables_path), sql)
 
 
-# Streaming.
+# Streaming. Each micro-batch takes up to this many new files per table, oldest first.
+FILES_PER_TRIGGER = 64
+
+
 def streaming_monthly_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
     """Stream both tables' files through the incremental report until all are processed; return the report."""
     root = output_dir(spark, tables_path, "streaming-monthly-revenue-v1")
     query = start_monthly_revenue(
-        stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=1),
-        stream_table(spark, table_path(tables_path, "order_items") + "*", "order_items", files_per_trigger=1),
+        stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=FILES_PER_TRIGGER),
+        stream_table(spark, table_path(tables_path, "order_items") + "*", "order_items", files_per_trigger=FILES_PER_TRIGGER),
         checkpoint=f"{root}/checkpoint",
         output=f"{root}/output",
     )
@@ -346,7 +349,7 @@ def streaming_monthly_revenue(spark: SparkSession, tables_path: str) -> DataFram
 def streaming_order_status_mix(spark: SparkSession, tables_path: str) -> DataFrame:
     root = output_dir(spark, tables_path, "streaming-status-mix-v1")
     query = start_status_mix(
-        stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=1),
+        stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=FILES_PER_TRIGGER),
         checkpoint=f"{root}/checkpoint",
         output=f"{root}/output",
     )
