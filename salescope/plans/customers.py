@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.dates import days_between, month_label, month_start
+from salescope.functions.dates import days_between, month_label, month_start, quarter_label, quarter_start
 from salescope.functions.money import MONEY, money, percent, rounded_quotient
 from salescope.model import CANCELLED, COMPLETED, RETURNED, ShopTables
 from salescope.operators.facts import as_of_date, completed_order_sales, completed_orders
@@ -354,11 +354,7 @@ def rfm_segments(tables: ShopTables, rules: list[tuple[str, str]] | None = None)
     Segments come from :func:`rfm_scores` through ``rules`` (first match wins, default
     :data:`RFM_SEGMENT_RULES`); the share is computed over the grouped rows, one per segment.
     """
-    rules = RFM_SEGMENT_RULES if rules is None else rules
-    segment = None
-    for name, condition in rules:
-        segment = F.when(F.expr(condition), F.lit(name)) if segment is None else segment.when(F.expr(condition), F.lit(name))
-    segment = F.lit("Needs attention") if segment is None else segment.otherwise(F.lit("Needs attention"))
+    segment = _segment_expression(RFM_SEGMENT_RULES if rules is None else rules)
     grouped = (
         rfm_scores(tables)
         .groupBy(segment.alias("segment"))
@@ -397,3 +393,88 @@ def repeat_interval(tables: ShopTables) -> DataFrame:
         rounded_quotient(days_between(F.col("last_order_date"), F.col("first_order_date")), F.col("order_days") - 1).alias("mean_gap_days"),
         F.col("median_gap").cast("decimal(38,1)").alias("median_gap_days"),
     )
+
+
+def _segment_expression(rules: list[tuple[str, str]]) -> Column:
+    segment = None
+    for name, condition in rules:
+        segment = F.when(F.expr(condition), F.lit(name)) if segment is None else segment.when(F.expr(condition), F.lit(name))
+    return F.lit("Needs attention") if segment is None else segment.otherwise(F.lit("Needs attention"))
+
+
+def quarterly_rfm_segments(tables: ShopTables, accuracy: int = 10000, rules: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Each buyer's RFM segment at the end of every quarter from its first completed sale on.
+
+    At a quarter's last day: recency is the days since the buyer's latest order so far,
+    frequency the orders so far (distinct per quarter, summed), monetary the revenue so far.
+    Scores use that quarter's own quintile boundaries (one sketch per quarter). A buyer has one
+    row per quarter, so the cumulative window per buyer holds at most one row per quarter of
+    the data, and the boundaries table one row per quarter.
+    """
+    sales = completed_order_sales(tables)
+    per_quarter = sales.groupBy("customer_id", quarter_start("order_date").alias("quarter")).agg(
+        F.sum("order_revenue").alias("revenue"),
+        F.countDistinct("order_id").alias("orders"),
+        F.max("order_date").alias("last_order"),
+    )
+    last_quarter = per_quarter.agg(F.max("quarter")).scalar()
+    first = per_quarter.groupBy("customer_id").agg(F.min("quarter").alias("first_quarter"))
+    grid = first.select(
+        "customer_id", F.explode(F.sequence(F.col("first_quarter"), last_quarter, F.expr("INTERVAL 3 MONTHS"))).alias("quarter")
+    )
+    upto = Window.partitionBy("customer_id").orderBy("quarter").rowsBetween(Window.unboundedPreceding, 0)
+    snapshots = (
+        grid.join(per_quarter, ["customer_id", "quarter"], "left")
+        .withColumn("quarter_end", F.date_sub(F.add_months(F.col("quarter"), 3), 1))
+        .select(
+            "customer_id",
+            "quarter",
+            days_between(F.col("quarter_end"), F.max("last_order").over(upto)).alias("recency_days"),
+            F.sum(F.coalesce(F.col("orders"), F.lit(0))).over(upto).alias("frequency"),
+            F.sum("revenue").over(upto).alias("monetary"),
+        )
+    )
+    cuts = [0.2, 0.4, 0.6, 0.8]
+    bounds = snapshots.groupBy("quarter").agg(
+        F.percentile_approx("recency_days", cuts, accuracy).alias("r_bounds"),
+        F.percentile_approx("frequency", cuts, accuracy).alias("f_bounds"),
+        F.percentile_approx("monetary", cuts, accuracy).alias("m_bounds"),
+    )
+
+    def exceeded(col: str, boundaries: str) -> Column:
+        return F.when(F.col(col).isNotNull(), F.size(F.filter(F.col(boundaries), lambda b: F.col(col) > b)))
+
+    scored = snapshots.join(bounds, "quarter").select(
+        "customer_id",
+        "quarter",
+        (F.lit(5) - exceeded("recency_days", "r_bounds")).alias("r_score"),
+        (F.lit(1) + exceeded("frequency", "f_bounds")).alias("f_score"),
+        (F.lit(1) + exceeded("monetary", "m_bounds")).alias("m_score"),
+    )
+    return scored.select("customer_id", "quarter", _segment_expression(RFM_SEGMENT_RULES if rules is None else rules).alias("segment"))
+
+
+def segment_migration(tables: ShopTables) -> DataFrame:
+    """Buyers moving from each RFM segment to each segment between consecutive quarter ends.
+
+    Shows whether campaigns turn at-risk buyers back into loyal ones. Every buyer with a
+    snapshot at one quarter end also has one at the next, so each quarter's rows total its buyers.
+    """
+    segments = quarterly_rfm_segments(tables)
+    following = segments.select(
+        "customer_id", F.add_months(F.col("quarter"), -3).alias("quarter"), F.col("quarter").alias("next_quarter"), F.col("segment").alias("to_segment")
+    )
+    return (
+        segments.withColumnRenamed("segment", "from_segment")
+        .join(following, ["customer_id", "quarter"])
+        .groupBy("quarter", "next_quarter", "from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+        .orderBy("quarter", "from_segment", "to_segment")
+        .select(
+            quarter_label("quarter").alias("quarter"),
+            quarter_label("next_quarter").alias("next_quarter"),
+            "from_segment",
+            "to_segment",
+            "customers",
+        )
+    )

@@ -32,3 +32,74 @@ def test_rfm_segments_cover_every_buyer(spark, data_dir):
     assert {r.segment for r in segments} <= {"Champions", "Loyal", "New", "Promising", "At risk", "Lost", "Needs attention"}
     champions = sum(1 for r in scores if r.r_score >= 4 and r.f_score >= 4 and r.m_score is not None and r.m_score >= 4)
     assert {r.segment: r.customers for r in segments}.get("Champions", 0) == champions
+
+
+def brute_force_migration(data_dir, folder):
+    """Quarter-end RFM segments and their migrations, recomputed with pandas row by row."""
+    import math
+
+    import pandas as pd
+
+    path = data_dir / folder
+    orders = pd.read_parquet(path / "shop_orders.parquet").drop_duplicates()
+    items = pd.read_parquet(path / "order_items.parquet").drop_duplicates()
+    completed = orders[orders.order_status == "Completed"]
+    items = items.assign(rev=[None if pd.isna(q) or p is None else int(q) * p for q, p in zip(items.quantity, items.unit_price)])
+    per_order = items.groupby("order_id").rev.apply(lambda s: sum(s.dropna()) if s.notna().any() else None).rename("rev").reset_index()
+    sales = completed.merge(per_order, on="order_id")
+    sales["quarter"] = pd.to_datetime(sales.order_date).dt.to_period("Q")
+    per_q = {}
+    for (c, q), g in sales.groupby(["customer_id", "quarter"]):
+        revs = [r for r in g.rev if r is not None and not pd.isna(r)]
+        per_q[(c, q)] = (sum(revs) if revs else None, g.order_id.nunique(), max(g.order_date))
+    last_q = sales.quarter.max()
+    snaps = {}
+    for c in sales.customer_id.unique():
+        quarters = sorted(q for cc, q in per_q if cc == c)
+        q, money, freq, last = quarters[0], None, 0, None
+        while q <= last_q:
+            if (c, q) in per_q:
+                rev, n, d = per_q[(c, q)]
+                freq += n
+                last = d if last is None else max(last, d)
+                money = rev if money is None else (money if rev is None else money + rev)
+            end = q.end_time.date()
+            snaps[(c, q)] = ((end - last).days, freq, money)
+            q += 1
+    segments = {}
+    for q in sorted({q for _, q in snaps}):
+        rows = {c: v for (c, qq), v in snaps.items() if qq == q}
+
+        def bounds(values):
+            values = sorted(v for v in values if v is not None)
+            return [values[max(0, math.ceil(p * len(values)) - 1)] for p in (0.2, 0.4, 0.6, 0.8)]
+
+        rb, fb, mb = (bounds([v[i] for v in rows.values()]) for i in range(3))
+        for c, (r, f, m) in rows.items():
+            rs, fs = 5 - sum(r > b for b in rb), 1 + sum(f > b for b in fb)
+            ms = None if m is None else 1 + sum(m > b for b in mb)
+            if ms is not None and rs >= 4 and fs >= 4 and ms >= 4:
+                name = "Champions"
+            elif fs >= 4:
+                name = "Loyal"
+            elif rs == 5 and fs == 1:
+                name = "New"
+            elif rs >= 4 and fs <= 2:
+                name = "Promising"
+            elif rs <= 2 and fs >= 3:
+                name = "At risk"
+            elif rs == 1 and fs <= 2:
+                name = "Lost"
+            else:
+                name = "Needs attention"
+            segments[(c, q)] = name
+    moves = Counter()
+    for (c, q), name in segments.items():
+        if (c, q + 1) in segments:
+            moves[(str(q).replace("Q", "-Q"), str(q + 1).replace("Q", "-Q"), name, segments[(c, q + 1)])] += 1
+    return moves
+
+
+def test_segment_migration_matches_brute_force(spark, data_dir):
+    got = {(r.quarter, r.next_quarter, r.from_segment, r.to_segment): r.customers for r in jobs.segment_migration(spark, str(data_dir / "sf0.01")).collect()}
+    assert got == dict(brute_force_migration(data_dir, "sf0.01"))
