@@ -460,13 +460,17 @@ def segment_migration(tables: ShopTables) -> DataFrame:
     Shows whether campaigns turn at-risk buyers back into loyal ones. Every buyer with a
     snapshot at one quarter end also has one at the next, so each quarter's rows total its buyers.
     """
-    segments = quarterly_rfm_segments(tables)
-    following = segments.select(
-        "customer_id", F.add_months(F.col("quarter"), -3).alias("quarter"), F.col("quarter").alias("next_quarter"), F.col("segment").alias("to_segment")
-    )
+    # A buyer's snapshots are consecutive quarters, so the next row of its window is the next quarter.
+    following = Window.partitionBy("customer_id").orderBy("quarter")
     return (
-        segments.withColumnRenamed("segment", "from_segment")
-        .join(following, ["customer_id", "quarter"])
+        quarterly_rfm_segments(tables)
+        .select(
+            "quarter",
+            F.add_months(F.col("quarter"), 3).alias("next_quarter"),
+            F.col("segment").alias("from_segment"),
+            F.lead("segment").over(following).alias("to_segment"),
+        )
+        .where(F.col("to_segment").isNotNull())
         .groupBy("quarter", "next_quarter", "from_segment", "to_segment")
         .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
         .orderBy("quarter", "from_segment", "to_segment")
