@@ -34,3 +34,12 @@ def test_status_filter_reaches_the_scan_and_columns_are_pruned(spark, data_dir,
 def test_top_k_per_group_limits_rows_before_the_shuffle(spark, data_dir, plan_of):
     plan = plan_of(jobs.top_customers_by_segment(spark, str(data_dir / "sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_lines_are_rolled_up_per_product_before_the_product_shuffle(spark, data_dir, plan_of):
+    plan = plan_of(jobs.category_margin(spark, str(data_dir / "sf0.001")))
+    # A partial sum keyed by product id runs in every map task, ahead of the exchange on product id.
+    steps = plan.split("\n(")
+    partial = [i for i, s in enumerate(steps) if s.split(")")[0].strip().isdigit() and "HashAggregate" in s and "Keys [1]: [product_id" in s and "partial_sum" in s]
+    exchange = [i for i, s in enumerate(steps) if "Exchange" in s.split("\n")[0] and "hashpartitioning(product_id" in s]
+    assert partial and exchange and min(partial) < min(exchange)
