@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.model import PRIMARY_KEYS, REQUIRED_COLUMNS, ShopTables, conform
+from salescope.model import ALLOWED_VALUES, PRIMARY_KEYS, REQUIRED_COLUMNS, ShopTables, conform
 from salescope.operators.quality import load_violations
 from salescope.sources.sinks import replace_tables, table_row_counts, write_table
 from salescope.sources.tables import read_shop_tables, scan_table
@@ -45,7 +45,8 @@ def batch_violations(batch: DataFrame, stored: DataFrame, table: str) -> DataFra
 
     ``key_in_stored``: batch rows whose key already occurs in the stored table;
     ``key_in_batch``: batch rows minus distinct batch keys; ``not_null``: batch rows with a
-    null in a required non-key column.
+    null in a required non-key column; and, for tables with enumerated columns (orders,
+    customers), ``allowed_values``: batch rows with a non-null value outside the allowed list.
     """
     key = PRIMARY_KEYS[table]
     required = [c for c in REQUIRED_COLUMNS[table] if c != key]
@@ -53,14 +54,19 @@ def batch_violations(batch: DataFrame, stored: DataFrame, table: str) -> DataFra
     for c in required:
         any_null = any_null | F.col(c).isNull()
     in_stored = batch.join(stored.select(key).distinct(), key, "left_semi").agg(F.count(F.lit(1))).scalar()
-    counts = batch.agg(
-        in_stored.alias("key_in_stored"),
-        (F.count(F.lit(1)) - F.countDistinct(key)).alias("key_in_batch"),
-        F.count(F.when(any_null, 1)).alias("not_null"),
-    )
-    return counts.unpivot([], ["key_in_stored", "key_in_batch", "not_null"], "check_name", "violations").select(
-        "check_name", F.col("violations").cast("bigint")
-    )
+    checks = {
+        "key_in_stored": in_stored,
+        "key_in_batch": F.count(F.lit(1)) - F.countDistinct(key),
+        "not_null": F.count(F.when(any_null, 1)),
+    }
+    enumerated = [(col, values) for (t, col), values in ALLOWED_VALUES.items() if t == table]
+    if enumerated:
+        bad = F.lit(False)
+        for col, values in enumerated:
+            bad = bad | (F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
+        checks["allowed_values"] = F.count(F.when(bad, 1))
+    counts = batch.agg(*[expr.alias(name) for name, expr in checks.items()])
+    return counts.unpivot([], list(checks), "check_name", "violations").select("check_name", F.col("violations").cast("bigint"))
 
 
 def append_rows(batch: DataFrame, store_path: str, table: str) -> DataFrame:

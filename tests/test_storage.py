@@ -124,3 +124,13 @@ def test_preview_takes_five_rows_and_the_total(spark):
 def test_adhoc_sql_sees_the_five_tables(spark):
     got = adhoc_sql(edge(spark), "SELECT count(*) AS n FROM shop_orders o JOIN customers c USING (customer_id)").collect()
     assert got[0].n == 8
+
+
+def test_append_of_orders_also_checks_allowed_statuses(spark, scratch):
+    tables = edge(spark)
+    reload_tables(tables, scratch)
+    # A batch invented for the test: one new order with a misspelt status.
+    batch = spark.createDataFrame([(20, 1, d("2024-05-01"), "completed", "North")], tables.shop_orders.schema)
+    report = {r.check_name: r.violations for r in append_rows(batch, scratch, "shop_orders").collect()}
+    assert report == {"key_in_stored": 0, "key_in_batch": 0, "not_null": 0, "allowed_values": 1}
+    assert scan_table(spark, scratch, "shop_orders").count() == len(fx.ORDERS)
