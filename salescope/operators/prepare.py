@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from salescope.functions.text import derive_email
 from salescope.operators.sampling import assign_surrogate_keys
@@ -30,9 +31,13 @@ def number_by_signup(customers: DataFrame) -> DataFrame:
 def flatten_catalog(catalog: DataFrame, name_col: str = "category_name", list_col: str = "products") -> DataFrame:
     """One row per product of a nested catalogue (a category name with its list of product names).
 
-    ``category_id`` numbers category names from 1 in ascending code-point order; ``position`` is
-    the product's 1-based place in its list. Categories with empty or null lists have no row.
+    The catalogue is either one row per category (``name_col``, ``list_col``) or rows holding a
+    map from category name to product list in ``list_col``. ``category_id`` numbers category
+    names from 1 in ascending code-point order; ``position`` is the product's 1-based place in
+    its list. Categories with empty or null lists have no row.
     """
+    if isinstance(catalog.schema[list_col].dataType, MapType):
+        catalog = catalog.select(F.explode(list_col).alias(name_col, list_col))
     numbered = assign_surrogate_keys(catalog.select(name_col, list_col), [F.asc(name_col)], "category_id")
     return numbered.select(
         F.col("category_id").cast("bigint"),

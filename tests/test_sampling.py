@@ -141,3 +141,9 @@ def test_approx_quantiles_rank_within_one_percent(spark, data_dir):
             exact_rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == value]
             assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_flatten_catalog_accepts_a_map_of_categories(spark):
+    catalog = spark.createDataFrame([({"Tools": ["Saw", "Hammer"], "Garden": ["Rake"]},)], "products map<string, array<string>>")
+    got = [tuple(r) for r in flatten_catalog(catalog).orderBy("category_id", "position").collect()]
+    assert got == [(1, "Garden", 1, "Rake"), (2, "Tools", 1, "Saw"), (2, "Tools", 2, "Hammer")]
