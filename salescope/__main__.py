@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     reports.add_argument("--tables", required=True)
     reports.add_argument("--out", required=True)
     reports.add_argument("--preview", action="store_true", help="print the first rows of each report")
+    reports.add_argument("--validated", action="store_true", help="the tables were stored by 'load', so skip de-duplication")
     for name in ("load", "reload"):
         p = sub.add_parser(name, help=f"{name} the five tables into a store")
         p.add_argument("--tables", required=True)
@@ -58,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = _session(args.master)
-    tables = read_shop_tables(spark, args.tables)
+    tables = read_shop_tables(spark, args.tables, deduplicated=getattr(args, "validated", False))
     if args.command == "reports":
         manifest = run_reports(tables, args.out).collect()
         for row in manifest:

@@ -85,6 +85,11 @@ def append_rows(batch: DataFrame, store_path: str, table: str) -> DataFrame:
     return spark.createDataFrame(rows, report.schema)
 
 
-def stored_tables(spark: SparkSession, store_path: str) -> ShopTables:
-    """The stored tables read back under their declared schemas."""
-    return read_shop_tables(spark, store_path)
+def validated_tables(spark: SparkSession, store_path: str) -> ShopTables:
+    """The tables stored by :func:`load_shop_tables`, marked as free of repeated rows.
+
+    A validated load writes only when every primary key is unique, so no table holds an exact
+    repeated row and reports over these tables skip de-duplication. Tables written by
+    :func:`reload_tables` keep their rows as given and must be read with ``read_shop_tables``.
+    """
+    return read_shop_tables(spark, store_path, deduplicated=True)

@@ -21,6 +21,11 @@ def scan_table(spark: SparkSession, tables_path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(tables_path, table))
 
 
-def read_shop_tables(spark: SparkSession, tables_path: str) -> ShopTables:
-    """The five shop tables under ``tables_path`` as a lazy bundle."""
-    return ShopTables(**{name: scan_table(spark, tables_path, name) for name in TABLE_NAMES})
+def read_shop_tables(spark: SparkSession, tables_path: str, deduplicated: bool = False) -> ShopTables:
+    """The five shop tables under ``tables_path`` as a lazy bundle.
+
+    Pass ``deduplicated=True`` only for tables known to hold no exact repeated rows, such as
+    those stored by a validated load: the reports then skip their de-duplication, which saves a
+    full shuffle of every table they read.
+    """
+    return ShopTables(**{name: scan_table(spark, tables_path, name) for name in TABLE_NAMES}, deduplicated=deduplicated)

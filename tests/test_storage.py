@@ -134,3 +134,19 @@ def test_append_of_orders_also_checks_allowed_statuses(spark, scratch):
     report = {r.check_name: r.violations for r in append_rows(batch, scratch, "shop_orders").collect()}
     assert report == {"key_in_stored": 0, "key_in_batch": 0, "not_null": 0, "allowed_values": 1}
     assert scan_table(spark, scratch, "shop_orders").count() == len(fx.ORDERS)
+
+
+def test_validated_tables_skip_deduplication_and_give_the_same_reports(spark, scratch, capsys):
+    from salescope.plans.loading import validated_tables
+
+    tables = edge(spark)
+    load_shop_tables(tables, scratch)
+    stored = validated_tables(spark, scratch)
+    for report in BUSINESS_REPORTS.values():
+        assert report(stored).collect() == report(tables).collect()
+    capsys.readouterr()
+    monthly_revenue(stored).explain("formatted")
+    fast = capsys.readouterr().out
+    monthly_revenue(tables).explain("formatted")
+    slow = capsys.readouterr().out
+    assert fast.count("Exchange") < slow.count("Exchange")
