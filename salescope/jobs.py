@@ -202,6 +202,10 @@ def rfm_segments(spark: SparkSession, tables_path: str) -> DataFrame:
     return customers.rfm_segments(_t(spark, tables_path))
 
 
+def cohort_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
+    return customers.cohort_revenue(_t(spark, tables_path))
+
+
 def segment_migration(spark: SparkSession, tables_path: str) -> DataFrame:
     return customers.segment_migration(_t(spark, tables_path))
 

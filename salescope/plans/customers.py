@@ -482,3 +482,35 @@ def segment_migration(tables: ShopTables) -> DataFrame:
             "customers",
         )
     )
+
+
+def cohort_revenue(tables: ShopTables) -> DataFrame:
+    """Completed revenue per signup-month cohort and months since signup, and per cohort customer.
+
+    The revenue counterpart of :func:`cohort_retention`: sales are summed per (customer, order
+    month) before meeting the cohorts, so the join sees one row per customer and active month.
+    ``revenue_per_customer`` divides by the whole cohort, buyers or not.
+    """
+    t = tables.distinct()
+    cohorts = t.customers.where(F.col("signup_date").isNotNull()).select("customer_id", month_start("signup_date").alias("cohort")).distinct()
+    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    monthly = completed_order_sales(t).groupBy("customer_id", month_start("order_date").alias("active_month")).agg(F.sum("order_revenue").alias("revenue"))
+
+    def month_index(c):
+        return F.year(c) * 12 + F.month(c)
+
+    months_since = (month_index(F.col("active_month")) - month_index(F.col("cohort"))).cast("int")
+    return (
+        cohorts.join(monthly, "customer_id")
+        .groupBy("cohort", months_since.alias("months_since_signup"))
+        .agg(F.sum("revenue").alias("revenue"))
+        .join(sizes, "cohort")
+        .orderBy("cohort", "months_since_signup")
+        .select(
+            month_label("cohort").alias("cohort_month"),
+            "months_since_signup",
+            F.col("cohort_size").cast("bigint"),
+            money("revenue").alias("revenue"),
+            rounded_quotient(F.col("revenue"), F.col("cohort_size")).alias("revenue_per_customer"),
+        )
+    )
