@@ -38,3 +38,22 @@ def test_job_matches_reference_sql(spark, duck, tables_dir, name):
 
 def test_every_reference_sql_has_a_job():
     assert all(hasattr(jobs, name) for name in reference_sql_names())
+
+
+# Reports whose sort keys leave no ties, so their row order is fixed.
+ORDERED = [
+    "monthly_revenue", "quarterly_aov", "yoy_revenue_growth", "monthly_revenue_growth", "new_vs_repeat_revenue",
+    "customer_acquisition", "churn_risk", "revenue_by_state", "order_status_mix", "customer_rfm", "top_customers",
+    "top_products", "top_products_by_units", "category_margin", "product_margin", "revenue_share_by_category",
+    "category_revenue_by_month", "return_rate_by_category", "return_rate_by_state", "orders_per_customer",
+    "repeat_buyers_by_segment", "aov_by_segment", "churn_risk_by_segment", "cohort_retention", "distinct_buyers_by_month",
+    "customers_revenue_above", "product_return_rate", "discount_depth_by_month", "category_margin_by_quarter",
+    "cohort_revenue", "revenue_by_customer_state", "top_customers_by_segment", "preview_report",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_sorted_reports_keep_the_reference_order(spark, duck, tables_dir, name):
+    expected = duck.execute(reference_sql(name)).fetchall()
+    got = [tuple(r) for r in getattr(jobs, name)(spark, tables_dir).collect()]
+    assert got == expected
