@@ -103,3 +103,26 @@ def brute_force_migration(data_dir, folder):
 def test_segment_migration_matches_brute_force(spark, data_dir):
     got = {(r.quarter, r.next_quarter, r.from_segment, r.to_segment): r.customers for r in jobs.segment_migration(spark, str(data_dir / "sf0.01")).collect()}
     assert got == dict(brute_force_migration(data_dir, "sf0.01"))
+
+
+def test_rfm_scores_match_exact_quintiles(spark, data_dir):
+    import math
+
+    path = str(data_dir / "odd")
+    rows = jobs.customer_rfm(spark, path).collect()
+
+    def bounds(values):
+        values = sorted(v for v in values if v is not None)
+        return [values[max(0, math.ceil(p * len(values)) - 1)] for p in (0.2, 0.4, 0.6, 0.8)]
+
+    rb, fb, mb = bounds([r.recency_days for r in rows]), bounds([r.frequency for r in rows]), bounds([r.monetary for r in rows])
+    expected = {
+        r.customer_id: (
+            5 - sum(r.recency_days > b for b in rb),
+            1 + sum(r.frequency > b for b in fb),
+            None if r.monetary is None else 1 + sum(r.monetary > b for b in mb),
+        )
+        for r in rows
+    }
+    got = {r.customer_id: (r.r_score, r.f_score, r.m_score) for r in jobs.rfm_scores(spark, path).collect()}
+    assert got == expected
