@@ -202,6 +202,11 @@ def rfm_segments(spark: SparkSession, tables_path: str) -> DataFrame:
     return customers.rfm_segments(_t(spark, tables_path))
 
 
+def campaign_lift(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Test groups A/B/C (60/20/20, seed 42): the last 90 days up to the as-of date against the 90 before."""
+    return customers.campaign_lift(_t(spark, tables_path))
+
+
 def cohort_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
     return customers.cohort_revenue(_t(spark, tables_path))
 

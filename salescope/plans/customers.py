@@ -514,3 +514,65 @@ def cohort_revenue(tables: ShopTables) -> DataFrame:
             rounded_quotient(F.col("revenue"), F.col("cohort_size")).alias("revenue_per_customer"),
         )
     )
+
+
+CAMPAIGN_GROUPS: dict[str, int] = {"A": 60, "B": 20, "C": 20}
+
+
+def campaign_lift(
+    tables: ShopTables,
+    campaign_date: str | None = None,
+    days: int = 90,
+    weights: dict[str, int] | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Completed revenue per campaign test group in the ``days`` before and from ``campaign_date``.
+
+    Customers get their group from :func:`~salescope.operators.sampling.assign_weighted_label`
+    (the same labels as the test-group job for the same weights and seed). Without a date, the
+    last ``days`` days up to the as-of date are compared with the ``days`` before them. Sales are
+    summed per (customer, window) before meeting the labels, so a reseller account is one row per
+    window. ``change_pct`` compares revenue per group member after with before.
+    """
+    from salescope.operators.sampling import assign_weighted_label
+
+    t = tables.distinct()
+    ids = t.customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    groups = assign_weighted_label(ids, "customer_id", CAMPAIGN_GROUPS if weights is None else weights, seed=seed, name="test_group")
+    sizes = groups.groupBy("test_group").agg(F.count(F.lit(1)).alias("customers"))
+    start = F.to_date(F.lit(campaign_date)) if campaign_date else F.date_add(as_of_date(tables.shop_orders), 1 - days)
+    date = F.col("order_date")
+    window = F.when((date >= F.date_sub(start, days)) & (date < start), F.lit("before")).when((date >= start) & (date < F.date_add(start, days)), F.lit("after"))
+    per_customer = (
+        completed_order_sales(t)
+        .withColumn("window", window)
+        .where(F.col("window").isNotNull())
+        .groupBy("customer_id", "window")
+        .agg(F.sum("order_revenue").alias("revenue"))
+    )
+    by_group = (
+        per_customer.join(groups, "customer_id")
+        .groupBy("test_group")
+        .agg(
+            F.count(F.when(F.col("window") == "before", 1)).alias("buyers_before"),
+            F.count(F.when(F.col("window") == "after", 1)).alias("buyers_after"),
+            F.sum(F.when(F.col("window") == "before", F.col("revenue"))).alias("revenue_before"),
+            F.sum(F.when(F.col("window") == "after", F.col("revenue"))).alias("revenue_after"),
+        )
+    )
+    zero = F.lit(0).cast(MONEY)
+    before = F.coalesce(F.col("revenue_before"), zero)
+    after = F.coalesce(F.col("revenue_after"), zero)
+    return (
+        sizes.join(by_group, "test_group", "left")
+        .orderBy("test_group")
+        .select(
+            "test_group",
+            F.col("customers").cast("bigint"),
+            F.coalesce(F.col("buyers_before"), F.lit(0)).cast("bigint").alias("buyers_before"),
+            F.coalesce(F.col("buyers_after"), F.lit(0)).cast("bigint").alias("buyers_after"),
+            money(before).alias("revenue_before"),
+            money(after).alias("revenue_after"),
+            percent(after - before, before).alias("change_pct"),
+        )
+    )

@@ -126,3 +126,37 @@ def test_rfm_scores_match_exact_quintiles(spark, data_dir):
     }
     got = {r.customer_id: (r.r_score, r.f_score, r.m_score) for r in jobs.rfm_scores(spark, path).collect()}
     assert got == expected
+
+
+def test_campaign_lift_matches_brute_force(spark, data_dir):
+    from datetime import timedelta
+    from decimal import Decimal
+
+    import pandas as pd
+
+    path = data_dir / "odd"
+    labels = {r.customer_id: r.test_group for r in jobs.assign_test_group(spark, str(path)).collect()}
+    orders = pd.read_parquet(path / "shop_orders.parquet").drop_duplicates()
+    items = pd.read_parquet(path / "order_items.parquet").drop_duplicates()
+    as_of = orders.order_date.max()
+    start = as_of - timedelta(days=89)
+    lines = orders[orders.order_status == "Completed"].merge(items, on="order_id")
+    totals = {g: {"before": Decimal(0), "after": Decimal(0), "buyers_before": set(), "buyers_after": set()} for g in "ABC"}
+    for row in lines.itertuples():
+        if row.customer_id not in labels:
+            continue
+        if start - timedelta(days=90) <= row.order_date < start:
+            window = "before"
+        elif start <= row.order_date < start + timedelta(days=90):
+            window = "after"
+        else:
+            continue
+        group = totals[labels[row.customer_id]]
+        group["buyers_" + window].add(row.customer_id)
+        if not pd.isna(row.quantity) and row.unit_price is not None:
+            group[window] += int(row.quantity) * row.unit_price
+    got = {r.test_group: r for r in jobs.campaign_lift(spark, str(path)).collect()}
+    for g, t in totals.items():
+        assert got[g].customers == sum(1 for v in labels.values() if v == g)
+        assert (got[g].buyers_before, got[g].buyers_after) == (len(t["buyers_before"]), len(t["buyers_after"]))
+        assert (got[g].revenue_before, got[g].revenue_after) == (t["before"], t["after"])
