@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import facts, joins, prepare, quality, sampling
-from salescope.plans import customers, loading, orders, products, reports, revenue
+from salescope.plans import customers, loading, orders, products, reports, revenue, segmentation
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import table_row_counts as _table_row_counts
 from salescope.sources.tables import read_shop_tables, scan_table, table_path
@@ -195,16 +195,16 @@ def revenue_by_customer_state(spark: SparkSession, tables_path: str) -> DataFram
 
 
 def rfm_scores(spark: SparkSession, tables_path: str) -> DataFrame:
-    return customers.rfm_scores(_t(spark, tables_path))
+    return segmentation.rfm_scores(_t(spark, tables_path))
 
 
 def rfm_segments(spark: SparkSession, tables_path: str) -> DataFrame:
-    return customers.rfm_segments(_t(spark, tables_path))
+    return segmentation.rfm_segments(_t(spark, tables_path))
 
 
 def campaign_lift(spark: SparkSession, tables_path: str) -> DataFrame:
     """Test groups A/B/C (60/20/20, seed 42): the last 90 days up to the as-of date against the 90 before."""
-    return customers.campaign_lift(_t(spark, tables_path))
+    return segmentation.campaign_lift(_t(spark, tables_path))
 
 
 def cohort_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
@@ -212,7 +212,7 @@ def cohort_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, tables_path: str) -> DataFrame:
-    return customers.segment_migration(_t(spark, tables_path))
+    return segmentation.segment_migration(_t(spark, tables_path))
 
 
 def repeat_interval(spark: SparkSession, tables_path: str) -> DataFrame:
