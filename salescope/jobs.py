@@ -207,6 +207,11 @@ def campaign_lift(spark: SparkSession, tables_path: str) -> DataFrame:
     return segmentation.campaign_lift(_t(spark, tables_path))
 
 
+def campaign_lift_by_segment(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per segment and test group A/B/C: mean revenue change per customer with a 95% interval."""
+    return segmentation.campaign_lift_by_segment(_t(spark, tables_path))
+
+
 def cohort_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
     return customers.cohort_revenue(_t(spark, tables_path))
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import days_between, quarter_label, quarter_start
-from salescope.functions.money import MONEY, money, percent
+from salescope.functions.money import MONEY, money, percent, rounded_quotient
 from salescope.model import ShopTables
 from salescope.operators.facts import as_of_date, completed_order_sales
 from salescope.operators.sampling import assign_weighted_label
@@ -230,3 +230,67 @@ def campaign_lift(
             percent(after - before, before).alias("change_pct"),
         )
     )
+
+
+def campaign_lift_by_segment(
+    tables: ShopTables,
+    campaign_date: str | None = None,
+    days: int = 90,
+    weights: dict[str, int] | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """Per customer segment and test group: the mean change in revenue per customer, with a 95% interval.
+
+    Windows and groups as :func:`campaign_lift`. Each member's change is its revenue after minus
+    before (zero for members who bought in neither window). The mean is exact to cents; the
+    interval is mean +/- 1.96 standard errors from the members' sums and sums of squares, so the
+    work is a plain aggregation whatever the group size. Null bounds for groups of one member.
+    """
+    t = tables.distinct()
+    ids = t.customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    groups = assign_weighted_label(ids, "customer_id", CAMPAIGN_GROUPS if weights is None else weights, seed=seed, name="test_group")
+    segments = t.customers.select("customer_id", "segment").distinct()
+    start = F.to_date(F.lit(campaign_date)) if campaign_date else F.date_add(as_of_date(tables.shop_orders), 1 - days)
+    date = F.col("order_date")
+    before = (date >= F.date_sub(start, days)) & (date < start)
+    after = (date >= start) & (date < F.date_add(start, days))
+    changes = (
+        completed_order_sales(t)
+        .where(before | after)
+        .groupBy("customer_id")
+        .agg(
+            F.sum(F.when(before, F.col("order_revenue"))).alias("revenue_before"),
+            F.sum(F.when(after, F.col("order_revenue"))).alias("revenue_after"),
+        )
+    )
+    zero = F.lit(0).cast(MONEY)
+    members = (
+        groups.join(segments, "customer_id")
+        .join(changes, "customer_id", "left")
+        .withColumn("change", F.coalesce(F.col("revenue_after"), zero) - F.coalesce(F.col("revenue_before"), zero))
+    )
+    n, total, squares = F.col("customers"), F.col("total_change"), F.col("squares")
+    mean_double = total.cast("double") / n
+    variance = (squares - n * mean_double * mean_double) / (n - 1)
+    half_width = F.lit(1.96) * F.sqrt(F.greatest(variance, F.lit(0.0)) / n)
+    return (
+        members.groupBy("segment", "test_group")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.sum(F.coalesce(F.col("revenue_before"), zero)).alias("revenue_before"),
+            F.sum(F.coalesce(F.col("revenue_after"), zero)).alias("revenue_after"),
+            F.sum("change").alias("total_change"),
+            F.sum(F.col("change").cast("double") * F.col("change").cast("double")).alias("squares"),
+        )
+        .orderBy("segment", "test_group")
+        .select(
+            "segment",
+            "test_group",
+            F.col("customers").cast("bigint"),
+            money("revenue_before").alias("revenue_before"),
+            money("revenue_after").alias("revenue_after"),
+            rounded_quotient(total, n).alias("mean_change"),
+            F.when(n > 1, F.round(mean_double - half_width, 2)).alias("ci95_low"),
+            F.when(n > 1, F.round(mean_double + half_width, 2)).alias("ci95_high"),
+        )
+    )

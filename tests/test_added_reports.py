@@ -160,3 +160,43 @@ def test_campaign_lift_matches_brute_force(spark, data_dir):
         assert got[g].customers == sum(1 for v in labels.values() if v == g)
         assert (got[g].buyers_before, got[g].buyers_after) == (len(t["buyers_before"]), len(t["buyers_after"]))
         assert (got[g].revenue_before, got[g].revenue_after) == (t["before"], t["after"])
+
+
+def test_campaign_lift_by_segment_matches_brute_force(spark, data_dir):
+    import math
+    from datetime import timedelta
+    from decimal import Decimal
+
+    import pandas as pd
+
+    path = data_dir / "sf0.01"
+    labels = {r.customer_id: r.test_group for r in jobs.assign_test_group(spark, str(path)).collect()}
+    customers = pd.read_parquet(path / "customers.parquet").drop_duplicates()
+    orders = pd.read_parquet(path / "shop_orders.parquet").drop_duplicates()
+    items = pd.read_parquet(path / "order_items.parquet").drop_duplicates()
+    start = orders.order_date.max() - timedelta(days=89)
+    lines = orders[orders.order_status == "Completed"].merge(items, on="order_id")
+    change = {}
+    for row in lines.itertuples():
+        if pd.isna(row.quantity) or row.unit_price is None:
+            continue
+        value = int(row.quantity) * row.unit_price
+        if start - timedelta(days=90) <= row.order_date < start:
+            change[row.customer_id] = change.get(row.customer_id, Decimal(0)) - value
+        elif start <= row.order_date < start + timedelta(days=90):
+            change[row.customer_id] = change.get(row.customer_id, Decimal(0)) + value
+    groups = {}
+    for row in customers[["customer_id", "segment"]].drop_duplicates().itertuples():
+        key = (None if pd.isna(row.segment) else row.segment, labels[row.customer_id])
+        groups.setdefault(key, []).append(change.get(row.customer_id, Decimal(0)))
+    got = {(r.segment, r.test_group): r for r in jobs.campaign_lift_by_segment(spark, str(path)).collect()}
+    assert got.keys() == groups.keys()
+    for key, values in groups.items():
+        n = len(values)
+        mean = sum(values) / n
+        assert got[key].customers == n
+        assert got[key].mean_change == mean.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        if n > 1:
+            sd = math.sqrt(sum((float(v) - float(mean)) ** 2 for v in values) / (n - 1))
+            assert abs(got[key].ci95_low - (float(mean) - 1.96 * sd / math.sqrt(n))) <= 0.011
+            assert abs(got[key].ci95_high - (float(mean) + 1.96 * sd / math.sqrt(n))) <= 0.011
