@@ -1,10 +1,11 @@
 """Reading the shop tables and writing results: Parquet tables, CSV exports."""
 
 from salescope.sources.sinks import export_csv, read_csv_export, replace_tables, table_row_counts, write_table
-from salescope.sources.tables import read_shop_tables, scan_table, table_path
+from salescope.sources.tables import read_catalog_tables, read_shop_tables, scan_table, table_path
 
 __all__ = [
     "export_csv",
+    "read_catalog_tables",
     "read_csv_export",
     "read_shop_tables",
     "replace_tables",

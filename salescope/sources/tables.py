@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.model import SCHEMAS, TABLE_NAMES, ShopTables
+from salescope.model import SCHEMAS, TABLE_NAMES, ShopTables, conform
 
 
 def table_path(tables_path: str, table: str) -> str:
@@ -29,3 +29,13 @@ def read_shop_tables(spark: SparkSession, tables_path: str, deduplicated: bool =
     full shuffle of every table they read.
     """
     return ShopTables(**{name: scan_table(spark, tables_path, name) for name in TABLE_NAMES}, deduplicated=deduplicated)
+
+
+def read_catalog_tables(spark: SparkSession, database: str | None = None, deduplicated: bool = False) -> ShopTables:
+    """The five shop tables registered in the session catalog (``database.name``, or temporary views).
+
+    Columns are selected and cast to the declared schema, so a catalog table with extra columns or
+    wider types reads the same way as the Parquet files.
+    """
+    prefix = f"{database}." if database else ""
+    return ShopTables(**{name: conform(spark.table(f"{prefix}{name}"), name) for name in TABLE_NAMES}, deduplicated=deduplicated)

@@ -150,3 +150,16 @@ def test_validated_tables_skip_deduplication_and_give_the_same_reports(spark, sc
     monthly_revenue(tables).explain("formatted")
     slow = capsys.readouterr().out
     assert fast.count("Exchange") < slow.count("Exchange")
+
+
+def test_catalog_tables_read_like_files(spark, scratch):
+    from salescope.sources.tables import read_catalog_tables
+
+    tables = edge(spark)
+    for name, df in tables.items():
+        # An extra column and a narrower id type, as a catalog table might have.
+        df.withColumn("loaded_by", F.lit("test")).createOrReplaceTempView(name)
+    spark.table("customers").withColumn("customer_id", F.col("customer_id").cast("int")).createOrReplaceTempView("customers")
+    catalog = read_catalog_tables(spark)
+    assert catalog.customers.schema == tables.customers.schema
+    assert monthly_revenue(catalog).collect() == monthly_revenue(tables).collect()
