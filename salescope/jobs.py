@@ -34,171 +34,213 @@ def _t(spark: SparkSession, tables_path: str):
 
 # Business reports.
 def monthly_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Revenue and distinct completed orders per calendar month with sales lines, oldest first."""
     return revenue.monthly_revenue(_t(spark, tables_path))
 
 
 def top_customers(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The ten customers with the highest completed revenue; ties by smaller id; unknown ids excluded."""
     return customers.top_customers(_t(spark, tables_path))
 
 
 def top_products(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The ten products with the highest completed revenue (ranked by revenue only), with units and category."""
     return products.top_products(_t(spark, tables_path))
 
 
 def category_margin(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Revenue, cost, gross profit and margin per category name (shared names merge), most profitable first."""
     return products.category_margin(_t(spark, tables_path))
 
 
 def repeat_purchase_rate(spark: SparkSession, tables_path: str) -> DataFrame:
+    """One row: customers with a completed order, those with more than one, and their percentage."""
     return customers.repeat_purchase_rate(_t(spark, tables_path))
 
 
 def quarterly_aov(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Average completed order value (revenue / distinct orders) per quarter like ``2024-Q1``, oldest first."""
     return revenue.quarterly_aov(_t(spark, tables_path))
 
 
 def customer_acquisition(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Distinct customer rows per signup month (null dates form one row), oldest first."""
     return customers.customer_acquisition(_t(spark, tables_path))
 
 
 def churn_risk(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Known customers whose last completed order is more than 90 days before the as-of date."""
     return customers.churn_risk(_t(spark, tables_path))
 
 
 def revenue_by_state(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Completed revenue and distinct orders per shipping state (null is a group), highest revenue first."""
     return revenue.revenue_by_state(_t(spark, tables_path))
 
 
 def order_status_mix(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Distinct orders per status as stored (null is a status) and each status's share, most frequent first."""
     return orders.order_status_mix(_t(spark, tables_path))
 
 
 def customer_rfm(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Recency (days), frequency (distinct orders) and monetary value per buying customer, highest value first."""
     return customers.customer_rfm(_t(spark, tables_path))
 
 
 def yoy_revenue_growth(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Completed revenue per year and its percentage change from the previous year present."""
     return revenue.yoy_revenue_growth(_t(spark, tables_path))
 
 
 # Further revenue, order, customer and product reports.
 def monthly_revenue_growth(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Completed revenue per month and its percentage change from the previous month present."""
     return revenue.monthly_revenue_growth(_t(spark, tables_path))
 
 
 def new_vs_repeat_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Monthly completed revenue from customers' first completed orders and from their later ones."""
     return revenue.new_vs_repeat_revenue(_t(spark, tables_path))
 
 
 def order_summary(spark: SparkSession, tables_path: str) -> DataFrame:
+    """One row: distinct orders, date range, completed orders and revenue, orders without lines."""
     return revenue.order_summary(_t(spark, tables_path))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Estimated median and 90th percentile of completed order value per quarter."""
     return revenue.approx_order_value_quantiles(_t(spark, tables_path))
 
 
 def order_totals(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per completed order id with lines: ``line_count`` and ``order_revenue`` (exact, two decimals)."""
     return facts.order_totals(_t(spark, tables_path))
 
 
 def completed_orders(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Every distinct order row whose status is exactly ``Completed``."""
     return orders.completed_order_rows(_t(spark, tables_path))
 
 
 def as_of_date(spark: SparkSession, tables_path: str) -> DataFrame:
+    """One row: the latest order date over all orders, whatever their status."""
     return orders.as_of_date(_t(spark, tables_path))
 
 
 def return_rate_by_state(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Cancellation and return rates of distinct orders per shipping state, most orders first."""
     return orders.return_rate_by_state(_t(spark, tables_path))
 
 
 def orders_per_customer(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Distinct orders of any status per customer id (known or not), most orders first."""
     return orders.orders_per_customer(_t(spark, tables_path))
 
 
 def last_order_by_status(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Latest order date per customer id and status as stored."""
     return orders.last_order_by_status(_t(spark, tables_path))
 
 
 def distinct_buyers_by_month(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Exact number of distinct customers with a completed order per month, oldest first."""
     return orders.distinct_buyers_by_month(_t(spark, tables_path))
 
 
 def approx_buyers_by_month(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Estimated distinct buyers per month of completed orders, from a HyperLogLog++ sketch."""
     return orders.approx_buyers_by_month(_t(spark, tables_path))
 
 
 def top_customers_by_segment(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The three highest-revenue customers within each segment as stored (null is a segment)."""
     return customers.top_customers_by_segment(_t(spark, tables_path))
 
 
 def customers_revenue_above(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Customer ids (known or not) whose completed revenue exceeds 10,000.00 strictly, highest first."""
     return customers.customers_revenue_above(_t(spark, tables_path))
 
 
 def repeat_buyer_flags(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per customer id with completed orders: how many, and 1 when more than one."""
     return customers.repeat_buyer_flags(_t(spark, tables_path))
 
 
 def repeat_buyers_by_segment(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Buyers, repeat buyers and their percentage per customer segment as stored."""
     return customers.repeat_buyers_by_segment(_t(spark, tables_path))
 
 
 def aov_by_segment(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Completed revenue, distinct orders and average order value per customer segment."""
     return customers.aov_by_segment(_t(spark, tables_path))
 
 
 def churn_risk_by_segment(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per segment: buyers, buyers idle more than 90 days, and their percentage."""
     return customers.churn_risk_by_segment(_t(spark, tables_path))
 
 
 def customer_last_order(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Each known customer's latest completed order date, with the name."""
     return customers.customer_last_order(_t(spark, tables_path))
 
 
 def days_to_first_order(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per known buyer: signup date, first completed order date and the days between them."""
     return customers.days_to_first_order(_t(spark, tables_path))
 
 
 def customer_summary(spark: SparkSession, tables_path: str) -> DataFrame:
+    """One wide row per customer id: order counts by status, dates, lifetime revenue, churn flag."""
     return customers.customer_summary(_t(spark, tables_path))
 
 
 def cohort_retention(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per signup-month cohort and months since signup: cohort size and customers buying that month."""
     return customers.cohort_retention(_t(spark, tables_path))
 
 
 def top_products_by_units(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The ten products with the most units sold in completed orders."""
     return products.top_products_by_units(_t(spark, tables_path))
 
 
 def product_margin(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Revenue, cost, gross profit and margin per sold product, least profitable first."""
     return products.product_margin(_t(spark, tables_path))
 
 
 def revenue_share_by_category(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Each category name's completed revenue and its share of the revenue of all known categories."""
     return products.revenue_share_by_category(_t(spark, tables_path))
 
 
 def category_revenue_by_month(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Completed units and revenue per month and category name, the seasonality view."""
     return products.category_revenue_by_month(_t(spark, tables_path))
 
 
 def return_rate_by_category(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Cancellation and return rates of orders (any status) per category name."""
     return products.return_rate_by_category(_t(spark, tables_path))
 
 
 def revenue_by_customer_state(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Completed revenue and distinct orders per buyer's home state and shipping state."""
     return customers.revenue_by_customer_state(_t(spark, tables_path))
 
 
 def rfm_scores(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Quintile scores 1 to 5 for recency, frequency and monetary value of each buying customer."""
     return segmentation.rfm_scores(_t(spark, tables_path))
 
 
 def rfm_segments(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Buyers per named RFM segment with their revenue and its share of all buyers' revenue."""
     return segmentation.rfm_segments(_t(spark, tables_path))
 
 
@@ -213,73 +255,90 @@ def campaign_lift_by_segment(spark: SparkSession, tables_path: str) -> DataFrame
 
 
 def cohort_revenue(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Completed revenue per signup-month cohort and months since signup, and per cohort customer."""
     return customers.cohort_revenue(_t(spark, tables_path))
 
 
 def segment_migration(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Buyers moving from each RFM segment to each segment between consecutive quarter ends."""
     return segmentation.segment_migration(_t(spark, tables_path))
 
 
 def repeat_interval(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Days between consecutive completed order days, per buyer with at least two such days."""
     return customers.repeat_interval(_t(spark, tables_path))
 
 
 def category_margin_by_quarter(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Revenue, cost, gross profit and margin per quarter and category name, oldest quarter first."""
     return products.category_margin_by_quarter(_t(spark, tables_path))
 
 
 def product_return_rate(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Cancellation and return rates per product with at least 20 orders (any status)."""
     return products.product_return_rate(_t(spark, tables_path))
 
 
 def discount_depth_by_month(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per month of completed orders: lines sold below list price, their share, and the overall discount."""
     return products.discount_depth_by_month(_t(spark, tables_path))
 
 
 # Line-level joins and projections.
 def order_lines(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Distinct order headers joined to their distinct lines, any status."""
     return joins.order_lines(_t(spark, tables_path))
 
 
 def customer_lines(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Customers to their orders to the order lines, with name and segment on each line."""
     return joins.customer_lines(_t(spark, tables_path))
 
 
 def product_lines(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Order lines with their order, product (list price, cost) and category, any status."""
     return joins.product_lines(_t(spark, tables_path))
 
 
 def project_line_amounts(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per line of a known product: revenue at the sale price, cost at the current cost, profit."""
     return joins.project_line_amounts(_t(spark, tables_path))
 
 
 def lines_with_list_price(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Each distinct line with its product's current list price and the discount given at sale."""
     return joins.lines_with_list_price(_t(spark, tables_path))
 
 
 # Data quality.
 def check_primary_key(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Key values occurring in more than one row of each table (repeated rows counted each time)."""
     return quality.check_primary_key(_t(spark, tables_path))
 
 
 def check_not_null(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Nulls in every required column of every table, zero counts included."""
     return quality.check_not_null(_t(spark, tables_path))
 
 
 def check_allowed_values(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Segment and order status values outside their allowed lists."""
     return quality.check_allowed_values(_t(spark, tables_path))
 
 
 def check_foreign_key(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Child rows whose reference has no parent row, for the four declared references."""
     return quality.check_foreign_key(_t(spark, tables_path))
 
 
 # Table preparation and sampling.
 def fill_missing_emails(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Per distinct customer row: the stored email, or one derived from name and id; ``derived`` flags the latter."""
     return prepare.fill_missing_emails(scan_table(spark, tables_path, "customers"))
 
 
 def number_customers_by_signup(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Number distinct customer rows 1..N in signup order (nulls last), then id, then the other columns."""
     return prepare.number_by_signup(scan_table(spark, tables_path, "customers"))
 
 
@@ -303,18 +362,22 @@ def sample_orders_per_customer(spark: SparkSession, tables_path: str) -> DataFra
 
 # Loading, export and running.
 def scan_shop_orders(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Every row of shop_orders as stored, repeats included, under the declared columns and types."""
     return scan_table(spark, tables_path, "shop_orders")
 
 
 def table_row_counts(spark: SparkSession, tables_path: str) -> DataFrame:
+    """One row per table: ``table_name`` and ``row_count`` (repeats and rows with nulls counted)."""
     return _table_row_counts(_t(spark, tables_path))
 
 
 def load_shop_tables(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Validate the five raw tables and, only when every check finds nothing, replace all five stored tables."""
     return loading.load_shop_tables(_t(spark, tables_path), output_dir(spark, tables_path, "loaded"))
 
 
 def reload_tables(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Drop and rewrite the five stored tables from the inputs as given; report stored row counts."""
     return loading.reload_tables(_t(spark, tables_path), output_dir(spark, tables_path, "stored"))
 
 
@@ -325,10 +388,12 @@ def export_report_csv(spark: SparkSession, tables_path: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Run the twelve business reports, export each as CSV to its own folder and return a manifest."""
     return reports.run_reports(_t(spark, tables_path), output_dir(spark, tables_path, "reports"))
 
 
 def preview_report(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The first five rows of the monthly revenue report with ``total_rows``, its full row count."""
     return reports.preview_result(revenue.monthly_revenue(_t(spark, tables_path)), ["month"], n=5)
 
 
@@ -344,6 +409,7 @@ GROUP BY c.segment, year(o.order_date)
 
 
 def adhoc_sql(spark: SparkSession, tables_path: str, sql: str = SAMPLE_SQL) -> DataFrame:
+    """Answer the user's own SQL (Spark dialect) over the five tables registered under their names."""
     return reports.adhoc_sql(_t(spark, tables_path), sql)
 
 
@@ -365,6 +431,7 @@ def streaming_monthly_revenue(spark: SparkSession, tables_path: str) -> DataFram
 
 
 def streaming_order_status_mix(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The current status mix: distinct orders per status and each status's share."""
     root = output_dir(spark, tables_path, "streaming-status-mix-v1")
     query = start_status_mix(
         stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=FILES_PER_TRIGGER),
