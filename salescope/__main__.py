@@ -5,8 +5,10 @@
     python -m salescope reload  --tables /raw/shop  --store /warehouse/shop
     python -m salescope sql     --tables /data/shop "SELECT count(*) FROM shop_orders"
 
-Under ``spark-submit`` the session comes from the submit options; otherwise a local session
-is started with ``--master``.
+``--tables`` is a folder of ``<table>.parquet`` files, or ``catalog:<database>`` for tables
+registered in the session catalog (``catalog:`` alone for the current database). Under
+``spark-submit`` the session comes from the submit options; otherwise a local session is
+started with ``--master``.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import SparkSession
 from salescope.plans.loading import load_shop_tables, reload_tables
 from salescope.plans.reports import BUSINESS_REPORTS, adhoc_sql, preview_result, run_reports
 from salescope.session import RECOMMENDED_CONF
-from salescope.sources.tables import read_shop_tables
+from salescope.sources.tables import read_catalog_tables, read_shop_tables
 
 
 def _session(master: str | None) -> SparkSession:
@@ -59,7 +61,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = _session(args.master)
-    tables = read_shop_tables(spark, args.tables, deduplicated=getattr(args, "validated", False))
+    validated = getattr(args, "validated", False)
+    if args.tables.startswith("catalog:"):
+        tables = read_catalog_tables(spark, args.tables.removeprefix("catalog:") or None, deduplicated=validated)
+    else:
+        tables = read_shop_tables(spark, args.tables, deduplicated=validated)
     if args.command == "reports":
         manifest = run_reports(tables, args.out).collect()
         for row in manifest:

@@ -22,3 +22,11 @@ def test_reports_load_and_sql(spark, scratch, capsys):
 
     assert main(["sql", "--tables", f"{scratch}/store", "SELECT count(*) AS n FROM order_items"]) == 0
     assert capsys.readouterr().out.splitlines() == ["n", "7"]
+
+
+def test_sql_over_catalog_tables(spark, capsys):
+    tables = make_tables(spark, fx.CATEGORIES, fx.PRODUCTS, fx.CUSTOMERS, fx.ORDERS, fx.ITEMS)
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    assert main(["sql", "--tables", "catalog:", "SELECT count(*) AS n FROM shop_orders WHERE order_status = 'Completed'"]) == 0
+    assert capsys.readouterr().out.splitlines() == ["n", "5"]
