@@ -1,9 +1,7 @@
 """Loading the shop tables into storage: validate then replace, plain reloads, checked appends.
 
-Parquet folders have no multi-table transaction. ``load_shop_tables`` therefore runs every
-check on every table before it writes anything, and writes only when all checks pass; a
-failure after validation (for example a lost storage node) can still leave the five tables
-from different loads, which a rerun repairs.
+Every load writes its five tables to a folder of their own and becomes the current one in a single
+small write, so readers see all five tables of one load or of the next, never a mixture.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from salescope.model import ALLOWED_VALUES, PRIMARY_KEYS, REQUIRED_COLUMNS, ShopTables, conform
 from salescope.operators.quality import load_violations
 from salescope.sources.sinks import replace_tables, table_row_counts, write_table
-from salescope.sources.tables import read_shop_tables, scan_table
+from salescope.sources.tables import current_tables_path, read_shop_tables, scan_table
 
 
 def load_shop_tables(tables: ShopTables, store_path: str) -> DataFrame:
@@ -34,12 +32,25 @@ def load_shop_tables(tables: ShopTables, store_path: str) -> DataFrame:
 def reload_tables(tables: ShopTables, store_path: str) -> DataFrame:
     """Drop and rewrite the five stored tables from ``tables`` as given; report stored row counts.
 
-    Every write replaces the previous contents, so running it again leaves the same rows.
+    Every load takes the place of the one before, so running it again leaves the same rows.
     """
     replace_tables(tables, store_path)
     return table_row_counts(read_shop_tables(tables.categories.sparkSession, store_path))
 
 
+def store_distinct_tables(tables: ShopTables, store_path: str) -> DataFrame:
+    """Store the five tables with each repeated row once, all else unchanged: ``table_name``, ``rows_in``, ``rows_out``.
+
+    Raw extracts rarely pass the checks of :func:`load_shop_tables`, yet every report over them has to
+    drop repeats first. Over this copy, read with :func:`validated_tables`, reports skip that.
+    """
+    given = table_row_counts(tables).withColumnRenamed("row_count", "rows_in").collect()
+    replace_tables(tables.distinct(), store_path)
+    spark = tables.categories.sparkSession
+    stored = table_row_counts(read_shop_tables(spark, store_path)).withColumnRenamed("row_count", "rows_out")
+    return spark.createDataFrame(given, "table_name string, rows_in bigint").join(stored, "table_name")
+
+
 def batch_violations(batch: DataFrame, stored: DataFrame, table: str) -> DataFrame:
     """Key and required-column violations of an append ``batch`` against the ``stored`` table.
 
@@ -81,12 +92,12 @@ def append_rows(batch: DataFrame, store_path: str, table: str) -> DataFrame:
     report = batch_violations(batch, stored, table)
     rows = report.collect()
     if all(r["violations"] == 0 for r in rows):
-        write_table(batch, store_path, table, mode="append")
+        write_table(batch, current_tables_path(spark, store_path), table, mode="append")
     return spark.createDataFrame(rows, report.schema)
 
 
 def validated_tables(spark: SparkSession, store_path: str) -> ShopTables:
-    """The tables stored by :func:`load_shop_tables`, marked as free of repeated rows.
+    """The tables stored by :func:`load_shop_tables` or :func:`store_distinct_tables`, marked as free of repeated rows.
 
     A validated load writes only when every primary key is unique, so no table holds an exact
     repeated row and reports over these tables skip de-duplication. Tables written by

@@ -45,11 +45,11 @@ def run_reports(
     """Run each report, export it as CSV to ``<out_dir>/<report>`` and return a manifest.
 
     The de-duplicated tables, completed order sales and product sales that the reports share
-    are persisted once (memory, spilling to disk; lost blocks are recomputed from lineage) and
-    released at the end; Spark substitutes them wherever a report's plan contains them. Up to
+    are persisted once (memory, spilling to disk; lost blocks are recomputed from lineage). The line
+    table, by far the largest, is released as soon as the sales are there, the rest at the end; Spark substitutes them wherever a report's plan contains them. Up to
     ``parallelism`` reports are submitted at once, so small reports do not leave executors idle.
     A report that fails (while planning, running or writing) is marked ``failed`` with its
-    error, its folder is left as it was, and the other reports still run; success is reported
+    error, its earlier export is left as it was, and the other reports still run; success is reported
     only for a report whose export was written and read back. Manifest rows keep report order.
     """
     reports = BUSINESS_REPORTS if reports is None else reports
@@ -61,6 +61,7 @@ def run_reports(
     # Fill the shared caches once, so concurrent reports read them instead of racing to build them.
     for df in persisted[-2:]:
         df.write.format("noop").mode("overwrite").save()
+    shared.order_items.unpersist()
 
     def run_one(name: str, report: Callable[[ShopTables], DataFrame]) -> tuple:
         path = f"{out_dir.rstrip('/')}/{name}"

@@ -1,13 +1,17 @@
 """Scanning the shop tables under their declared schemas.
 
-A table lives at ``<tables_path>/<name>.parquet`` (a file or a folder of part files).
+A table lives at ``<tables_path>/<name>.parquet`` (a file or a folder of part files). A store that this
+library writes keeps each load in a folder of its own, ``loads/<load>``, and names the complete ones in
+``published``; every reader here follows the last of them.
 Reading with the declared schema skips inference and lets Catalyst prune columns and
 push filters into the Parquet scan.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.model import SCHEMAS, TABLE_NAMES, ShopTables, conform
 
@@ -16,9 +20,38 @@ def table_path(tables_path: str, table: str) -> str:
     return f"{tables_path.rstrip('/')}/{table}.parquet"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files under ``path``; no rows if there is no such path. Any other fault is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+PUBLISHED_SCHEMA = "number bigint, load string"
+
+
+def last_load(spark: SparkSession, store_path: str) -> tuple[int, str | None]:
+    """Number and folder name of the last complete load of a store; 0 and None for a plain folder of tables."""
+    last = read_if_present(spark, f"{store_path.rstrip('/')}/published", PUBLISHED_SCHEMA).agg(F.max(F.struct("number", "load")).alias("last")).first()["last"]
+    return (last["number"], last["load"]) if last else (0, None)
+
+
+def current_tables_path(spark: SparkSession, path: str) -> str:
+    """Where the tables of ``path`` lie: in the folder of the last complete load if it is a store, else in ``path`` itself."""
+    _, load = last_load(spark, path)
+    return f"{path.rstrip('/')}/loads/{load}" if load else path
+
+
+def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+
+
 def scan_table(spark: SparkSession, tables_path: str, table: str) -> DataFrame:
     """Every row of ``table`` as stored, repeats included, under the declared columns and types."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(tables_path, table))
+    return _scan(spark, current_tables_path(spark, tables_path), table)
 
 
 def read_shop_tables(spark: SparkSession, tables_path: str, deduplicated: bool = False) -> ShopTables:
@@ -28,7 +61,8 @@ def read_shop_tables(spark: SparkSession, tables_path: str, deduplicated: bool =
     those stored by a validated load: the reports then skip their de-duplication, which saves a
     full shuffle of every table they read.
     """
-    return ShopTables(**{name: scan_table(spark, tables_path, name) for name in TABLE_NAMES}, deduplicated=deduplicated)
+    folder = current_tables_path(spark, tables_path)
+    return ShopTables(**{name: _scan(spark, folder, name) for name in TABLE_NAMES}, deduplicated=deduplicated)
 
 
 def read_catalog_tables(spark: SparkSession, database: str | None = None, deduplicated: bool = False) -> ShopTables:

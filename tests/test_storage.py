@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.model import ShopTables
 from salescope.plans.customers import customer_rfm
-from salescope.plans.loading import append_rows, load_shop_tables, reload_tables
+from salescope.plans.loading import append_rows, load_shop_tables, reload_tables, store_distinct_tables, validated_tables
 from salescope.plans.reports import BUSINESS_REPORTS, export_report, preview_result, run_reports, adhoc_sql
 from salescope.plans.revenue import monthly_revenue
 from salescope.sources.sinks import read_csv_export
@@ -83,8 +86,7 @@ def test_csv_export_reads_back_exactly(spark, scratch):
     got = {r.customer_id: r for r in read_csv_export(spark, f"{scratch}/rfm").collect()}
     for i, name in enumerate(names):
         row = got[str(i + 1)]
-        # Spark's reader turns a quoted empty field into null as well; the file keeps them apart.
-        assert row.customer_name == (name or None)
+        assert row.customer_name == name
         assert row.monetary == "1234.50" and row.frequency == "1" and row.recency_days == "0"
     lines = {r.value for r in spark.read.text(f"{scratch}/rfm").collect()}
     assert '2,"Bo ""The"" Kim",0,1,1234.50' in lines
@@ -137,8 +139,6 @@ def test_append_of_orders_also_checks_allowed_statuses(spark, scratch):
 
 
 def test_validated_tables_skip_deduplication_and_give_the_same_reports(spark, scratch, capsys):
-    from salescope.plans.loading import validated_tables
-
     tables = edge(spark)
     load_shop_tables(tables, scratch)
     stored = validated_tables(spark, scratch)
@@ -163,3 +163,36 @@ def test_catalog_tables_read_like_files(spark, scratch):
     catalog = read_catalog_tables(spark)
     assert catalog.customers.schema == tables.customers.schema
     assert monthly_revenue(catalog).collect() == monthly_revenue(tables).collect()
+
+
+def failing(df, column):
+    """A table whose rows can't be computed, to break a job while it writes."""
+    return df.withColumn(column, F.when(F.col(column).isNotNull(), F.raise_error(F.lit("lost"))).cast(df.schema[column].dataType))
+
+
+def test_a_load_that_fails_part_way_leaves_all_five_tables(spark, scratch):
+    tables = edge(spark)
+    reload_tables(tables, scratch)
+    before = {name: df.collect() for name, df in read_shop_tables(spark, scratch).items()}
+    doubled = edge(spark, categories=fx.CATEGORIES * 2)
+    with pytest.raises(Exception, match="lost"):
+        reload_tables(replace(doubled, customers=failing(tables.customers, "customer_id")), scratch)
+    assert {name: df.collect() for name, df in read_shop_tables(spark, scratch).items()} == before
+
+
+def test_distinct_copy_gives_the_same_reports(spark, scratch):
+    tables = edge(spark, order_items=fx.ITEMS * 3, customers=fx.CUSTOMERS * 2)
+    for again in (False, True):  # the second time from its own copy
+        given = read_shop_tables(spark, scratch) if again else tables
+        stored = {r.table_name: (r.rows_in, r.rows_out) for r in store_distinct_tables(given, scratch).collect()}
+        assert stored["order_items"] == (given.order_items.count(), len(fx.ITEMS)) and stored["customers"][1] == len(fx.CUSTOMERS)
+    for report in BUSINESS_REPORTS.values():
+        assert report(validated_tables(spark, scratch)).collect() == report(tables).collect()
+
+
+def test_a_report_that_fails_while_it_runs_leaves_its_last_export(spark, scratch):
+    orders = edge(spark).shop_orders
+    export_report(orders, f"{scratch}/orders")
+    with pytest.raises(Exception, match="lost"):
+        export_report(failing(orders, "order_id"), f"{scratch}/orders")
+    assert read_csv_export(spark, f"{scratch}/orders").count() == len(fx.ORDERS)
