@@ -9,6 +9,6 @@ cluster (see ``salescope.session.RECOMMENDED_CONF``).
 
 from salescope.streaming.monthly_revenue import monthly_revenue_result, start_monthly_revenue
 from salescope.streaming.status_mix import start_status_mix, status_mix_result
-from salescope.streaming.streams import stream_table
+from salescope.streaming.streams import stream_path, stream_table
 
-__all__ = ["monthly_revenue_result", "start_monthly_revenue", "start_status_mix", "status_mix_result", "stream_table"]
+__all__ = ["monthly_revenue_result", "start_monthly_revenue", "start_status_mix", "status_mix_result", "stream_path", "stream_table"]

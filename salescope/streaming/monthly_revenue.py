@@ -17,21 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from salescope.functions.dates import month_label, month_start
 from salescope.functions.money import money
 from salescope.model import COMPLETED
+from salescope.sources.tables import read_if_present
 
 _PAIRS_SCHEMA = "order_id bigint, month_start date, batch_id bigint"
 _DELTAS_SCHEMA = "month_start date, revenue decimal(38,2), new_orders bigint, batch_id bigint"
 
 
-def _earlier_pairs(spark: SparkSession, pairs_dir: str, months: list, batch_id: int) -> DataFrame | None:
-    try:
-        pairs = spark.read.schema(_PAIRS_SCHEMA).parquet(pairs_dir)
-    except AnalysisException:
-        return None
+def _earlier_pairs(spark: SparkSession, pairs_dir: str, months: list, batch_id: int) -> DataFrame:
+    pairs = read_if_present(spark, pairs_dir, _PAIRS_SCHEMA)
     return pairs.where(F.col("month_start").isin(months) & (F.col("batch_id") < batch_id)).select("month_start", "order_id")
 
 
@@ -52,7 +49,7 @@ def start_monthly_revenue(orders: DataFrame, items: DataFrame, checkpoint: str,
             if not months:
                 return
             earlier = _earlier_pairs(spark, pairs_dir, months, batch_id)
-            new_pairs = candidates if earlier is None else candidates.join(earlier, ["month_start", "order_id"], "left_anti")
+            new_pairs = candidates.join(earlier, ["month_start", "order_id"], "left_anti")
             new_pairs = new_pairs.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             new_pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start", "batch_id").parquet(pairs_dir)
             written = spark.read.schema(_PAIRS_SCHEMA).parquet(pairs_dir).where(F.col("batch_id") == batch_id)
@@ -71,8 +68,8 @@ def start_monthly_revenue(orders: DataFrame, items: DataFrame, checkpoint: str,
 
 
 def monthly_revenue_result(spark: SparkSession, output: str) -> DataFrame:
-    """Monthly revenue and distinct order counts so far, oldest month first."""
-    deltas = spark.read.schema(_DELTAS_SCHEMA).parquet(f"{output}/deltas")
+    """Monthly revenue and distinct order counts so far, oldest month first; no rows before the first sale."""
+    deltas = read_if_present(spark, f"{output}/deltas", _DELTAS_SCHEMA)
     return (
         deltas.groupBy("month_start")
         .agg(F.sum("revenue").alias("revenue"), F.sum("new_orders").alias("orders_count"))

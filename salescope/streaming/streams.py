@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.model import SCHEMAS
+from salescope.sources.tables import table_path
+
+
+def stream_path(tables_path: str, table: str) -> str:
+    """A glob that matches the table's path alone, be it a file or a folder: a stream takes a single file only by glob."""
+    return f"{table_path(tables_path, table)[:-1]}[t]"
 
 
 def stream_table(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
