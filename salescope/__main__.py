@@ -3,7 +3,8 @@
     python -m salescope reports --tables /data/shop --out /exports [--preview]
     python -m salescope load    --tables /raw/shop  --store /warehouse/shop
     python -m salescope reload  --tables /raw/shop  --store /warehouse/shop
-    python -m salescope sql     --tables /data/shop "SELECT count(*) FROM shop_orders"
+    python -m salescope dedup   --tables /raw/shop  --store /warehouse/shop
+    python -m salescope sql     --tables /data/shop "SELECT count(*) FROM shop_orders" [--rows 20] [--out /exports/answer]
 
 ``--tables`` is a folder of ``<table>.parquet`` files, or ``catalog:<database>`` for tables
 registered in the session catalog (``catalog:`` alone for the current database). Under
@@ -18,9 +19,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from salescope.plans.loading import load_shop_tables, reload_tables
+from salescope.plans.loading import load_shop_tables, reload_tables, store_distinct_tables
 from salescope.plans.reports import BUSINESS_REPORTS, adhoc_sql, preview_result, run_reports
 from salescope.session import RECOMMENDED_CONF
+from salescope.sources.sinks import export_csv
 from salescope.sources.tables import read_catalog_tables, read_shop_tables
 
 
@@ -42,6 +44,13 @@ def _print_rows(df, n: int = 5) -> None:
         print(f"... ({preview[0]['total_rows']} rows total)")
 
 
+def _print_answer(df, rows: int | None) -> None:
+    """Every row of ``df``, or the first ``rows``, fetched one partition after another."""
+    print(" | ".join(df.columns))
+    for row in (df if rows is None else df.limit(rows)).toLocalIterator():
+        print(" | ".join("" if v is None else str(v) for v in row))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="salescope", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default=None, help="Spark master when not run under spark-submit")
@@ -51,13 +60,16 @@ def main(argv: list[str] | None = None) -> int:
     reports.add_argument("--out", required=True)
     reports.add_argument("--preview", action="store_true", help="print the first rows of each report")
     reports.add_argument("--validated", action="store_true", help="the tables were stored by 'load', so skip de-duplication")
-    for name in ("load", "reload"):
-        p = sub.add_parser(name, help=f"{name} the five tables into a store")
+    for name, does in (("load", "validate and store the five tables"), ("reload", "store the five tables as given"), ("dedup", "store the five tables without repeated rows")):
+        p = sub.add_parser(name, help=does)
         p.add_argument("--tables", required=True)
         p.add_argument("--store", required=True)
     sql = sub.add_parser("sql", help="answer a SQL statement over the five tables")
     sql.add_argument("--tables", required=True)
     sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=None, help="print this many rows at most; all by default")
+    sql.add_argument("--out", default=None, help="write every row to this folder instead of printing")
+    sql.add_argument("--format", choices=("csv", "parquet"), default="csv", help="format of --out")
     args = parser.parse_args(argv)
 
     spark = _session(args.master)
@@ -86,7 +98,17 @@ def main(argv: list[str] | None = None) -> int:
         for row in reload_tables(tables, args.store).collect():
             print(f"{row.table_name}: {row.row_count} rows")
         return 0
-    _print_rows(adhoc_sql(tables, args.statement), n=20)
+    if args.command == "dedup":
+        for row in store_distinct_tables(tables, args.store).collect():
+            print(f"{row.table_name}: {row.rows_in} rows in, {row.rows_out} stored")
+        return 0
+    answer = adhoc_sql(tables, args.statement)
+    if args.out is None:
+        _print_answer(answer, args.rows)
+    elif args.format == "csv":
+        export_csv(answer, args.out)
+    else:
+        answer.write.mode("overwrite").parquet(args.out)
     return 0
 
 

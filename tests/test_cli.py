@@ -30,3 +30,15 @@ def test_sql_over_catalog_tables(spark, capsys):
         df.createOrReplaceTempView(name)
     assert main(["sql", "--tables", "catalog:", "SELECT count(*) AS n FROM shop_orders WHERE order_status = 'Completed'"]) == 0
     assert capsys.readouterr().out.splitlines() == ["n", "5"]
+
+
+def test_sql_gives_every_row(spark, scratch, capsys):
+    tables = make_tables(spark, fx.CATEGORIES, fx.PRODUCTS, fx.CUSTOMERS, fx.ORDERS, fx.ITEMS)
+    replace_tables(tables, scratch)
+    statement = "SELECT id FROM range(50) ORDER BY id"
+    assert main(["sql", "--tables", scratch, statement]) == 0
+    assert capsys.readouterr().out.splitlines() == ["id", *map(str, range(50))]
+    assert main(["sql", "--tables", scratch, "--rows", "3", statement]) == 0
+    assert capsys.readouterr().out.splitlines() == ["id", "0", "1", "2"]
+    assert main(["sql", "--tables", scratch, "--out", f"{scratch}/answer", statement]) == 0
+    assert read_csv_export(spark, f"{scratch}/answer").count() == 50
