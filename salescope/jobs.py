@@ -19,7 +19,7 @@ from salescope.plans import customers, loading, orders, products, reports, reven
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import table_row_counts as _table_row_counts
 from salescope.sources.tables import read_shop_tables, scan_table, table_path
-from salescope.streaming import monthly_revenue_result, start_monthly_revenue, start_status_mix, status_mix_result, stream_table
+from salescope.streaming import monthly_revenue_result, start_monthly_revenue, start_status_mix, status_mix_result, stream_path, stream_table
 
 
 def output_dir(spark: SparkSession, tables_path: str, kind: str) -> str:
@@ -331,6 +331,22 @@ def check_foreign_key(spark: SparkSession, tables_path: str) -> DataFrame:
     return quality.check_foreign_key(_t(spark, tables_path))
 
 
+# Reports with tables beside the five, and as of earlier dates.
+def customers_at_month_end(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Churn risk and RFM values per buyer at the end of the month before the latest order."""
+    return customers.customers_as_of(_t(spark, tables_path))
+
+
+def fulfilment_time(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Mean days from order to shipment and to delivery per month and shipping state."""
+    return orders.fulfilment_time(scan_table(spark, tables_path, "shop_orders"), spark.read.parquet(table_path(tables_path, "shipments")))
+
+
+def margin_at_sale_cost(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Margin per quarter and category at the cost in force on each order date, beside today's cost."""
+    return products.margin_at_sale_cost(_t(spark, tables_path), spark.read.parquet(table_path(tables_path, "product_costs")))
+
+
 # Table preparation and sampling.
 def fill_missing_emails(spark: SparkSession, tables_path: str) -> DataFrame:
     """Per distinct customer row: the stored email, or one derived from name and id; ``derived`` flags the latter."""
@@ -381,6 +397,11 @@ def reload_tables(spark: SparkSession, tables_path: str) -> DataFrame:
     return loading.reload_tables(_t(spark, tables_path), output_dir(spark, tables_path, "stored"))
 
 
+def store_distinct_tables(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Store the five tables without repeated rows; per table the rows given and the rows stored."""
+    return loading.store_distinct_tables(_t(spark, tables_path), output_dir(spark, tables_path, "distinct"))
+
+
 def export_report_csv(spark: SparkSession, tables_path: str) -> DataFrame:
     """Export the customer RFM report as CSV and return the export read back as text."""
     path = f"{output_dir(spark, tables_path, 'exports')}/customer_rfm"
@@ -398,11 +419,12 @@ def preview_report(spark: SparkSession, tables_path: str) -> DataFrame:
 
 
 # A sample statement for the SQL entry point: completed revenue per customer segment and year.
+# The raw tables hold repeated rows, which would count twice.
 SAMPLE_SQL = """
 SELECT c.segment, year(o.order_date) AS year, sum(i.quantity * i.unit_price) AS revenue
-FROM shop_orders o
-JOIN order_items i ON i.order_id = o.order_id
-JOIN customers c ON c.customer_id = o.customer_id
+FROM (SELECT DISTINCT * FROM shop_orders) o
+JOIN (SELECT DISTINCT * FROM order_items) i ON i.order_id = o.order_id
+JOIN (SELECT DISTINCT * FROM customers) c ON c.customer_id = o.customer_id
 WHERE o.order_status = 'Completed'
 GROUP BY c.segment, year(o.order_date)
 """
@@ -421,8 +443,8 @@ def streaming_monthly_revenue(spark: SparkSession, tables_path: str) -> DataFram
     """Stream both tables' files through the incremental report until all are processed; return the report."""
     root = output_dir(spark, tables_path, "streaming-monthly-revenue-v1")
     query = start_monthly_revenue(
-        stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=FILES_PER_TRIGGER),
-        stream_table(spark, table_path(tables_path, "order_items") + "*", "order_items", files_per_trigger=FILES_PER_TRIGGER),
+        stream_table(spark, stream_path(tables_path, "shop_orders"), "shop_orders", files_per_trigger=FILES_PER_TRIGGER),
+        stream_table(spark, stream_path(tables_path, "order_items"), "order_items", files_per_trigger=FILES_PER_TRIGGER),
         checkpoint=f"{root}/checkpoint",
         output=f"{root}/output",
     )
@@ -434,7 +456,7 @@ def streaming_order_status_mix(spark: SparkSession, tables_path: str) -> DataFra
     """The current status mix: distinct orders per status and each status's share."""
     root = output_dir(spark, tables_path, "streaming-status-mix-v1")
     query = start_status_mix(
-        stream_table(spark, table_path(tables_path, "shop_orders") + "*", "shop_orders", files_per_trigger=FILES_PER_TRIGGER),
+        stream_table(spark, stream_path(tables_path, "shop_orders"), "shop_orders", files_per_trigger=FILES_PER_TRIGGER),
         checkpoint=f"{root}/checkpoint",
         output=f"{root}/output",
     )

@@ -15,6 +15,9 @@ one row per task before any shuffle, and joins then see one row per key.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +39,14 @@ def as_of_date(orders: DataFrame) -> Column:
     return orders.agg(F.max("order_date")).scalar()
 
 
+def orders_until(tables: ShopTables, as_of: date | Column | None = None) -> tuple[ShopTables, Column]:
+    """The tables without orders after ``as_of``, and that date; without one, all orders and their latest date."""
+    if as_of is None:
+        return tables, as_of_date(tables.shop_orders)
+    day = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("date")
+    return replace(tables, shop_orders=tables.shop_orders.where(F.col("order_date") <= day)), day
+
+
 def as_of_date_table(orders: DataFrame) -> DataFrame:
     """One row with ``as_of_date``; null when there is no order date."""
     return orders.agg(F.max("order_date").alias("as_of_date"))
@@ -80,7 +91,7 @@ def product_sales(tables: ShopTables, period=None) -> DataFrame:
 
     ``period`` maps the order date to the first day of its period (e.g. ``month_start``).
     Columns: ``units`` (sum of quantity), ``priced_units`` (quantity of lines with a price),
-    ``revenue`` (sum of quantity x sale price). Each line is weighted by the number of
+    ``revenue`` (sum of quantity x sale price), ``line_count``. Each line is weighted by the number of
     distinct completed rows of its order (in that period), which equals the inner-join count.
     """
     t = tables.distinct()
@@ -97,6 +108,7 @@ def product_sales(tables: ShopTables, period=None) -> DataFrame:
         F.sum(F.col("quantity") * n).alias("units"),
         F.sum(F.when(F.col("unit_price").isNotNull(), F.col("quantity") * n)).alias("priced_units"),
         F.sum(line_revenue() * n).alias("revenue"),
+        F.sum(n).alias("line_count"),
     )
 
 

@@ -77,7 +77,7 @@ def weighted_sample(df: DataFrame, key: str, weight: str, n: int, seed: int = 42
         .withColumn("_lo", F.col("_hi") - F.col(weight))
         .drop("_part", "_pos", "_offset")
     )
-    total = positive.agg(F.sum(weight)).first()[0]
+    total = tagged.agg(F.sum(weight)).first()[0]
     if not total:
         return df.where(F.lit(False)).select(F.lit(None).cast("bigint").alias("draw_id"), *df.columns)
     width = max(1, -(-int(total) // n))
@@ -86,7 +86,7 @@ def weighted_sample(df: DataFrame, key: str, weight: str, n: int, seed: int = 42
     )
     draws = spark.range(1, n + 1).select(F.col("id").alias("draw_id")).withColumn("_at", F.pmod(hash_draw(seed, F.col("draw_id")), F.lit(int(total))))
     draws = draws.withColumn("_bucket", F.floor(F.col("_at") / width).cast("bigint"))
-    matched = buckets.join(F.broadcast(draws), "_bucket").where((F.col("_at") >= F.col("_lo")) & (F.col("_at") < F.col("_hi")))
+    matched = buckets.join(draws, "_bucket").where((F.col("_at") >= F.col("_lo")) & (F.col("_at") < F.col("_hi")))
     return matched.drop("_bucket", "_at", "_lo", "_hi").select("draw_id", *df.columns)
 
 

@@ -7,13 +7,15 @@ large share of all orders does not load one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import days_between, month_label, month_start
 from salescope.functions.money import MONEY, money, percent, rounded_quotient
 from salescope.model import CANCELLED, COMPLETED, RETURNED, ShopTables
-from salescope.operators.facts import as_of_date, completed_order_sales, completed_orders
+from salescope.operators.facts import as_of_date, completed_order_sales, completed_orders, orders_until
 from salescope.operators.ranking import top_k_per_group
 
 
@@ -152,13 +154,14 @@ def customer_acquisition(tables: ShopTables) -> DataFrame:
     )
 
 
-def churn_risk(tables: ShopTables, days: int = 90) -> DataFrame:
+def churn_risk(tables: ShopTables, days: int = 90, as_of: date | Column | None = None) -> DataFrame:
     """Known customers whose last completed order is more than ``days`` before the as-of date.
 
-    The as-of date is the latest order date of any status (a scalar subquery, computed once).
-    Longest idle first.
+    The as-of date is the latest order date of any status (a scalar subquery, computed once), or
+    ``as_of``, after which orders are ignored. Longest idle first.
     """
-    idle = days_between(as_of_date(tables.shop_orders), F.col("last_order_date"))
+    tables, today = orders_until(tables, as_of)
+    idle = days_between(today, F.col("last_order_date"))
     return (
         last_completed_order(tables)
         .withColumn("days_since_last_order", idle)
@@ -169,9 +172,10 @@ def churn_risk(tables: ShopTables, days: int = 90) -> DataFrame:
     )
 
 
-def churn_risk_by_segment(tables: ShopTables, days: int = 90) -> DataFrame:
+def churn_risk_by_segment(tables: ShopTables, days: int = 90, as_of: date | Column | None = None) -> DataFrame:
     """Per segment: buyers, buyers idle more than ``days``, and their percentage."""
-    idle = days_between(as_of_date(tables.shop_orders), F.col("last_order_date"))
+    tables, today = orders_until(tables, as_of)
+    idle = days_between(today, F.col("last_order_date"))
     return (
         last_completed_order(tables)
         .join(_customers(tables, "segment"), "customer_id")
@@ -192,9 +196,10 @@ def customer_last_order(tables: ShopTables) -> DataFrame:
     return last_completed_order(tables).join(_customers(tables, "customer_name"), "customer_id").select("customer_id", "customer_name", "last_order_date")
 
 
-def rfm_rows(tables: ShopTables) -> DataFrame:
+def rfm_rows(tables: ShopTables, as_of: date | Column | None = None) -> DataFrame:
     """The RFM table in no particular order (the base of :func:`customer_rfm` and of scoring)."""
-    recency = days_between(as_of_date(tables.shop_orders), F.col("last_order_date"))
+    tables, today = orders_until(tables, as_of)
+    recency = days_between(today, F.col("last_order_date"))
     return (
         customer_sales(tables)
         .join(_customers(tables, "customer_name"), "customer_id")
@@ -208,9 +213,35 @@ def rfm_rows(tables: ShopTables) -> DataFrame:
     )
 
 
-def customer_rfm(tables: ShopTables) -> DataFrame:
+def customer_rfm(tables: ShopTables, as_of: date | Column | None = None) -> DataFrame:
     """Recency (days), frequency (distinct orders) and monetary value per buying customer, highest value first."""
-    return rfm_rows(tables).orderBy(F.desc_nulls_last("monetary"), F.asc("customer_id"))
+    return rfm_rows(tables, as_of).orderBy(F.desc_nulls_last("monetary"), F.asc("customer_id"))
+
+
+def customers_as_of(tables: ShopTables, as_of: date | Column | None = None, days: int = 90) -> DataFrame:
+    """Churn risk and RFM values per buyer at ``as_of``, by default the end of the month before the latest order.
+
+    Buyers whose completed orders have no lines have a last order but no recency or monetary value.
+    """
+    day = F.last_day(F.add_months(as_of_date(tables.shop_orders), -1)) if as_of is None else as_of
+    tables, day = orders_until(tables, day)
+    idle = days_between(day, F.col("last_order_date"))
+    rfm = rfm_rows(tables, day).drop("customer_name")
+    return (
+        last_completed_order(tables)
+        .join(_customers(tables, "customer_name"), "customer_id")
+        .join(rfm, "customer_id", "left")
+        .select(
+            day.alias("as_of"),
+            "customer_id",
+            "customer_name",
+            idle.alias("days_since_last_order"),
+            (idle > days).alias("at_risk"),
+            "recency_days",
+            F.coalesce("frequency", F.lit(0).cast("bigint")).alias("frequency"),
+            "monetary",
+        )
+    )
 
 
 def days_to_first_order(tables: ShopTables) -> DataFrame:
@@ -224,8 +255,9 @@ def days_to_first_order(tables: ShopTables) -> DataFrame:
     )
 
 
-def customer_summary(tables: ShopTables, days: int = 90) -> DataFrame:
+def customer_summary(tables: ShopTables, days: int = 90, as_of: date | Column | None = None) -> DataFrame:
     """One wide row per customer id: order counts by status, dates, lifetime revenue, churn flag."""
+    tables, today = orders_until(tables, as_of)
     t = tables.distinct()
     status = F.col("order_status")
     per_customer = t.shop_orders.groupBy("customer_id").agg(
@@ -237,7 +269,7 @@ def customer_summary(tables: ShopTables, days: int = 90) -> DataFrame:
         F.max(F.when(status == COMPLETED, F.col("order_date"))).alias("last_completed_date"),
     )
     revenue = completed_order_sales(t).groupBy("customer_id").agg(F.sum("order_revenue").alias("revenue"))
-    idle = days_between(as_of_date(tables.shop_orders), F.col("last_completed_date"))
+    idle = days_between(today, F.col("last_completed_date"))
     zero = F.lit(0).cast("bigint")
     return (
         t.customers.select("customer_id")

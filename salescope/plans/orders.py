@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import month_label, month_start
-from salescope.functions.money import percent
+from salescope.functions.money import percent, rounded_quotient
 from salescope.model import CANCELLED, COMPLETED, RETURNED, ShopTables
 from salescope.operators.facts import as_of_date_table, completed_orders
 
@@ -99,3 +99,25 @@ def completed_order_rows(tables: ShopTables) -> DataFrame:
 def as_of_date(tables: ShopTables) -> DataFrame:
     """One row: the latest order date over all orders, whatever their status."""
     return as_of_date_table(tables.shop_orders)
+
+
+def fulfilment_time(shop_orders: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Shipments per order month and shipping state: how many, undelivered ones, mean days to shipment and to delivery.
+
+    Rows with the same shipment id are copies. A shipment counts with each different date and state
+    that its order has; parcels of one order count separately, shipments of unknown orders not at all.
+    """
+    placed = shop_orders.select("order_id", "order_date", "ship_state").distinct()
+    sent = shipments.select("shipment_id", "order_id", "shipped_date", "delivered_date").dropDuplicates(["shipment_id"]).join(placed, "order_id")
+    mean_days = lambda end: rounded_quotient(F.sum(F.datediff(end, "order_date")).cast("decimal(38,2)"), F.count(end))
+    return (
+        sent.groupBy(month_start("order_date").alias("period"), "ship_state")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.count(F.when(F.col("delivered_date").isNull(), 1)).alias("undelivered"),
+            mean_days("shipped_date").alias("avg_days_to_ship"),
+            mean_days("delivered_date").alias("avg_days_to_delivery"),
+        )
+        .orderBy("period", "ship_state")
+        .select(month_label("period").alias("month"), "ship_state", "shipments", "undelivered", "avg_days_to_ship", "avg_days_to_delivery")
+    )

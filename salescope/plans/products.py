@@ -239,3 +239,40 @@ def discount_depth_by_month(tables: ShopTables) -> DataFrame:
             percent(F.col("list_value") - F.col("sale_value"), F.col("list_value")).alias("discount_pct"),
         )
     )
+
+
+def margin_at_sale_cost(tables: ShopTables, product_costs: DataFrame) -> DataFrame:
+    """Margin per quarter and category name at the cost in force on each order date, beside today's cost.
+
+    A product's cost holds from its day on until the next entry; of several on one day the highest
+    counts. Lines before a product's first entry count in ``uncosted_lines`` only. Lines are rolled up per
+    product and day before they meet the costs, so a best seller costs a row per day.
+    """
+    t = tables.distinct()
+    per_day = product_costs.groupBy("product_id", F.col("valid_from").alias("since")).agg(F.max("unit_cost").alias("cost"))
+    costs = per_day.withColumn("until", F.lead("since").over(Window.partitionBy("product_id").orderBy("since"))).withColumnRenamed("product_id", "costed_id")
+    sales = product_sales(t, period=lambda day: day)
+    in_force = (F.col("product_id") == F.col("costed_id")) & (F.col("period_start") >= F.col("since")) & (F.col("until").isNull() | (F.col("period_start") < F.col("until")))
+    known = t.products.select("product_id", "category_id", "unit_cost").join(t.categories.select("category_id", "category_name"), "category_id")
+    costed = F.col("cost").isNotNull()
+    total = lambda amount: F.sum(F.when(costed, amount))
+    return (
+        sales.join(costs, in_force, "left")
+        .join(known, "product_id")
+        .groupBy(quarter_start("period_start").alias("quarter_start"), "category_name")
+        .agg(
+            total(F.col("revenue")).alias("revenue"),
+            total(F.col("units") * F.col("cost")).alias("cost_at_sale"),
+            total(F.col("units") * F.col("unit_cost")).alias("cost_today"),
+            total(F.col("revenue") - F.col("priced_units") * F.col("cost")).alias("gross_profit"),
+            F.coalesce(F.sum(F.when(~costed, F.col("line_count"))), F.lit(0)).cast("bigint").alias("uncosted_lines"),
+        )
+        .orderBy("quarter_start", "category_name")
+        .select(
+            quarter_label("quarter_start").alias("quarter"),
+            "category_name",
+            *[money(name).alias(name) for name in ("revenue", "cost_at_sale", "cost_today", "gross_profit")],
+            percent(F.col("gross_profit"), F.col("revenue")).alias("margin_pct"),
+            "uncosted_lines",
+        )
+    )

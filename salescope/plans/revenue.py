@@ -80,20 +80,20 @@ def monthly_revenue_growth(tables: ShopTables) -> DataFrame:
 def new_vs_repeat_revenue(tables: ShopTables) -> DataFrame:
     """Monthly completed revenue from customers' first completed orders and from their later ones.
 
-    The first order is the earliest completed row, ties broken by the smaller order id. It is
-    found with a per-customer minimum (partially aggregated, so a customer with a huge share
-    of orders costs one row per task) and matched back on (customer, order, date), a join key
-    that spreads even the largest customer across partitions.
+    The first order is the earliest completed row, ties broken by the smaller order id, then the
+    shipping state (null first). It is found with a per-customer minimum (partially aggregated, so a
+    customer with a huge share of orders costs one row per task) and matched back on the whole
+    row, a join key that spreads even the largest customer across partitions.
     """
     t = tables.distinct()
     first = (
         completed_orders(t.shop_orders)
         .groupBy("customer_id")
-        .agg(F.min(F.struct("order_date", "order_id")).alias("first"))
-        .select("customer_id", F.col("first.order_id").alias("order_id"), F.col("first.order_date").alias("order_date"), F.lit(True).alias("is_first"))
+        .agg(F.min(F.struct("order_date", "order_id", "ship_state")).alias("first"))
+        .select("customer_id", F.col("first.order_id").alias("order_id"), F.col("first.order_date").alias("order_date"), F.col("first.ship_state").alias("first_state"), F.lit(True).alias("is_first"))
     )
     sales = completed_order_sales(t).join(first, ["customer_id", "order_id", "order_date"], "left")
-    is_first = F.coalesce(F.col("is_first"), F.lit(False))
+    is_first = F.coalesce(F.col("is_first"), F.lit(False)) & F.col("ship_state").eqNullSafe(F.col("first_state"))
     return (
         sales.groupBy(month_start("order_date").alias("period"))
         .agg(

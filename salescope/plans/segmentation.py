@@ -269,10 +269,9 @@ def campaign_lift_by_segment(
         .join(changes, "customer_id", "left")
         .withColumn("change", F.coalesce(F.col("revenue_after"), zero) - F.coalesce(F.col("revenue_before"), zero))
     )
-    n, total, squares = F.col("customers"), F.col("total_change"), F.col("squares")
+    n, total = F.col("customers"), F.col("total_change")
     mean_double = total.cast("double") / n
-    variance = (squares - n * mean_double * mean_double) / (n - 1)
-    half_width = F.lit(1.96) * F.sqrt(F.greatest(variance, F.lit(0.0)) / n)
+    half_width = F.lit(1.96) * F.sqrt(F.col("variance") / n)
     return (
         members.groupBy("segment", "test_group")
         .agg(
@@ -280,7 +279,7 @@ def campaign_lift_by_segment(
             F.sum(F.coalesce(F.col("revenue_before"), zero)).alias("revenue_before"),
             F.sum(F.coalesce(F.col("revenue_after"), zero)).alias("revenue_after"),
             F.sum("change").alias("total_change"),
-            F.sum(F.col("change").cast("double") * F.col("change").cast("double")).alias("squares"),
+            F.var_samp(F.col("change").cast("double")).alias("variance"),
         )
         .orderBy("segment", "test_group")
         .select(

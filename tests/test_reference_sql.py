@@ -22,7 +22,7 @@ def tables_dir(request, data_dir):
 @pytest.fixture(scope="module")
 def duck(tables_dir):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, "shipments", "product_costs"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     yield con
     con.close()
