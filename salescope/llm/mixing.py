@@ -65,8 +65,8 @@ def plan_mixture(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | N
     by_source = F.sum("tokens").over(Window.partitionBy("_source")) / F.sum("tokens").over(Window.partitionBy())
     named = F.create_map(*[F.lit(x) for pair in domains.items() for x in pair])[F.col("_source")] if domains else F.lit(None).cast("string")
     leaves = durable(leaves.withColumn("domain", F.coalesce(named, F.when(by_source > 0.1, "broad").otherwise("niche"))))
-    total = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0)).cast("double").alias("all"))
-    nodes = leaves.groupBy("domain").agg(F.sum("tokens").alias("tokens")).join(F.broadcast(total)).withColumns({"most": (F.col("tokens") * max_epochs).cast("double"), "budget": F.col("all") * min(share, max_epochs)}).drop("all")
+    nodes = leaves.groupBy("domain").agg(F.sum("tokens").alias("tokens"))
+    nodes = nodes.withColumns({"most": (F.col("tokens") * max_epochs).cast("double"), "budget": F.sum("tokens").over(Window.partitionBy()) * F.lit(float(min(share, max_epochs)))})
     budgets = _share_out(nodes, [], "domain", weights.get("domain", {}))
     for parents, name, column in ((["domain"], "_lang", "lang"), (["domain", "_lang"], "_source", "source")):
         children = leaves.groupBy(*parents, name).agg(F.sum("tokens").alias("tokens")).withColumn("most", (F.col("tokens") * max_epochs).cast("double"))
