@@ -33,7 +33,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(features).astype(np.int64), np.concatenate(owners)
 
 
-def fit_ftrl(rows: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float = 1.0, l1: float = 4.0, l2: float = 1.0, epochs: int = 4) -> tuple[np.ndarray, np.ndarray, float]:
+def fit_ftrl(rows: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0, epochs: int = 8) -> tuple[np.ndarray, np.ndarray, float]:
     """Coordinates with a weight, their weights, and the bias (which has no L1 penalty), from (features, 0 or 1) rows in order.
 
     With ``l1`` not below ``epochs``, a feature that only one text has never gets a weight.
