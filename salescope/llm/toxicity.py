@@ -34,7 +34,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_ftrl(rows: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0, epochs: int = 8) -> tuple[np.ndarray, np.ndarray, float]:
-    """Coordinates with a weight, their weights, and the bias (which has no L1 penalty), from (features, 0 or 1) rows in order.
+    """Coordinates with a weight, their weights, and the bias (which has no L1 penalty), from (features, 0 or 1) rows, shuffled repeatably for each epoch.
 
     With ``l1`` not below ``epochs``, a feature that only one text has never gets a weight.
     """
@@ -45,8 +45,9 @@ def fit_ftrl(rows: list[tuple[np.ndarray, int]], alpha: float = 2.0, beta: float
     def weights(at: np.ndarray | slice) -> np.ndarray:
         return np.where(np.abs(z[at]) > penalty[at], (np.sign(z[at]) * penalty[at] - z[at]) / ((beta + np.sqrt(n[at])) / alpha + l2), 0)
 
-    for _ in range(epochs):
-        for features, label in rows:
+    for epoch in range(epochs):
+        for row in np.random.default_rng(epoch).permutation(len(rows)):
+            features, label = rows[row]
             at = np.append(features, 2**BITS)
             w = weights(at)
             slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
