@@ -8,7 +8,9 @@ coded on their own, each with the CRC-32 of its ids, so a damaged one is noticed
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +24,7 @@ from salescope.llm.idcoder import BLOCK_IDS, decode_blocks, encode_blocks
 from salescope.llm.ordered import SLICE_BYTES, id_slices, original_ids, sorted_rows
 
 END_ID = 0
-_CACHED_PIECES = 400_000
+_CACHED_WORDS = 400_000
 
 
 def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
@@ -30,36 +32,53 @@ def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceEncoder:
-    """Whole texts to token ids, asking the tokenizer once for each distinct piece.
+#: White space as the tokenizer's split pattern knows it.
+_SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Words with the white space before them: the split pattern has a border wherever white space begins.
+_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: Byte-level vocabularies write each byte as a visible character: those without one as characters from 256 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_VISIBLE = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
 
-    Merges never cross the borders of the split pattern, so the ids of a text are those of its
-    pieces in a row. A bounded memory of pieces serves all texts of a task's process.
+
+class WordEncoder:
+    """Whole texts to token ids, asking the tokenizer's model once for each distinct piece.
+
+    Merges never cross the borders of the split pattern, so the ids of a text are those of its words
+    in a row, and the ids of a word those of its pieces. Bounded memories of both serve all texts of a
+    task's process.
     """
 
     def __init__(self, path: str):
         import regex
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.split, self.tokenizer, self.known = regex.compile(SPLIT_PATTERN).findall, Tokenizer.from_file(path), {}
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer = Tokenizer.from_file(path)  # the model is lost with its tokenizer
+        self.tokenize, self.split = self.tokenizer.model.tokenize, regex.compile(SPLIT_PATTERN).findall
+        self.words, self.pieces = {}, {}
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            visible = piece.encode().decode("latin-1").translate(_VISIBLE)
+            ids = self.pieces[piece] = array("H", [token.id for token in self.tokenize(visible)]).tobytes()
+        return ids
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids (unsigned 16-bit) of each text, without special tokens."""
-        pieces = [self.split(text) for text in texts]
-        if len(self.known) > _CACHED_PIECES:
-            self.known = {}
-        new = list(set().union(*pieces) - self.known.keys())
-        for at in range(0, len(new), 10_000):
-            encoded = self.tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)
-            self.known.update((piece, np.array(own.ids, "<u2").tobytes()) for piece, own in zip(new[at:], encoded))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u2") for own in pieces]
+        if len(self.words) > _CACHED_WORDS:
+            self.words = {}
+        if len(self.pieces) > _CACHED_WORDS:
+            self.pieces = {}
+        texts = [_WORDS.findall(text) for text in texts]
+        for word in set().union(*texts).difference(self.words):
+            self.words[word] = b"".join(map(self._piece, self.split(word)))
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint16) for words in texts]
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str) -> PieceEncoder:
-    return PieceEncoder(path)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def checksum(ids: np.ndarray) -> int:
