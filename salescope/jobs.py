@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import facts, joins, prepare, quality, sampling
-from salescope.plans import customers, loading, orders, products, reports, revenue, segmentation
+from salescope.plans import baskets, cleaning, customers, loading, orders, products, reports, revenue, segmentation
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import table_row_counts as _table_row_counts
 from salescope.sources.tables import read_shop_tables, scan_table, table_path
@@ -347,6 +347,16 @@ def margin_at_sale_cost(spark: SparkSession, tables_path: str) -> DataFrame:
     return products.margin_at_sale_cost(_t(spark, tables_path), spark.read.parquet(table_path(tables_path, "product_costs")))
 
 
+def products_bought_together(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Pairs of products that share at least five completed orders and do so more often than chance."""
+    return baskets.products_bought_together(_t(spark, tables_path))
+
+
+def sales_cube(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Completed sales by month, shipping state, segment and category, with all subtotals."""
+    return baskets.sales_cube(_t(spark, tables_path))
+
+
 # Table preparation and sampling.
 def fill_missing_emails(spark: SparkSession, tables_path: str) -> DataFrame:
     """Per distinct customer row: the stored email, or one derived from name and id; ``derived`` flags the latter."""
@@ -402,6 +412,11 @@ def store_distinct_tables(spark: SparkSession, tables_path: str) -> DataFrame:
     return loading.store_distinct_tables(_t(spark, tables_path), output_dir(spark, tables_path, "distinct"))
 
 
+def clean_shop_tables(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Store the five tables without repeats, misspellings and faulty rows; counts per table."""
+    return cleaning.clean_shop_tables(_t(spark, tables_path), output_dir(spark, tables_path, "clean"))
+
+
 def export_report_csv(spark: SparkSession, tables_path: str) -> DataFrame:
     """Export the customer RFM report as CSV and return the export read back as text."""
     path = f"{output_dir(spark, tables_path, 'exports')}/customer_rfm"
@@ -435,6 +450,16 @@ def adhoc_sql(spark: SparkSession, tables_path: str, sql: str = SAMPLE_SQL) -> D
     return reports.adhoc_sql(_t(spark, tables_path), sql)
 
 
+# A sample script: a comment and a quoted semicolon end no statement, and a failed one stops no other.
+SAMPLE_SCRIPT = """SELECT * FROM shop_orders; /* all; uncut */ SELECT customer_id, ';' AS mark FROM customers;
+SELECT no_such_column FROM products; SELECT order_status, COUNT(*) AS n FROM shop_orders GROUP BY order_status"""
+
+
+def run_sql_script(spark: SparkSession, tables_path: str, script: str = SAMPLE_SCRIPT) -> DataFrame:
+    """Run a script of SQL statements over the five tables and write every row of each answer; one row per statement."""
+    return reports.run_sql_script(_t(spark, tables_path), script, output_dir(spark, tables_path, "script"))
+
+
 # Streaming. Each micro-batch takes up to this many new files per table, oldest first.
 FILES_PER_TRIGGER = 64
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -99,6 +100,36 @@ def preview_result(report: DataFrame, order_by: list | None = None, n: int = 5)
     return ordered.limit(n).withColumn("total_rows", total.cast("bigint"))
 
 
+# One statement: anything but a semicolon, where quoted texts and comments count as one sign.
+_STATEMENT = re.compile(r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|[^;])+""", re.DOTALL)
+_COMMENT_OR_SPACE = re.compile(r"(?:--[^\n]*|/\*.*?\*/|\s)*", re.DOTALL)
+
+SCRIPT_SCHEMA = "statement_no int, status string, row_count bigint, error string"
+
+
+def run_sql_script(tables: ShopTables, script: str, out_dir: str) -> DataFrame:
+    """Run the statements of a SQL script over the five tables, in order, and write every row of each answer.
+
+    Answers go to ``<out_dir>/statement_<n>`` as Parquet, in place of those of an earlier run. Returns one row per
+    statement: ``status`` is ``ok`` or ``failed``, ``row_count`` the rows read back from the written answer. A
+    failed statement doesn't stop those after it. A statement without columns, such as one that makes a view, has no answer to write.
+    """
+    spark = tables.categories.sparkSession
+    statements = [part for part in _STATEMENT.findall(script) if not _COMMENT_OR_SPACE.fullmatch(part)]
+    done = []
+    for number, statement in enumerate(statements, 1):
+        path = f"{out_dir.rstrip('/')}/statement_{number}"
+        try:
+            answer, rows = adhoc_sql(tables, statement), 0
+            if answer.columns:
+                answer.write.mode("overwrite").parquet(path)
+                rows = spark.read.schema(answer.schema).parquet(path).count()
+            done.append((number, "ok", rows, None))
+        except Exception as fault:
+            done.append((number, "failed", None, str(fault).strip() or type(fault).__name__))
+    return spark.createDataFrame(done, SCRIPT_SCHEMA)
+
+
 def adhoc_sql(tables: ShopTables, sql: str) -> DataFrame:
     """Answer the user's own SQL (Spark dialect) over the five tables registered under their names."""
     for name, df in tables.items():
