@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salescope.functions.dates import days_between, month_label, month_start
 from salescope.functions.money import MONEY, money, percent, rounded_quotient
 from salescope.model import CANCELLED, COMPLETED, RETURNED, ShopTables
-from salescope.operators.facts import as_of_date, completed_order_sales, completed_orders, orders_until
+from salescope.operators.facts import as_of_date, completed_order_sales, completed_orders, order_line_totals, orders_until
 from salescope.operators.ranking import top_k_per_group
 
 
@@ -256,26 +256,28 @@ def days_to_first_order(tables: ShopTables) -> DataFrame:
 
 
 def customer_summary(tables: ShopTables, days: int = 90, as_of: date | Column | None = None) -> DataFrame:
-    """One wide row per customer id: order counts by status, dates, lifetime revenue, churn flag."""
+    """One wide row per customer id: order counts by status, dates, lifetime revenue, churn flag.
+
+    Orders take on the totals of their lines first, so one grouping per customer gives every column.
+    """
     tables, today = orders_until(tables, as_of)
     t = tables.distinct()
     status = F.col("order_status")
-    per_customer = t.shop_orders.groupBy("customer_id").agg(
+    per_customer = t.shop_orders.join(order_line_totals(t.order_items), "order_id", "left").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders_total"),
         F.count(F.when(status == COMPLETED, 1)).alias("completed_orders"),
         F.count(F.when(status == CANCELLED, 1)).alias("cancelled_orders"),
         F.count(F.when(status == RETURNED, 1)).alias("returned_orders"),
         F.min("order_date").alias("first_order_date"),
         F.max(F.when(status == COMPLETED, F.col("order_date"))).alias("last_completed_date"),
+        F.sum(F.when(status == COMPLETED, F.col("order_revenue"))).alias("revenue"),
     )
-    revenue = completed_order_sales(t).groupBy("customer_id").agg(F.sum("order_revenue").alias("revenue"))
     idle = days_between(today, F.col("last_completed_date"))
     zero = F.lit(0).cast("bigint")
     return (
         t.customers.select("customer_id")
         .distinct()
         .join(per_customer, "customer_id", "left")
-        .join(revenue, "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce(F.col("orders_total").cast("bigint"), zero).alias("orders_total"),

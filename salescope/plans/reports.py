@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -34,6 +34,9 @@ BUSINESS_REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
     "yoy_revenue_growth": yoy_revenue_growth,
 }
 
+# Reports with a row per customer; all others stay short however many customers there are.
+LONG_REPORTS = ("churn_risk", "customer_rfm")
+
 MANIFEST_SCHEMA = "report string, status string, row_count bigint, error string"
 
 
@@ -42,6 +45,7 @@ def run_reports(
     out_dir: str,
     reports: dict[str, Callable[[ShopTables], DataFrame]] | None = None,
     parallelism: int = 4,
+    single_files: Collection[str] = tuple(name for name in BUSINESS_REPORTS if name not in LONG_REPORTS),
 ) -> DataFrame:
     """Run each report, export it as CSV to ``<out_dir>/<report>`` and return a manifest.
 
@@ -52,6 +56,7 @@ def run_reports(
     A report that fails (while planning, running or writing) is marked ``failed`` with its
     error, its earlier export is left as it was, and the other reports still run; success is reported
     only for a report whose export was written and read back. Manifest rows keep report order.
+    The reports in ``single_files`` come as one part file each, ready for a spreadsheet: by default those that stay short.
     """
     reports = BUSINESS_REPORTS if reports is None else reports
     spark = tables.categories.sparkSession
@@ -67,7 +72,7 @@ def run_reports(
     def run_one(name: str, report: Callable[[ShopTables], DataFrame]) -> tuple:
         path = f"{out_dir.rstrip('/')}/{name}"
         try:
-            export_csv(report(shared), path)
+            export_csv(report(shared), path, single_file=name in single_files)
             return (name, "ok", read_csv_export(spark, path).count(), None)
         except Exception as exc:
             message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__

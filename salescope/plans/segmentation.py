@@ -15,6 +15,7 @@ from salescope.model import ShopTables
 from salescope.operators.facts import as_of_date, completed_order_sales
 from salescope.operators.sampling import assign_weighted_label
 from salescope.plans.customers import rfm_rows
+from salescope.session import checkpoint_root
 
 
 def rfm_scores(tables: ShopTables, accuracy: int = 10000) -> DataFrame:
@@ -24,10 +25,12 @@ def rfm_scores(tables: ShopTables, accuracy: int = 10000) -> DataFrame:
     measure over all buyers) come from one distributed pass of Spark's mergeable quantile
     sketch; only those twelve numbers reach the Spark driver, and scoring is then a narrow
     projection, so no task ever sorts all customers. A score is 1 plus the number of
-    boundaries the value exceeds; recency is reversed so that recent buyers score 5.
+    boundaries the value exceeds; recency is reversed so that recent buyers score 5. The measures are
+    computed once, into the shared checkpoint folder, for boundaries and scores alike.
     ``rfm_cell`` concatenates the three digits (e.g. ``545``). A null monetary value scores null.
     """
-    rfm = rfm_rows(tables)
+    checkpoint_root(tables.categories.sparkSession)
+    rfm = rfm_rows(tables).checkpoint(eager=True)
     cuts = [0.2, 0.4, 0.6, 0.8]
     measures = {"recency_days": "r", "frequency": "f", "monetary": "m"}
     bounds = rfm.agg(*[F.percentile_approx(col, cuts, accuracy).alias(key) for col, key in measures.items()]).first()

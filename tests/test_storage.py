@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,7 @@ def test_run_all_twelve_reports(spark, scratch):
     assert [r.report for r in manifest] == list(BUSINESS_REPORTS)
     assert all(r.status == "ok" and r.error is None for r in manifest)
     assert {r.report: r.row_count for r in manifest}["customer_rfm"] == 3
+    assert len(list(Path(scratch, "revenue_by_state").glob("*.csv"))) == 1
 
 
 def test_preview_takes_five_rows_and_the_total(spark):
