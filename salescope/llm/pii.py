@@ -37,12 +37,14 @@ NEEDS = {"email": "@", "phone": "+"}
 CANDIDATES = (
     ("email", re.compile(r"(?<![\w.])[\w.+-]{1,64} ?(?:\(at\)|\[at\]|\{at\}| at ) ?[\w-]{1,63}(?:(?: ?(?:\(dot\)|\[dot\]|\{dot\}) ?| dot |\.)[A-Za-z0-9-]{2,24}){1,4}", re.ASCII | re.IGNORECASE)),
     ("phone", re.compile(r"(?<![\w.+-])(?:00|\()?[0-9]{1,5}\)?(?:[ .()/-]{1,2}[0-9]{2,5}){1,5}(?![\w-])", re.ASCII)),
+    ("phone", re.compile(r"(?<![\w.+-])\(?[0-9]{1,5}\)?(?:[ .()/-]{1,3}[0-9]{2,5}){0,3}?[ .()/-]{1,3}[0-9]{6,11}(?:-[0-9]{1,5})?(?![\w-])", re.ASCII)),
+    ("phone", re.compile(r"(?<![\w.+-])[0-9]{6,15}(?![\w-])", re.ASCII)),
     ("iban", re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
     ("secret", re.compile(r"(?<![\w/+])(?=[A-Za-z_/+-]*[0-9])[\w/+-]{16,128}=*(?![\w/+])", re.ASCII)),
 )
 _DIGIT = re.compile("[0-9]")
 _AT = re.compile(r"[(\[{]at[)\]}]| at [\w-]+ ?(?:\(dot|\[dot|\{dot| dot |\.)", re.IGNORECASE)
-_CUES = re.compile(r"(phone|call|tel|mobile|fax|ring|sms)|(mail|contact|write|reach)|(iban|account|bank|card|pay)|(password|passwd|secret|token|key|auth|credential)|(version|page|isbn|order|invoice|price|date|total|items?|section|commit|build|score|lot)", re.IGNORECASE)
+_CUES = re.compile(r"(phone|\b(?:call|tel|mobil|fax|ring\b|sms|text me|dial|whatsapp|cell\b|(?:my|his|her|our|their) number))|(mail|contact|write|reach)|(iban|account|bank|card|pay)|(password|passwd|secret|token|key|auth|credential)|(version|page|isbn|order|invoice|price|date|total|items?|section|commit|build|score|lot)", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -78,7 +80,8 @@ def features(kind: str, text: str, start: int, end: int) -> list[float]:
         ["email", "phone", "iban", "secret"].index(kind), len(own), digits, letters / len(own), sum(c.isupper() for c in own) / len(own),
         len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0), len(groups[0]) if groups else 0, len(groups[-1]) if groups else 0,
         own.count("."), own.count("-"), own.count(" "), own.count("(") + own.count("["), own.count("/"), -sum(p * math.log2(p) for p in shares), changes / len(own),
-        cue, before[-1:] == "=" or before[-2:] == '"' or before[-1:] in "\"'" and before != "", after[:1].isalnum() or after[:1] in "%$€", luhn("".join(groups)) if groups else 0, own.startswith("0"),
+        cue, before[-1:] == "=" or before[-2:] == '"' or before[-1:] in "\"'" and before != "", after[:1].isalnum() or after[:1] in "%$€", luhn("".join(groups)) if groups else 0, len(own) - len(own.lstrip("(0")),
+        before[-2:-1].isdigit() and before[-1:] in " ./-" or before[-3:-2].isdigit() and before[-2:] in (") ", " /", "- "),
     ]
 
 
@@ -129,10 +132,13 @@ def _examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     digits = lambda k: "".join(draw.choice("0123456789") for _ in range(k))
     letters = lambda k, of="abcdefghijklmnopqrstuvwxyz": "".join(draw.choice(of) for _ in range(k))
     word = lambda: letters(draw.randint(2, 9))
+    area = lambda: f"{draw.randint(1, 9)}{digits(draw.randint(1, 2))}"
     capital = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     good: list[tuple[str, Callable[[], str], str]] = [
         ("email", lambda: f"{word()}{draw.choice(['(at)', ' [at] ', '{at}', ' (at) '])}{word()}{draw.choice(['.', '(dot)', ' [dot] '])}{draw.choice(['com', 'org', 'de', 'net'])}", "mail|contact|reach|to"),
         ("phone", lambda: draw.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"0{digits(3)} {digits(3)} {digits(4)}", f"00{digits(2)} {digits(3)} {digits(3)} {digits(3)}", f"{digits(3)}.{digits(3)}.{digits(4)}"]), "phone|call|tel|mobile|at|"),
+        ("phone", lambda: draw.choice([f"{draw.randint(2, 9)}{digits(9)}", f"{draw.randint(2, 9)}{digits(6)}", f"1{draw.randint(2, 9)}{digits(9)}", f"{digits(3)} {digits(7)}"]), "phone|call|tel|mobile|contact|reach|my number is"),
+        ("phone", lambda: draw.choice([f"0{area()}{digits(draw.randint(7, 8))}", f"00{area()}{digits(draw.randint(8, 10))}", f"0{area()} {digits(draw.randint(6, 8))}", f"0{area()}/{digits(draw.randint(6, 8))}", f"0{area()}-{digits(draw.randint(6, 8))}", f"(0{area()}) {digits(draw.randint(6, 8))}", f"00{area()} {digits(3)} {digits(7)}"]), "phone|call|tel|mobile|contact|at|"),
         ("iban", lambda: draw.choice(["DE", "FR", "ES", "GB", "NL"]) + digits(2) + "".join(" " + digits(4) for _ in range(draw.randint(3, 5))), "iban|account|bank|"),
         ("secret", lambda: "AKIA" + letters(16, capital + "234567"), "key|token|of|"),
         ("secret", lambda: letters(draw.choice([18, 32, 40]), "0123456789abcdef"), 'password=|token = "|secret: |api key '),
@@ -141,6 +147,7 @@ def _examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     bad: list[tuple[str, Callable[[], str], str]] = [
         ("email", lambda: f"{word()} at {word()}.{word().capitalize()}", "look|was|is|he"),
         ("phone", lambda: draw.choice([f"20{digits(2)}-{digits(2)}-{digits(2)}", f"{digits(2)}.{digits(2)}.20{digits(2)}", f"{digits(2)}/{digits(2)}/20{digits(2)}", f"{digits(1)}.{digits(2)}", f"{digits(2)}.{digits(3)}", f"{digits(4)}-{digits(4)}", f"{digits(2)} {digits(3)}", f"978-{digits(1)}-{digits(4)}-{digits(4)}", f"{digits(3)} {digits(3)} {digits(3)}", f"{digits(2)}.{digits(2)}.{digits(2)}"]), "on|version|page|isbn|total|order|of|"),
+        ("phone", lambda: draw.choice([f"{draw.randint(1, 9)}{digits(draw.randint(5, 14))}", f"000{digits(draw.randint(4, 9))}", f"20{digits(2)} {digits(draw.randint(6, 10))}", f"{draw.randint(1, 9)} {digits(draw.randint(6, 9))}"]), "on|version|page|isbn|total|order|invoice|of|"),
         ("iban", lambda: letters(2, capital) + digits(2) + draw.choice(["", " "]) + letters(4, capital + "0123456789") + letters(4, capital), "order|lot|build|the"),
         ("secret", lambda: "_".join([word() + word(), word(), digits(draw.randint(1, 3)), word()]), "function|file|the|"),
         ("secret", lambda: "-".join([word(), word(), word(), digits(4)]), "page|see|the|"),

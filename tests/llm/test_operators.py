@@ -160,6 +160,15 @@ def test_candidate_trees_on_held_out_examples():
     assert chosen[labels == 1].mean() > 0.95 and chosen[labels == 0].mean() < 0.03
 
 
+def test_phone_numbers_without_short_groups():
+    # Numbers made up for the test.
+    judge = pii.fit_judge()
+    found = lambda text: [text[start:end] for _, start, end in pii.find_spans(text, *judge)[1]]
+    for number in ("5551234567", "0170 1234567", "030 12345678", "0170/1234567", "01701234567", "00491701234567"):
+        assert found(f"Please call me at {number} after six.") == [number]
+    assert not any(map(found, ("Your order 5551234567 was sent.", "It is version 20230115 now.", "The total 1700000000 of it.")))
+
+
 def test_quality_counts(spark):
     assert text_counts("a b c\n \na b c\na b c #%")[:5] == (10, 11, 2, 1, 9)
     assert text_counts(None)[:5] == (0, 0, 0, 0, 0)
