@@ -40,11 +40,11 @@ CANDIDATES = (
     ("phone", re.compile(r"(?<![\w.+-])\(?[0-9]{1,5}\)?(?:[ .()/-]{1,3}[0-9]{2,5}){0,3}?[ .()/-]{1,3}[0-9]{6,11}(?:-[0-9]{1,5})?(?![\w-])", re.ASCII)),
     ("phone", re.compile(r"(?<![\w.+-])[0-9]{6,15}(?![\w-])", re.ASCII)),
     ("iban", re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")),
-    ("secret", re.compile(r"(?<![\w/+])(?=[A-Za-z_/+-]*[0-9])[\w/+-]{16,128}=*(?![\w/+])", re.ASCII)),
+    ("secret", re.compile(r"(?<![\w/+-])(?=[A-Za-z_/+-]*[0-9])[\w/+-]{16,}=*(?![\w/+])", re.ASCII)),
 )
 _DIGIT = re.compile("[0-9]")
 _AT = re.compile(r"[(\[{]at[)\]}]| at [\w-]+ ?(?:\(dot|\[dot|\{dot| dot |\.)", re.IGNORECASE)
-_CUES = re.compile(r"(phone|\b(?:call|tel|mobil|fax|ring\b|sms|text me|dial|whatsapp|cell\b|(?:my|his|her|our|their) number))|(mail|contact|write|reach)|(iban|account|bank|card|pay)|(password|passwd|secret|token|key|auth|credential)|(version|page|isbn|order|invoice|price|date|total|items?|section|commit|build|score|lot)", re.IGNORECASE)
+_CUES = re.compile(r"(phone|\b(?:call|tel|mobil|fax|ring\b|sms|text me|dial|whatsapp|cell\b|(?:my|his|her|our|their) number))|(mail|contact|write|reach)|(iban|account|bank|card|pay)|(password|passwd|secret|token|key|auth|credential|session|cookie|bearer)|(base64|image|font|version|page|isbn|order|invoice|price|date|total|items?|section|commit|build|score|lot)", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -134,6 +134,7 @@ def _examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     word = lambda: letters(draw.randint(2, 9))
     area = lambda: f"{draw.randint(1, 9)}{digits(draw.randint(1, 2))}"
     capital = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    base64 = capital + capital.lower() + "0123456789+/"
     good: list[tuple[str, Callable[[], str], str]] = [
         ("email", lambda: f"{word()}{draw.choice(['(at)', ' [at] ', '{at}', ' (at) '])}{word()}{draw.choice(['.', '(dot)', ' [dot] '])}{draw.choice(['com', 'org', 'de', 'net'])}", "mail|contact|reach|to"),
         ("phone", lambda: draw.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"0{digits(3)} {digits(3)} {digits(4)}", f"00{digits(2)} {digits(3)} {digits(3)} {digits(3)}", f"{digits(3)}.{digits(3)}.{digits(4)}"]), "phone|call|tel|mobile|at|"),
@@ -143,6 +144,7 @@ def _examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         ("secret", lambda: "AKIA" + letters(16, capital + "234567"), "key|token|of|"),
         ("secret", lambda: letters(draw.choice([18, 32, 40]), "0123456789abcdef"), 'password=|token = "|secret: |api key '),
         ("secret", lambda: letters(draw.randint(20, 48), capital + capital.lower() + "0123456789"), 'password=|token = "|secret: |key |'),
+        ("secret", lambda: letters(draw.randint(100, 1500), draw.choice(["0123456789abcdef", base64])) + draw.choice(["", "="]), 'password=|token = "|secret: |key |session=|cookie: |bearer '),
     ]
     bad: list[tuple[str, Callable[[], str], str]] = [
         ("email", lambda: f"{word()} at {word()}.{word().capitalize()}", "look|was|is|he"),
@@ -153,12 +155,13 @@ def _examples(n: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
         ("secret", lambda: "-".join([word(), word(), word(), digits(4)]), "page|see|the|"),
         ("secret", lambda: digits(draw.randint(16, 22)), "total|order|of|"),
         ("secret", lambda: letters(40, "0123456789abcdef"), "commit|build|version"),
+        ("secret", lambda: letters(draw.randint(100, 1500), base64) + draw.choice(["", "=", "=="]), 'data:image/png;base64,|src="data:font/woff2;base64,|base64 |image '),
     ]
     rows, labels = [], []
     for i in range(n):
         kind, make, cues = draw.choice(bad if i % 2 else good)
         cue, own = draw.choice(cues.split("|")), make()
-        before = f"{word()} {word()} {cue}" + ("" if cue[-1:] in ("=", '"') or not cue else " ")
+        before = f"{word()} {word()} {cue}" + ("" if cue[-1:] in ("=", '"', ",", " ") or not cue else " ")
         rows.append(features(kind, f"{before}{own} {word()}", len(before), len(before) + len(own)))
         labels.append(1 - i % 2)
     return np.array(rows, float), np.array(labels, float)

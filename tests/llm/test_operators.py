@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -169,6 +170,16 @@ def test_phone_numbers_without_short_groups():
     assert not any(map(found, ("Your order 5551234567 was sent.", "It is version 20230115 now.", "The total 1700000000 of it.")))
 
 
+def test_long_secrets_go_whole():
+    # Secrets and image data made up for the test.
+    judge, draw = pii.fit_judge(), random.Random(3)
+    for size in (129, 400, 3000):
+        long = "".join(draw.choice("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789") for _ in range(size))
+        for before in ("password=", 'token = "', "the session key "):
+            assert [(start, end) for _, start, end in pii.find_spans(f"{before}{long} and so on", *judge)[1]] == [(len(before), len(before) + size)]
+        assert pii.find_spans(f"data:image/png;base64,{long}== and so on", *judge)[1] == []
+
+
 def test_quality_counts(spark):
     assert text_counts("a b c\n \na b c\na b c #%")[:5] == (10, 11, 2, 1, 9)
     assert text_counts(None)[:5] == (0, 0, 0, 0, 0)
