@@ -50,68 +50,71 @@ MENTIONS = (
     LicenseRule("gpl", "general public license", "public", 0, 0.6, True),
 )
 
-#: Label; keyword; the licence's name as a pattern over words; its identifier's words. One licence a line.
+#: Label; keyword; the licence's name as a pattern over words; its identifier's words.
+#: One licence a line; a name without the keyword has a line of its own, which needs no identifier.
 FAMILIES = """
-apache-2.0; apache; apache (software )?license (version )?(v )?2( 0)?; apache 2 0
-apache-1.1; apache; apache software license (version )?1 1; apache 1 1
-apache-1.0; apache; apache (software )?license (version )?1 0; apache 1 0
+apache-2.0; apache; apache (software )?license (version )?(v ?)?2( 0)?; apache 2 0
+apache-1.1; apache; apache software license (version )?(v ?)?1 1; apache 1 1
+apache-1.0; apache; apache (software )?license (version )?(v ?)?1 0; apache 1 0
 mit-0; attribution; mit no attribution( license)?; mit 0
 x11; x11; x11 license; x11
 isc; isc; isc license; isc
 zlib; zlib; zlib( libpng)? license; zlib
 unlicense; unlicense; the unlicense; unlicense
-wtfpl; wtfpl; wtfpl( license)?( version 2)?; wtfpl
+wtfpl; wtfpl; wtfpl( license)?( (version )?(v ?)?2)?; wtfpl
 0bsd; bsd; (zero clause bsd|bsd zero clause)( license)?; 0bsd
-bsd-2-clause; bsd; (simplified bsd|freebsd|(2|two) clause bsd|bsd (2|two) clause)( license)?; bsd 2 clause
+bsd-2-clause; bsd; (simplified bsd|(2|two) clause bsd|bsd (2|two) clause)( license)?; bsd 2 clause
+bsd-2-clause; freebsd; freebsd license
 bsd-3-clause; bsd; (new bsd|modified bsd|revised bsd|(3|three) clause bsd|bsd (3|three) clause)( license)?; bsd 3 clause
 bsd-4-clause; bsd; (original bsd|(4|four) clause bsd|bsd (4|four) clause)( license)?; bsd 4 clause
-gpl-1.0; public; general public license (version |v )?1( 0)?; gpl 1 0( only| or later)?
-gpl-2.0; public; general public license (as published by the free software foundation )?(either )?(version |v )?2( 0)?; gpl 2 0( only| or later)?
-gpl-3.0; public; general public license (as published by the free software foundation )?(either )?(version |v )?3( 0)?; gpl 3 0( only| or later)?
-agpl-3.0; affero; affero general public license( (version |v )?3( 0)?)?; agpl 3 0( only| or later)?
-lgpl-2.0; library; library general public license( (version |v )?2( 0)?)?; lgpl 2 0( only| or later)?
-lgpl-2.1; lesser; lesser general public license (version |v )?2 1; lgpl 2 1( only| or later)?
-lgpl-3.0; lesser; lesser general public license (version |v )?3( 0)?; lgpl 3 0( only| or later)?
-gfdl-1.1; documentation; free documentation license (version |v )?1 1; gfdl 1 1( only| or later)?
-gfdl-1.2; documentation; free documentation license (version |v )?1 2; gfdl 1 2( only| or later)?
-gfdl-1.3; documentation; free documentation license (version |v )?1 3; gfdl 1 3( only| or later)?
-mpl-1.0; mozilla; mozilla public license (version |v )?1 0; mpl 1 0
-mpl-1.1; mozilla; mozilla public license (version |v )?1 1; mpl 1 1
-mpl-2.0; mozilla; mozilla public license (version |v )?2( 0)?; mpl 2 0
-epl-1.0; eclipse; eclipse public license (version |v )?1 0; epl 1 0
-epl-2.0; eclipse; eclipse public license (version |v )?2( 0)?; epl 2 0
-eupl-1.1; union; european union public licen[cs]e (version |v )?1 1; eupl 1 1
-eupl-1.2; union; european union public licen[cs]e (version |v )?1 2; eupl 1 2
-cddl-1.0; distribution; common development and distribution license( (version |v )?1 0)?; cddl 1 0
-cddl-1.1; distribution; common development and distribution license (version |v )?1 1; cddl 1 1
-cpl-1.0; common; common public license( (version |v )?1 0)?; cpl 1 0
-bsl-1.0; boost; boost software license( (version |v )?1 0)?; bsl 1 0
-busl-1.1; business; business source license( (version |v )?1 1)?; busl 1 1
-sspl-1.0; server; server side public license( (version |v )?1)?; sspl 1 0
-elastic-2.0; elastic; elastic license( (version |v )?2( 0)?)?; elastic 2 0
-artistic-1.0; artistic; artistic license (version |v )?1 0; artistic 1 0
-artistic-2.0; artistic; artistic license (version |v )?2 0; artistic 2 0
-afl-3.0; academic; academic free license( (version |v )?3 0)?; afl 3 0
-osl-3.0; open; open software license( (version |v )?3 0)?; osl 3 0
-ofl-1.1; font; (sil )?open font license( (version |v )?1 1)?; ofl 1 1
-psf-2.0; python; python software foundation license( (version |v )?2)?; (psf|python) 2 0
-php-3.01; php; php license( (version |v )?3 01)?; php 3 01
+gpl-1.0; public; general public license (version )?(v ?)?1( 0)?; gpl 1 0( only| or later)?
+gpl-2.0; public; general public license (as published by the free software foundation )?(either )?(version )?(v ?)?2( 0)?; gpl 2 0( only| or later)?
+gpl-3.0; public; general public license (as published by the free software foundation )?(either )?(version )?(v ?)?3( 0)?; gpl 3 0( only| or later)?
+agpl-3.0; affero; affero general public license( (version )?(v ?)?3( 0)?)?; agpl 3 0( only| or later)?
+lgpl-2.0; library; library general public license( (version )?(v ?)?2( 0)?)?; lgpl 2 0( only| or later)?
+lgpl-2.1; lesser; lesser general public license (version )?(v ?)?2 1; lgpl 2 1( only| or later)?
+lgpl-3.0; lesser; lesser general public license (version )?(v ?)?3( 0)?; lgpl 3 0( only| or later)?
+gfdl-1.1; documentation; free documentation license (version )?(v ?)?1 1; gfdl 1 1( only| or later)?
+gfdl-1.2; documentation; free documentation license (version )?(v ?)?1 2; gfdl 1 2( only| or later)?
+gfdl-1.3; documentation; free documentation license (version )?(v ?)?1 3; gfdl 1 3( only| or later)?
+mpl-1.0; mozilla; mozilla public license (version )?(v ?)?1 0; mpl 1 0
+mpl-1.1; mozilla; mozilla public license (version )?(v ?)?1 1; mpl 1 1
+mpl-2.0; mozilla; mozilla public license (version )?(v ?)?2( 0)?; mpl 2 0
+epl-1.0; eclipse; eclipse public license (version )?(v ?)?1 0; epl 1 0
+epl-2.0; eclipse; eclipse public license (version )?(v ?)?2( 0)?; epl 2 0
+eupl-1.1; union; european union public licen[cs]e (version )?(v ?)?1 1; eupl 1 1
+eupl-1.2; union; european union public licen[cs]e (version )?(v ?)?1 2; eupl 1 2
+cddl-1.0; distribution; common development and distribution license( (version )?(v ?)?1 0)?; cddl 1 0
+cddl-1.1; distribution; common development and distribution license (version )?(v ?)?1 1; cddl 1 1
+cpl-1.0; common; common public license( (version )?(v ?)?1 0)?; cpl 1 0
+bsl-1.0; boost; boost software license( (version )?(v ?)?1 0)?; bsl 1 0
+busl-1.1; business; business source license( (version )?(v ?)?1 1)?; busl 1 1
+sspl-1.0; server; server side public license( (version )?(v ?)?1)?; sspl 1 0
+elastic-2.0; elastic; elastic license( (version )?(v ?)?2( 0)?)?; elastic 2 0
+artistic-1.0; artistic; artistic license (version )?(v ?)?1 0; artistic 1 0
+artistic-2.0; artistic; artistic license (version )?(v ?)?2 0; artistic 2 0
+afl-3.0; academic; academic free license( (version )?(v ?)?3 0)?; afl 3 0
+osl-3.0; open; open software license( (version )?(v ?)?3 0)?; osl 3 0
+ofl-1.1; font; (sil )?open font license( (version )?(v ?)?1 1)?; ofl 1 1
+psf-2.0; python; python software foundation license( (version )?(v ?)?2)?; (psf|python) 2 0
+php-3.01; php; php license( (version )?(v ?)?3 01)?; php 3 01
 ruby; ruby; ruby license; ruby
 openssl; openssl; openssl license; openssl
 postgresql; postgresql; postgresql license; postgresql
 ncsa; ncsa; (university of illinois )?ncsa open source license; ncsa
-ecl-2.0; educational; educational community license( (version |v )?2 0)?; ecl 2 0
-upl-1.0; universal; universal permissive license( (version |v )?1 0)?; upl 1 0
+ecl-2.0; educational; educational community license( (version )?(v ?)?2 0)?; ecl 2 0
+upl-1.0; universal; universal permissive license( (version )?(v ?)?1 0)?; upl 1 0
 ms-pl; microsoft; microsoft public license; ms pl
 ms-rl; microsoft; microsoft reciprocal license; ms rl
-cecill-2.1; cecill; cecill (free software license agreement )?(version |v )?2 1; cecill 2 1
-mulan-2.0; mulan; mulan permissive software license( (version |v )?2)?; mulanpsl 2 0
-odbl-1.0; database; open (data commons open )?database license( (version |v )?1 0)?; odbl 1 0
-odc-by-1.0; commons; open data commons attribution license( (version |v )?1 0)?; odc by 1 0
+cecill-2.1; cecill; cecill (free software license agreement )?(version )?(v ?)?2 1; cecill 2 1
+mulan-2.0; mulan; mulan permissive software license( (version )?(v ?)?2)?; mulanpsl 2 0
+odbl-1.0; database; open (data commons open )?database license( (version )?(v ?)?1 0)?; odbl 1 0
+odc-by-1.0; commons; open data commons attribution license( (version )?(v ?)?1 0)?; odc by 1 0
 pddl-1.0; dedication; (open data commons )?public domain dedication and license; pddl 1 0
-openrail-m; openrail; (creativeml |bigscience )?(open ?rail|openrail) (m )?license; (creativeml )?openrail m
+openrail-m; openrail; (creativeml |bigscience )?openrail (m )?license; (creativeml )?openrail m
+openrail-m; rail; (creativeml |bigscience )?open rail (m )?license
 llama; llama; llama [0-9 ]*community license( agreement)?; llama [0-9 ]*community
-ogl-3.0; government; open government licen[cs]e( (version |v )?3 0)?; ogl uk 3 0
+ogl-3.0; government; open government licen[cs]e( (version )?(v ?)?3 0)?; ogl uk 3 0
 """
 
 #: Creative Commons: identifier and the words of the licence's name.
@@ -133,8 +136,8 @@ PHRASES = (
     LicenseRule("bsd-3-clause", "neither the name of [^ ]+( [^ ]+){0,12} may be used to endorse or promote products", "endorse", 3, 0.9),
     LicenseRule("zlib", "altered source versions must be plainly marked as such", "altered", 3, 0.9),
     LicenseRule("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered", 3, 0.95),
-    LicenseRule("cc0-1.0", "(cc0|creative commons zero)( (version |v )?1 0)?( universal)?", "cc0", 2, 0.9),
-    LicenseRule("cc0-1.0", "creative commons zero( (version |v )?1 0)?( universal)?", "zero", 2, 0.9),
+    LicenseRule("cc0-1.0", "cc0( (version )?(v ?)?1 0)?( universal)?", "cc0", 2, 0.9),
+    LicenseRule("cc0-1.0", "creative commons zero( (version )?(v ?)?1 0)?( universal)?", "zero", 2, 0.9),
     LicenseRule("public-domain", "(dedicated to|released into|in) the public domain", "domain", 1, 0.7),
     LicenseRule("proprietary", "all rights reserved", "reserved", 1, 0.7),
     LicenseRule("proprietary", "(proprietary and confidential|confidential and proprietary)", "proprietary", 1, 0.8),
@@ -147,8 +150,8 @@ PHRASES = (
 def default_rules() -> list[LicenseRule]:
     """All rules, the more specific first: tags and grants, then names, then mentions."""
     rules = [*MENTIONS, *PHRASES]
-    for label, keyword, name, tag in (line.split("; ") for line in FAMILIES.strip().splitlines()):
-        rules.append(LicenseRule(label, f"spdx license identifier {tag}", "spdx", 4, 1.0))
+    for label, keyword, name, *tags in (line.split("; ") for line in FAMILIES.strip().splitlines()):
+        rules += [LicenseRule(label, f"spdx license identifier {tag}", "spdx", 4, 1.0) for tag in tags]
         rules.append(LicenseRule(label, f"(licensed|released|distributed|available) under (the )?(terms of )?(the )?(gnu )?{name}", keyword, 3, 0.95))
         rules.append(LicenseRule(label, f"(gnu )?{name}", keyword, 2, 0.8))
     rules.append(LicenseRule("mit", "spdx license identifier mit", "spdx", 4, 1.0))
@@ -156,8 +159,8 @@ def default_rules() -> list[LicenseRule]:
     for kind, name in CREATIVE_COMMONS.items():
         for version in CC_VERSIONS:
             label, tag, number = f"cc-{kind}-{version}", "cc " + kind.replace("-", " "), version.replace(".", " ")
-            rules.append(LicenseRule(label, f"{tag} (version )?{number}", "cc", 3, 0.9))
-            rules.append(LicenseRule(label, f"creative commons {name} (license )?{number}", "creative", 3, 0.95))
+            rules.append(LicenseRule(label, f"{tag} (version )?(v ?)?{number}", "cc", 3, 0.9))
+            rules.append(LicenseRule(label, f"creative commons {name} (license )?(version )?(v ?)?{number}", "creative", 3, 0.95))
             rules.append(LicenseRule(label, f"creativecommons org licenses {kind.replace('-', ' ')} {number}", "creativecommons", 4, 1.0))
     return rules
 

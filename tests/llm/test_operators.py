@@ -145,6 +145,40 @@ def test_licences_and_suppression(spark, odd_texts):
     assert [d.rule.label for d in scan_text("a b c d", rules)[1]] == ["long", "high"]
 
 
+@pytest.mark.parametrize("notice, label", [
+    ("Apache License v2.0", "apache-2.0"), ("Apache License, Version v2.0", "apache-2.0"), ("GNU General Public License v3", "gpl-3.0"), ("Mozilla Public License v2.0", "mpl-2.0"),
+    ("CC BY-SA v4.0", "cc-by-sa-4.0"), ("Creative Commons Attribution License v3.0", "cc-by-3.0"), ("FreeBSD License", "bsd-2-clause"), ("CreativeML Open RAIL-M License", "openrail-m"),
+])
+def test_licence_names_as_written(notice, label):
+    assert label in {d.rule.label for d in scan_text(f"It is under the {notice}.", tuple(default_rules()))[1]}
+
+
+def spellings(parsed) -> list[str]:
+    """What a parsed pattern matches: every branch, and what is optional or repeated left out and taken once."""
+    found = [""]
+    for kind, value in parsed:
+        match str(kind):
+            case "LITERAL":
+                own = [chr(value)]
+            case "IN":
+                own = [chr(value[0][1]) if str(value[0][0]) == "LITERAL" else "x"]
+            case "NOT_LITERAL":
+                own = ["x"]
+            case "BRANCH":
+                own = [text for branch in value[1] for text in spellings(branch)]
+            case "SUBPATTERN":
+                own = spellings(value[3])
+            case "MAX_REPEAT":
+                own = [""] * (value[0] == 0) + spellings(value[2])
+        found = [before + text for before in found for text in own]
+    return found
+
+
+def test_every_spelling_holds_its_keyword():
+    for rule in default_rules():
+        assert all(rule.keyword in text.split() for text in spellings(re._parser.parse(rule.pattern))), rule
+
+
 def test_exact_personal_data_and_redaction(spark, odd_texts):
     # Addresses and numbers made up for the test.
     text = "Ann a.b@mail.example.org 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111, 4111111111111112 +1 (208) 555-1177 ann (at) example.org"
