@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     share a component only if their texts do.
     """
     profiled = durable(texts_of(docs).mapInArrow(_profiles(shingle, False), _PROFILE))
-    classes = durable(profiled.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "registers")).alias("one")).select("set_key", "one.*"))
+    classes = durable(profiled.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "registers")).alias("one")).select("set_key", "one.doc_id", "one.registers"))
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("registers", 1 + 2 * ROWS * i, 2 * ROWS)) for i in range(BANDS)])
     bands = classes.select("set_key", F.explode(keys).alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
@@ -155,9 +155,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     if members.isEmpty():
         return _with_components(profiled, members.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")))
 
-    # Full sets, for classes that share a bucket only.
+    # Full sets, for classes that share a bucket only. Classes without any id are read from all rows without one.
     wanted = durable(classes.join(members.select("set_key").distinct(), "set_key").select("doc_id").distinct())
-    sets = durable(join_small(texts_of(docs), wanted, "doc_id").mapInArrow(_profiles(shingle, True), _PROFILE + ", shingles binary").where("n_shingles > 0").dropDuplicates(["set_key"]).select("set_key", "registers", "shingles"))
+    sources = join_small(texts_of(docs), wanted, "doc_id")
+    if not wanted.where("doc_id IS NULL").isEmpty():
+        sources = sources.unionByName(texts_of(docs).where("doc_id IS NULL"))
+    sets = durable(sources.mapInArrow(_profiles(shingle, True), _PROFILE + ", shingles binary").where("n_shingles > 0").dropDuplicates(["set_key"]).select("set_key", "registers", "shingles"))
 
     neighbours = members.groupBy("set_key").agg(F.sum("members").alias("neighbours"))
     leaders = members.join(neighbours, "set_key").groupBy("band").agg(F.max(F.struct("neighbours", "set_key"))["set_key"].alias("a"))

@@ -110,6 +110,13 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert [(rows[i].n_shingles, rows[i].component_id) for i in range(1, len(texts) + 1)] == [(len(s), c) for s, c in zip(sets, smallest)]
 
 
+def test_copies_without_an_id_keep_their_links(spark):
+    near = [" ".join(w if j != i else "other" for j, w in enumerate(prose(20, 120).split())) for i in (10, 50)]
+    lone = [" ".join(w if j != i else "other" for j, w in enumerate(prose(21, 120).split())) for i in (10, 50)]
+    docs = table(spark, [near[0], near[0], near[1], lone[0], lone[1]], [None, 7, 3, None, 9])
+    assert sorted((r.doc_id or 0, r.component_id) for r in near_duplicates(docs, shingle=2).collect()) == [(0, 3), (0, 9), (3, 3), (7, 3), (9, 9)]
+
+
 def test_registers_estimate_similarity():
     pool = words.mix(np.arange(1, 3001, dtype=np.uint64))
     a, b = pool[:2000], pool[500:2500]
