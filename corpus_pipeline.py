@@ -14,28 +14,32 @@ from pyspark.sql import functions as F
 from salescope.llm.bpe import encode_documents
 from salescope.llm.mixing import draw_mixture, plan_mixture
 from salescope.llm.near import near_duplicates
-from salescope.llm.pii import find_personal_data
-from salescope.llm.quality import quality_verdicts
+from salescope.llm.pii import redact_rows
+from salescope.llm.quality import keep_good_rows
 from salescope.llm.tables import read_table
 from salescope.session import shared_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """Documents that pass the quality rules. Rows without an id can't be judged by id and go."""
-    kept = quality_verdicts(docs, read_table(spark, tables_path, "labels")).groupBy("doc_id").agg(F.min("kept").alias("kept")).where("kept")
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules, each row judged by its own text."""
+    return keep_good_rows(docs, read_table(spark, tables_path, "labels"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
-    """One document, the one of the smallest id, of each group of near-duplicates: five-word shingles, similarity 0.8."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document, the one of the smallest id, of each group of near-duplicates: five-word shingles, similarity 0.8.
+
+    Rows are told apart by a hash of all their columns, as ids may be null or repeated; of wholly equal rows one stays.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = keyed.select("_row", "doc_id").join(groups.distinct(), "_row").groupBy("component_id").agg(smallest.alias("_row"))
+    return keyed.join(kept.select("_row"), "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:
     """All documents, with each piece of personal data replaced by its kind and ``n_chars`` brought up to date."""
-    clean = find_personal_data(docs, redact=True).select("doc_id", F.col("redacted").alias("text"))
-    return docs.drop("text", "n_chars").join(clean, "doc_id").withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    return redact_rows(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_path: str) -> DataFrame:

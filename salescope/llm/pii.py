@@ -210,6 +210,19 @@ def redact_text(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[at:]])
 
 
+def redact_rows(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with all its columns, personal data in ``text`` replaced by its kind; ids may be null or repeated."""
+    model, threshold = fit_judge()
+    at = docs.columns.index("text")
+
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [text and redact_text(text, sum(find_spans(text, model, threshold), [])) for text in batch["text"].to_pylist()]
+            yield pa.record_batch([*batch.columns[:at], pa.array(clean, batch["text"].type), *batch.columns[at + 1 :]], batch.schema.names)
+
+    return docs.mapInArrow(redact, docs.schema)
+
+
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, exact: boolean>>"
 
 
