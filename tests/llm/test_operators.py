@@ -18,7 +18,7 @@ from salescope.llm.idcoder import decode_blocks, encode_blocks
 from salescope.llm.licenses import LicenseRule, default_rules, scan_licenses, scan_text
 from salescope.llm.mixing import draw_mixture, plan_mixture
 from salescope.llm.near import estimate_similarity, near_duplicates, sketch
-from salescope.llm.quality import quality_verdicts, text_counts
+from salescope.llm.quality import fit_forest, quality_verdicts, ratios, text_counts
 from salescope.llm.repeats import COVERS, drop_repeated_passages
 from salescope.llm.spots import fingerprint_with_edits, pruned_jaccard
 from salescope.llm.tokenfiles import pack_ids, read_token_files, unpack_ids, write_token_files
@@ -226,6 +226,14 @@ def test_quality_counts(spark):
     assert text_counts(None)[:5] == (0, 0, 0, 0, 0)
 
 
+@pytest.mark.parametrize("junk", [0, 1])
+def test_forest_grows_from_clean_rows(junk):
+    shouted = text_counts("BUY NOW 100 % $$$ !!! " * 3 + prose(1, 60).upper())
+    counts = np.array([text_counts(prose(i, 80 + i % 40)) for i in range(400)] + [shouted] * junk)
+    forest, limit = fit_forest(counts, np.arange(len(counts)) < 400)
+    assert forest.anomaly(ratios(np.array([shouted])))[0] > limit and (forest.anomaly(ratios(counts[:400])) <= limit).mean() > 0.97
+
+
 def test_mixture_meets_budgets(spark, odd_texts):
     texts = [*odd_texts, *[prose(i, 40) for i in range(60, 160)]]
     docs = table(spark, texts)
