@@ -29,6 +29,11 @@ def text_tokens(text: Column | str = "text") -> Column:
     return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0)).cast("bigint")
 
 
+def _sizes(counted: str | None) -> Column:
+    """Tokens of each document: its count in the column ``counted`` where there is one, else the estimate; 0 without text."""
+    return F.when(text_tokens() > 0, F.coalesce(F.col(counted).cast("bigint"), text_tokens())).otherwise(F.lit(0)) if counted else text_tokens()
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"_lang": F.coalesce(F.col("lang").cast("string"), F.lit("")), "_source": F.coalesce(F.col("source").cast("string"), F.lit(""))})
 
@@ -50,16 +55,17 @@ def _share_out(nodes: DataFrame, parents: Sequence[str], name: str, weights: Map
     return full.withColumn("budget", F.least(F.col("most"), F.greatest(part, F.lit(0)).cast("double"))).drop("_weight", "_ratio", "_full_before", "_rest", "_full")
 
 
-def plan_mixture(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | None = None, domains: Mapping[str, str] | None = None, share: float = 0.5, max_epochs: int = 4, seed: int = 11) -> DataFrame:
+def plan_mixture(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | None = None, domains: Mapping[str, str] | None = None, share: float = 0.5, max_epochs: int = 4, seed: int = 11, counted: str | None = None) -> DataFrame:
     """One row per leaf (``domain``, ``lang``, ``source``): its ``tokens``, its ``budget`` and where its selection ends.
 
     ``share`` of all tokens is the budget. ``weights`` has weights by level and name; a node
     without one weighs the square root of its tokens, which favours small nodes. ``domains``
     names each source's domain; a source not named there is ``broad`` if it holds over a tenth of all
     tokens, else ``niche``. Null languages and sources count as the empty name. Without any text no leaf remains.
+    ``counted`` names a column of real token counts; without it, and where it is null, four bytes of text count as a token.
     """
     weights, domains = weights or {}, domains or {}
-    sized = durable(_keyed(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), *_LEAF, text_tokens().alias("tokens")).where("tokens > 0"))
+    sized = durable(_keyed(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), *_LEAF, _sizes(counted).alias("tokens")).where("tokens > 0"))
     # One row per leaf from here on: sums were taken before any window.
     leaves = sized.groupBy(*_LEAF).agg(F.sum("tokens").alias("tokens"))
     by_source = F.sum("tokens").over(Window.partitionBy("_source")) / F.sum("tokens").over(Window.partitionBy())
@@ -92,15 +98,15 @@ def _range(draw: Column) -> Column:
     return F.shiftrightunsigned(draw, 64 - _RANGE_BITS)
 
 
-def draw_mixture(docs: DataFrame, plan: DataFrame, seed: int = 11) -> DataFrame:
+def draw_mixture(docs: DataFrame, plan: DataFrame, seed: int = 11, counted: str | None = None) -> DataFrame:
     """The documents that ``plan`` takes, with all their columns and ``copies``, in how many epochs each is taken.
 
-    ``seed`` must be the plan's. Documents without text are never taken. A column ``copies``
+    ``seed`` and ``counted`` must be the plan's. Documents without text are never taken. A column ``copies``
     that ``docs`` already has is replaced.
     """
     columns = [F.col(f"`{name}`") for name in docs.columns if name != "copies"]
     leaf = plan.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct("epochs", "cut_range", "cut_tokens").alias("_plan"))
-    keyed = join_small(_keyed(docs).withColumn("_tokens", text_tokens()).where("_tokens > 0"), leaf, _LEAF)
+    keyed = join_small(_keyed(docs).withColumn("_tokens", _sizes(counted)).where("_tokens > 0"), leaf, _LEAF)
     order = F.xxhash64(F.lit(seed), F.col("_plan.epochs"), F.col("doc_id").cast("bigint"))
     placed = keyed.withColumn("_draw", order).withColumn("_side", F.coalesce(F.signum(_range(F.col("_draw")) - F.col("_plan.cut_range")), F.lit(1)))
     # Only the one range in which a leaf's budget ends needs an order of single documents.

@@ -249,6 +249,16 @@ def test_mixture_meets_budgets(spark, odd_texts):
     assert all(r.budget <= 2 * r.tokens for r in leaves.values())
 
 
+def test_mixture_by_real_token_counts(spark):
+    docs = table(spark, [prose(i, 40) for i in range(200)]).selectExpr("*", "IF(source = 's0', 300, 100) AS n_tokens")
+    plan = plan_mixture(docs, weights={"source": dict.fromkeys(["s0", "s1", "s2", "s3"], 1.0)}, domains=dict.fromkeys(["s0", "s1", "s2", "s3"], "web"), share=0.4, max_epochs=1, counted="n_tokens")
+    assert sum(r.tokens for r in plan.collect()) == 50 * 300 + 150 * 100
+    budgets, drawn = {(r.lang, r.source): r.budget for r in plan.collect()}, Counter()
+    for row in draw_mixture(docs, plan, counted="n_tokens").collect():
+        drawn[row.lang or "", row.source] += row.copies * row.n_tokens
+    assert all(budget - 300 < drawn[leaf] <= budget for leaf, budget in budgets.items())
+
+
 def test_models_on_held_out_documents(spark, data_dir):
     folder = data_dir / "sf0.1"
     docs, labels = (spark.read.parquet(str(folder / f"{name}.parquet")) for name in ("documents", "labels"))
