@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.llm.alignment import align_tokenizers
 from salescope.llm.bpe import decode_documents, encode_documents
+from salescope.llm.languages import identify_languages, learn_languages
 from salescope.llm.licenses import scan_licenses
 from salescope.llm.mixing import draw_mixture, plan_mixture, text_tokens
 from salescope.llm.near import near_duplicates
@@ -90,3 +92,16 @@ def token_files(spark: SparkSession, tables_path: str) -> DataFrame:
 def spot_fingerprints(spark: SparkSession, tables_path: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness, to see how well edits are recognised."""
     return fingerprint_with_edits(read_table(spark, tables_path, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_path: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the links between them are in the corpus."""
+    return align_tokenizers(read_table(spark, tables_path, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_path: str) -> DataFrame:
+    """The language of every document by its text, learnt from four fifths of the corpus; the rest is held out to measure it."""
+    docs = read_table(spark, tables_path, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    found = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").cast("bigint").alias("n_spans"))
