@@ -16,8 +16,3 @@ _SPACE = 1 << 62
 def hash_draw(seed: int, *keys: Column) -> Column:
     """A non-negative ``bigint`` below 2^62, uniform over keys, determined by ``seed`` and ``keys``."""
     return F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), *keys), F.lit(_SPACE))
-
-
-def uniform_draw(seed: int, *keys: Column) -> Column:
-    """A double in [0, 1) determined by ``seed`` and ``keys``."""
-    return hash_draw(seed, *keys) / F.lit(float(_SPACE))

@@ -10,12 +10,13 @@ input path, so a rerun replaces its own earlier output.
 from __future__ import annotations
 
 import hashlib
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import facts, joins, prepare, quality, sampling
-from salescope.plans import baskets, cleaning, customers, loading, orders, products, reports, revenue, segmentation
+from salescope.plans import baskets, buyer_sketches, cleaning, customers, forecasts, loading, orders, products, reports, revenue, segmentation
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import table_row_counts as _table_row_counts
 from salescope.sources.tables import read_shop_tables, scan_table, table_path
@@ -357,6 +358,22 @@ def sales_cube(spark: SparkSession, tables_path: str) -> DataFrame:
     return baskets.sales_cube(_t(spark, tables_path))
 
 
+def buyers_in_any_period(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Store a sketch of each month's buyers, and estimate the distinct buyers of every range of months from the sketches."""
+    path = f"{output_dir(spark, tables_path, 'buyer-sketches')}/months"
+    buyer_sketches.store_buyer_sketches(scan_table(spark, tables_path, "shop_orders"), path)
+    return buyer_sketches.buyers_in_any_period(spark, path)
+
+
+def purchase_forecast(spark: SparkSession, tables_path: str) -> DataFrame:
+    """How likely each buyer was to buy in the last 90 days of the data, by their orders before; what they did then tells how good the forecast is."""
+    shop_orders = scan_table(spark, tables_path, "shop_orders")
+    latest = facts.as_of_date_table(shop_orders).first()["as_of_date"]
+    if latest is None:
+        return spark.createDataFrame([], "customer_id bigint, score double")
+    return forecasts.purchase_forecast(shop_orders, latest - timedelta(days=90))
+
+
 # Table preparation and sampling.
 def fill_missing_emails(spark: SparkSession, tables_path: str) -> DataFrame:
     """Per distinct customer row: the stored email, or one derived from name and id; ``derived`` flags the latter."""
@@ -417,6 +434,12 @@ def clean_shop_tables(spark: SparkSession, tables_path: str) -> DataFrame:
     return cleaning.clean_shop_tables(_t(spark, tables_path), output_dir(spark, tables_path, "clean"))
 
 
+def bucketed_order_tables(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Store orders and lines by order id, in as many buckets as the session has shuffle partitions; return the order totals, joined without a shuffle."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return facts.order_totals(loading.bucketed_order_tables(_t(spark, tables_path), output_dir(spark, tables_path, "bucketed"), buckets))
+
+
 def export_report_csv(spark: SparkSession, tables_path: str) -> DataFrame:
     """Export the customer RFM report as CSV and return the export read back as text."""
     path = f"{output_dir(spark, tables_path, 'exports')}/customer_rfm"

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.model import ALLOWED_VALUES, PRIMARY_KEYS, REQUIRED_COLUMNS, ShopTables, conform
+from salescope.model import ALLOWED_VALUES, PRIMARY_KEYS, REQUIRED_COLUMNS, SCHEMAS, ShopTables, conform
 from salescope.operators.quality import load_violations
-from salescope.sources.sinks import replace_tables, table_row_counts, write_table
-from salescope.sources.tables import current_tables_path, read_shop_tables, scan_table
+from salescope.session import checkpoint_root
+from salescope.sources.sinks import replace_table, replace_tables, table_row_counts, write_table
+from salescope.sources.tables import current_tables_path, published_loads, read_shop_tables, scan_table
 
 
 def load_shop_tables(tables: ShopTables, store_path: str) -> DataFrame:
@@ -92,10 +93,49 @@ def append_rows(batch: DataFrame, store_path: str, table: str) -> DataFrame:
     report = batch_violations(batch, stored, table)
     rows = report.collect()
     if all(r["violations"] == 0 for r in rows):
-        write_table(batch, current_tables_path(spark, store_path), table, mode="append")
+        write_table(batch, current_tables_path(spark, store_path, table), table, mode="append")
     return spark.createDataFrame(rows, report.schema)
 
 
+def merge_rows(batch: DataFrame, store_path: str, table: str) -> DataFrame:
+    """Bring the stored ``table`` up to date with a ``batch`` of new and corrected rows, told apart by the table's key.
+
+    A batch row takes the place of the stored rows with its key, or is added where there is none; all other stored rows stay.
+    Returns the merged table with ``change``: ``added``, ``changed``, ``same`` (the batch holds the row as it was stored) or
+    ``kept`` (the batch doesn't mention it). Readers see the earlier table until the merged one is complete, and merging
+    a batch again alters nothing. Repeated batch rows count once; a batch with a null key or with different rows of one key is refused.
+
+    Only batch rows and the stored rows that they meet are compared. If the batch is small, Spark sends it to the stored rows, which then aren't shuffled.
+    """
+    spark, key, columns = batch.sparkSession, PRIMARY_KEYS[table], SCHEMAS[table].names
+    checkpoint_root(spark)
+    batch = conform(batch, table).dropDuplicates().checkpoint(eager=True)
+    unclear = batch.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).where(F.col(key).isNull() | (F.col("rows") > 1)).count()
+    if unclear:
+        raise ValueError(f"{unclear} values of {key} in the batch are null or stand in several different rows")
+    stored, keys = scan_table(spark, store_path, table), batch.select(key)
+    met = stored.join(keys, key).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*columns)).alias("_stored"))
+    is_same = (F.col("_rows") == 1) & F.struct(*columns).eqNullSafe(F.col("_stored"))
+    change = F.when(F.col("_rows").isNull(), "added").when(is_same, "same").otherwise("changed")
+    merged = batch.join(met, key, "left").select(*columns, change.alias("change"))
+    merged = merged.unionByName(stored.join(keys, key, "left_anti").select(*columns, F.lit("kept").alias("change")))
+    load = published_loads(spark, store_path)[1].get(table)
+    replace_table(merged, store_path, table, load["buckets"] if load else None)
+    return merged
+
+
+def bucketed_order_tables(tables: ShopTables, store_path: str, buckets: int) -> ShopTables:
+    """Store the five tables without repeated rows, orders and order lines dealt by ``order_id`` into ``buckets`` sorted files each.
+
+    Every report over the returned tables, or over the store as :func:`validated_tables` reads it later, joins orders to
+    their lines and sums lines by order within the files: neither table is shuffled for that. Take about 200 MB of lines a bucket.
+    """
+    distinct = tables.distinct()
+    for name, df in distinct.items():
+        replace_table(df, store_path, name, buckets if "order_id" in df.columns else None)
+    return validated_tables(tables.categories.sparkSession, store_path)
+
+
 def validated_tables(spark: SparkSession, store_path: str) -> ShopTables:
     """The tables stored by :func:`load_shop_tables` or :func:`store_distinct_tables`, marked as free of repeated rows.
 

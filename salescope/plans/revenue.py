@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salescope.functions.dates import month_label, month_start, quarter_label, quarter_start, year_label, year_start
 from salescope.functions.money import MONEY, money, percent, rounded_quotient
 from salescope.model import COMPLETED, ShopTables
-from salescope.operators.facts import completed_order_sales, completed_orders, order_line_totals
+from salescope.operators.facts import completed_order_sales, completed_orders
 
 
 def _revenue_by_period(tables: ShopTables, period) -> DataFrame:
@@ -156,8 +156,3 @@ def approx_order_value_quantiles(tables: ShopTables, accuracy: int = 10000) -> D
             F.col("q")[1].cast(MONEY).alias("p90_value"),
         )
     )
-
-
-def order_line_summary(tables: ShopTables) -> DataFrame:
-    """Per order id with lines: number of distinct lines and their revenue (all statuses)."""
-    return order_line_totals(tables.distinct().order_items)
