@@ -20,7 +20,7 @@ from salescope.plans import baskets, buyer_sketches, cleaning, customers, foreca
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import table_row_counts as _table_row_counts
 from salescope.sources.tables import read_shop_tables, scan_table, table_path
-from salescope.streaming import monthly_revenue_result, start_monthly_revenue, start_status_mix, status_mix_result, stream_path, stream_table
+from salescope.streaming import churn_alerts_result, monthly_revenue_result, start_churn_alerts, start_monthly_revenue, start_status_mix, status_mix_result, stream_path, stream_table
 
 
 def output_dir(spark: SparkSession, tables_path: str, kind: str) -> str:
@@ -451,6 +451,11 @@ def run_all_reports(spark: SparkSession, tables_path: str) -> DataFrame:
     return reports.run_reports(_t(spark, tables_path), output_dir(spark, tables_path, "reports"))
 
 
+def export_spreadsheet_files(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Export each short business report as one CSV file named after it, and return all their fields as read back."""
+    return reports.export_spreadsheets(_t(spark, tables_path), output_dir(spark, tables_path, "spreadsheets"))
+
+
 def preview_report(spark: SparkSession, tables_path: str) -> DataFrame:
     """The first five rows of the monthly revenue report with ``total_rows``, its full row count."""
     return reports.preview_result(revenue.monthly_revenue(_t(spark, tables_path)), ["month"], n=5)
@@ -510,3 +515,11 @@ def streaming_order_status_mix(spark: SparkSession, tables_path: str) -> DataFra
     )
     query.awaitTermination()
     return status_mix_result(spark, f"{root}/output")
+
+
+def churn_alerts(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Idle spells of more than 90 days, kept current while orders arrive, with the day each customer came back."""
+    root = output_dir(spark, tables_path, "streaming-churn-alerts-v1")
+    orders = stream_table(spark, stream_path(tables_path, "shop_orders"), "shop_orders", files_per_trigger=FILES_PER_TRIGGER)
+    start_churn_alerts(orders, checkpoint=f"{root}/checkpoint", output=f"{root}/output").awaitTermination()
+    return churn_alerts_result(spark, f"{root}/output", scan_table(spark, tables_path, "customers"))

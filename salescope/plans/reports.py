@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -16,7 +18,7 @@ from salescope.plans.customers import churn_risk, customer_acquisition, customer
 from salescope.plans.orders import order_status_mix
 from salescope.plans.products import category_margin, top_products
 from salescope.plans.revenue import monthly_revenue, quarterly_aov, revenue_by_state, yoy_revenue_growth
-from salescope.sources.sinks import export_csv, read_csv_export
+from salescope.sources.sinks import export_csv, export_csv_file, read_csv_export
 
 # The twelve business reports, in the order they are run and exported.
 BUSINESS_REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
@@ -37,6 +39,7 @@ BUSINESS_REPORTS: dict[str, Callable[[ShopTables], DataFrame]] = {
 # Reports with a row per customer; all others stay short however many customers there are.
 LONG_REPORTS = ("churn_risk", "customer_rfm")
 
+FIELDS_SCHEMA = "report string, record_no bigint, column_name string, value string"
 MANIFEST_SCHEMA = "report string, status string, row_count bigint, error string"
 
 
@@ -49,9 +52,9 @@ def run_reports(
 ) -> DataFrame:
     """Run each report, export it as CSV to ``<out_dir>/<report>`` and return a manifest.
 
-    The de-duplicated tables, completed order sales and product sales that the reports share
-    are persisted once (memory, spilling to disk; lost blocks are recomputed from lineage). The line
-    table, by far the largest, is released as soon as the sales are there, the rest at the end; Spark substitutes them wherever a report's plan contains them. Up to
+    What the reports share is persisted once (memory, spilling to disk; lost blocks are recomputed from lineage): the
+    completed order sales, the product sales and the two catalogue tables, but neither orders nor lines, the largest
+    tables. Spark substitutes them wherever a report's plan contains them. Up to
     ``parallelism`` reports are submitted at once, so small reports do not leave executors idle.
     A report that fails (while planning, running or writing) is marked ``failed`` with its
     error, its earlier export is left as it was, and the other reports still run; success is reported
@@ -61,13 +64,12 @@ def run_reports(
     reports = BUSINESS_REPORTS if reports is None else reports
     spark = tables.categories.sparkSession
     shared = tables.distinct()
-    persisted = [df for _, df in shared.items()] + [completed_order_sales(shared), product_sales(shared)]
+    persisted = [shared.categories, shared.products, completed_order_sales(shared), product_sales(shared)]
     for df in persisted:
         df.persist(StorageLevel.MEMORY_AND_DISK)
     # Fill the shared caches once, so concurrent reports read them instead of racing to build them.
     for df in persisted[-2:]:
         df.write.format("noop").mode("overwrite").save()
-    shared.order_items.unpersist()
 
     def run_one(name: str, report: Callable[[ShopTables], DataFrame]) -> tuple:
         path = f"{out_dir.rstrip('/')}/{name}"
@@ -88,6 +90,35 @@ def run_reports(
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
+def export_spreadsheets(
+    tables: ShopTables,
+    out_dir: str,
+    reports: dict[str, Callable[[ShopTables], DataFrame]] | None = None,
+) -> DataFrame:
+    """Write each short report as one CSV file, ``<out_dir>/<report>.csv``, and return all fields as read back.
+
+    By default these are the business reports whose length doesn't grow with the number of customers. A file takes the place of
+    the previous one in a single step, once it is complete; a report that fails keeps its previous file and doesn't stop
+    the others, whose fields alone are returned: ``report``, ``record_no`` (from 1, in the report's order), ``column_name`` and ``value``.
+    """
+    if reports is None:
+        reports = {name: report for name, report in BUSINESS_REPORTS.items() if name not in LONG_REPORTS}
+    spark, read = tables.categories.sparkSession, [tables.categories.sparkSession.createDataFrame([], FIELDS_SCHEMA)]
+    for name, report in reports.items():
+        path = f"{out_dir.rstrip('/')}/{name}.csv"
+        try:
+            export_csv_file(report(tables), path)
+        except Exception as fault:
+            logging.getLogger(__name__).warning("report %s failed and keeps its previous file: %s", name, fault)
+            continue
+        rows = read_csv_export(spark, path)
+        # One file of a few rows is read by one task, which numbers them as they stand.
+        numbered = rows.coalesce(1).select((F.monotonically_increasing_id() + 1).alias("record_no"), "*")
+        fields = numbered.unpivot("record_no", rows.columns, "column_name", "value")
+        read.append(fields.select(F.lit(name).alias("report"), "record_no", "column_name", "value"))
+    return reduce(DataFrame.unionByName, read)
+
+
 def export_report(report: DataFrame, path: str) -> DataFrame:
     """Export ``report`` as CSV to ``path`` (replacing the previous export) and read it back as text."""
     export_csv(report, path)
@@ -112,12 +143,26 @@ _COMMENT_OR_SPACE = re.compile(r"(?:--[^\n]*|/\*.*?\*/|\s)*", re.DOTALL)
 SCRIPT_SCHEMA = "statement_no int, status string, row_count bigint, error string"
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """``names`` with a number after each that an earlier one equals, upper and lower case alike."""
+    given, taken = [], set()
+    for name in names:
+        number, free = 1, name
+        while free.lower() in taken or (number > 1 and free in names):
+            number += 1
+            free = f"{name}_{number}"
+        taken.add(free.lower())
+        given.append(free)
+    return given
+
+
 def run_sql_script(tables: ShopTables, script: str, out_dir: str) -> DataFrame:
     """Run the statements of a SQL script over the five tables, in order, and write every row of each answer.
 
     Answers go to ``<out_dir>/statement_<n>`` as Parquet, in place of those of an earlier run. Returns one row per
     statement: ``status`` is ``ok`` or ``failed``, ``row_count`` the rows read back from the written answer. A
     failed statement doesn't stop those after it. A statement without columns, such as one that makes a view, has no answer to write.
+    Columns that share a name, as in ``SELECT *`` over a join, are numbered from the second on: ``order_id``, ``order_id_2``.
     """
     spark = tables.categories.sparkSession
     statements = [part for part in _STATEMENT.findall(script) if not _COMMENT_OR_SPACE.fullmatch(part)]
@@ -127,6 +172,7 @@ def run_sql_script(tables: ShopTables, script: str, out_dir: str) -> DataFrame:
         try:
             answer, rows = adhoc_sql(tables, statement), 0
             if answer.columns:
+                answer = answer.toDF(*distinct_names(answer.columns))
                 answer.write.mode("overwrite").parquet(path)
                 rows = spark.read.schema(answer.schema).parquet(path).count()
             done.append((number, "ok", rows, None))
