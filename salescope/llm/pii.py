@@ -12,8 +12,10 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,13 @@ Span = tuple[str, int, int]
 
 KINDS = ("email", "ip", "card", "phone")
 EXACT = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    # From the @ on; what stands before it is read backwards, so that long runs without an @ cost nothing.
+    "email": re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_BEFORE_AT = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 #: A character without which a text holds no span of the kind.
 NEEDS = {"email": "@", "phone": "+"}
 
@@ -56,16 +60,28 @@ def luhn(digits: str) -> bool:
 def _holds(kind: str, found: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in found.split("."))
-    if kind == "email":
-        return True
     digits = re.sub("[^0-9]", "", found)
     return 9 <= len(digits) <= 15 if kind == "phone" else 13 <= len(digits) <= 19 and luhn(digits)
 
 
+def _emails(text: str) -> Iterator[Span]:
+    last = 0
+    for found in EXACT["email"].finditer(text):
+        start = found.start()
+        while start > last and text[start - 1] in _BEFORE_AT:
+            start -= 1
+        if start < found.start():
+            last = found.end()
+            yield "email", start, last
+
+
 def exact_spans(text: str) -> list[Span]:
     """Spans by the exact rules: kinds in order, each leftmost and without overlap; matches that fail their check are dropped."""
-    digits = _DIGIT.search(text) is not None
-    return [(kind, m.start(), m.end()) for kind, pattern in EXACT.items() if (NEEDS[kind] in text if kind in NEEDS else digits) for m in pattern.finditer(text) if _holds(kind, m[0])]
+    digits, spans = _DIGIT.search(text) is not None, list(_emails(text)) if NEEDS["email"] in text else []
+    for kind in KINDS[1:]:
+        if NEEDS[kind] in text if kind in NEEDS else digits:
+            spans += [(kind, m.start(), m.end()) for m in EXACT[kind].finditer(text) if _holds(kind, m[0])]
+    return spans
 
 
 def features(kind: str, text: str, start: int, end: int) -> list[float]:
@@ -190,13 +206,19 @@ def candidate_spans(text: str) -> list[Span]:
 def find_spans(text: str | None, model: BoostedTrees, threshold: float) -> tuple[list[Span], list[Span]]:
     """Spans by the exact rules, and those that the model adds; none of the latter overlaps another span."""
     exact = exact_spans(text := text or "")
-    candidates = [c for c in candidate_spans(text) if not any(c[1] < end and start < c[2] for _, start, end in exact)]
+    starts = sorted(start for _, start, _ in exact)
+    reach = list(accumulate((end for _, _, end in sorted(exact, key=lambda s: s[1])), max))  # how far the spans up to each start go
+    free = lambda start, end: not (before := bisect_left(starts, end)) or reach[before - 1] <= start
+    candidates = [c for c in candidate_spans(text) if free(c[1], c[2])]
     if not candidates:
         return exact, []
-    scores, added = model.predict(np.array([features(kind, text, start, end) for kind, start, end in candidates], float)), []
+    scores = model.predict(np.array([features(kind, text, start, end) for kind, start, end in candidates], float))
+    added, borders = [], []  # starts and ends of the spans so far, in order: another one fits only between two of them
     for score, one in sorted(zip(scores, candidates), key=lambda x: (-x[0], x[1][1] - x[1][2], x[1])):
-        if score >= threshold and not any(one[1] < end and start < one[2] for _, start, end in added):
+        place = bisect_right(borders, one[1])
+        if score >= threshold and place % 2 == 0 and (place == len(borders) or one[2] <= borders[place]):
             added.append(one)
+            borders[place:place] = one[1:]
     return exact, added
 
 
