@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,7 +25,10 @@ _TO_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum()
 
 @dataclass(frozen=True)
 class LicenseRule:
-    """``pattern`` over words joined by one blank; ``keyword`` is a word that every match contains."""
+    """``pattern`` over words joined by one blank; ``keyword`` is a word that every match contains.
+
+    A rule with ``unless`` says too little by itself: it counts only in texts without another label that starts so.
+    """
 
     label: str
     pattern: str
@@ -32,6 +36,7 @@ class LicenseRule:
     priority: int = 1
     confidence: float = 0.9
     always: bool = False
+    unless: str | None = None
 
 
 @dataclass(frozen=True)
@@ -70,10 +75,10 @@ bsd-4-clause; bsd; (original bsd|(4|four) clause bsd|bsd (4|four) clause)( licen
 gpl-1.0; public; general public license (version )?(v ?)?1( 0)?; gpl 1 0( only| or later)?
 gpl-2.0; public; general public license (as published by the free software foundation )?(either )?(version )?(v ?)?2( 0)?; gpl 2 0( only| or later)?
 gpl-3.0; public; general public license (as published by the free software foundation )?(either )?(version )?(v ?)?3( 0)?; gpl 3 0( only| or later)?
-agpl-3.0; affero; affero general public license( (version )?(v ?)?3( 0)?)?; agpl 3 0( only| or later)?
-lgpl-2.0; library; library general public license( (version )?(v ?)?2( 0)?)?; lgpl 2 0( only| or later)?
-lgpl-2.1; lesser; lesser general public license (version )?(v ?)?2 1; lgpl 2 1( only| or later)?
-lgpl-3.0; lesser; lesser general public license (version )?(v ?)?3( 0)?; lgpl 3 0( only| or later)?
+agpl-3.0; affero; affero general public license( (as published by the free software foundation )?(either )?(version )?(v ?)?3( 0)?)?; agpl 3 0( only| or later)?
+lgpl-2.0; library; library general public license( (as published by the free software foundation )?(either )?(version )?(v ?)?2( 0)?)?; lgpl 2 0( only| or later)?
+lgpl-2.1; lesser; lesser general public license (as published by the free software foundation )?(either )?(version )?(v ?)?2 1; lgpl 2 1( only| or later)?
+lgpl-3.0; lesser; lesser general public license (as published by the free software foundation )?(either )?(version )?(v ?)?3( 0)?; lgpl 3 0( only| or later)?
 gfdl-1.1; documentation; free documentation license (version )?(v ?)?1 1; gfdl 1 1( only| or later)?
 gfdl-1.2; documentation; free documentation license (version )?(v ?)?1 2; gfdl 1 2( only| or later)?
 gfdl-1.3; documentation; free documentation license (version )?(v ?)?1 3; gfdl 1 3( only| or later)?
@@ -132,14 +137,15 @@ CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 PHRASES = (
     LicenseRule("mit", "permission is hereby granted free of charge to any person obtaining a copy", "hereby", 3, 0.95),
     LicenseRule("isc", "permission to use copy modify and or distribute this software for any purpose", "permission", 3, 0.95),
-    LicenseRule("bsd", "redistribution and use in source and binary forms", "redistribution", 3, 0.9),
+    LicenseRule("bsd", "redistribution and use in source and binary forms", "redistribution", 3, 0.9, unless="bsd-"),
+    LicenseRule("bsd-2-clause", "other materials provided with the distribution this software is provided by", "materials", 3, 0.9),
     LicenseRule("bsd-3-clause", "neither the name of [^ ]+( [^ ]+){0,12} may be used to endorse or promote products", "endorse", 3, 0.9),
     LicenseRule("zlib", "altered source versions must be plainly marked as such", "altered", 3, 0.9),
     LicenseRule("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered", 3, 0.95),
     LicenseRule("cc0-1.0", "cc0( (version )?(v ?)?1 0)?( universal)?", "cc0", 2, 0.9),
     LicenseRule("cc0-1.0", "creative commons zero( (version )?(v ?)?1 0)?( universal)?", "zero", 2, 0.9),
     LicenseRule("public-domain", "(dedicated to|released into|in) the public domain", "domain", 1, 0.7),
-    LicenseRule("proprietary", "all rights reserved", "reserved", 1, 0.7),
+    LicenseRule("proprietary", "all rights reserved", "reserved", 1, 0.7, unless=""),
     LicenseRule("proprietary", "(proprietary and confidential|confidential and proprietary)", "proprietary", 1, 0.8),
     LicenseRule("lgpl", "lesser general public license", "lesser", 1, 0.8),
     LicenseRule("bsd", "bsd (style )?license", "bsd", 1, 0.7),
@@ -173,12 +179,18 @@ def _by_keyword(rules: tuple[LicenseRule, ...]) -> dict[bytes, list[tuple[re.Pat
     return dict(found)
 
 
-def resolve(found: Iterable[Detection]) -> list[Detection]:
+def resolve(found: list[Detection]) -> list[Detection]:
     """Detections that stand, by start: none lies inside one of higher priority, or of the same and greater length."""
     kept: list[Detection] = []
+    ends: dict[int, int] = {}  # how far the kept ones of each start reach
+    longest = max((one.end - one.start for one in found), default=0)
     for one in sorted(found, key=lambda d: (-d.rule.priority, d.start - d.end, d.start, d.rule.label)):
-        if one.rule.always or not any(k.start <= one.start and one.end <= k.end for k in kept):
+        if one.rule.always or not any(ends.get(start, 0) >= one.end for start in range(one.end - longest, one.start + 1)):
             kept.append(one)
+            ends[one.start] = max(ends.get(one.start, 0), one.end)
+    labels = {one.rule.label for one in kept}
+    weak = {one.rule for one in kept if one.rule.unless is not None and any(label != one.rule.label and label.startswith(one.rule.unless) for label in labels)}
+    kept = [one for one in kept if one.rule not in weak]
     return sorted(kept, key=lambda d: (d.start, d.end, d.rule.label))
 
 
@@ -191,10 +203,11 @@ def scan_text(text: str | None, rules: tuple[LicenseRule, ...]) -> tuple[int, li
     if not present:
         return len(words), []
     line, found = b" ".join(words), []
+    blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
     for keyword in present:
         for pattern, rule in by_keyword[keyword]:
             for match in pattern.finditer(line):
-                start = line.count(b" ", 0, match.start())
+                start = int(np.searchsorted(blanks, match.start()))
                 found.append(Detection(start, start + match[0].count(b" ") + 1, rule))
     return len(words), resolve(found)
 
