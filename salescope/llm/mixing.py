@@ -13,6 +13,7 @@ of that range are put in order.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"_lang": F.coalesce(F.col("lang").cast("string"), F.lit("")), "_source": F.coalesce(F.col("source").cast("string"), F.lit(""))})
 
 
+def _weight(name: str, weights: Mapping[str, float]) -> Column:
+    """The weight of each node of a level, at least 0."""
+    given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])[F.col(name)].cast("double") if weights else F.lit(None).cast("double")
+    return F.greatest(F.coalesce(given, F.sqrt("tokens")), F.lit(0.0))
+
+
 def _share_out(nodes: DataFrame, parents: Sequence[str], name: str, weights: Mapping[str, float]) -> DataFrame:
     """Give each child of a parent its part of ``budget``: by weight, capped at ``most``, with what is over going to its siblings.
 
@@ -45,8 +52,7 @@ def _share_out(nodes: DataFrame, parents: Sequence[str], name: str, weights: Map
     """
     siblings = Window.partitionBy(*parents)
     before = siblings.orderBy("_ratio", name).rowsBetween(Window.unboundedPreceding, -1)
-    weight = F.sqrt("tokens") if not weights else F.coalesce(F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])[F.col(name)].cast("double"), F.sqrt("tokens"))
-    ranked = nodes.withColumn("_weight", F.greatest(weight, F.lit(0.0))).withColumn("_ratio", F.when(F.col("_weight") > 0, F.col("most") / F.col("_weight")).otherwise(F.lit(float("inf"))))
+    ranked = nodes.withColumn("_weight", _weight(name, weights)).withColumn("_ratio", F.when(F.col("_weight") > 0, F.col("most") / F.col("_weight")).otherwise(F.lit(float("inf"))))
     placed = ranked.withColumn("_full_before", F.coalesce(F.sum("most").over(before), F.lit(0))).withColumn("_rest", F.sum("_weight").over(siblings) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0)))
     full = placed.withColumn("_full", (F.col("_weight") > 0) & (F.col("budget") >= F.col("_full_before") + F.col("_ratio") * F.col("_rest") * (1 - 1e-12)))
     left = F.col("budget") - F.coalesce(F.sum(F.when(F.col("_full"), F.col("most"))).over(siblings), F.lit(0))
@@ -71,11 +77,15 @@ def plan_mixture(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | N
     by_source = F.sum("tokens").over(Window.partitionBy("_source")) / F.sum("tokens").over(Window.partitionBy())
     named = F.create_map(*[F.lit(x) for pair in domains.items() for x in pair])[F.col("_source")] if domains else F.lit(None).cast("string")
     leaves = durable(leaves.withColumn("domain", F.coalesce(named, F.when(by_source > 0.1, "broad").otherwise("niche"))))
-    nodes = leaves.groupBy("domain").agg(F.sum("tokens").alias("tokens"))
-    nodes = nodes.withColumns({"most": (F.col("tokens") * max_epochs).cast("double"), "budget": F.sum("tokens").over(Window.partitionBy()) * F.lit(float(min(share, max_epochs)))})
+    # What a node can take is what its leaves can give; a leaf under a weight of 0 gives nothing, so its part goes to others.
+    gives = reduce(lambda a, b: a & b, [_weight(name, weights.get(level, {})) > 0 for level, name in zip(LEVELS, ("domain", *_LEAF))])
+    leaves = leaves.withColumn("most", F.when(gives, F.col("tokens") * max_epochs).otherwise(0).cast("double"))
+    sums = [F.sum("tokens").alias("tokens"), F.sum("most").alias("most")]
+    nodes = leaves.groupBy("domain").agg(*sums)
+    nodes = nodes.withColumns({"budget": F.sum("tokens").over(Window.partitionBy()) * F.lit(float(min(share, max_epochs)))})
     budgets = _share_out(nodes, [], "domain", weights.get("domain", {}))
     for parents, name, column in ((["domain"], "_lang", "lang"), (["domain", "_lang"], "_source", "source")):
-        children = leaves.groupBy(*parents, name).agg(F.sum("tokens").alias("tokens")).withColumn("most", (F.col("tokens") * max_epochs).cast("double"))
+        children = leaves.groupBy(*parents, name).agg(*sums)
         budgets = _share_out(children.join(budgets.select(*parents, "budget"), parents), parents, name, weights.get(column, {}))
     budgets = durable(budgets.withColumn("budget", F.floor(F.col("budget") + 1e-6)).withColumn("epochs", F.floor(F.col("budget") / F.col("tokens"))))
 
