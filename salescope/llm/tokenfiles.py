@@ -7,78 +7,23 @@ coded on their own, each with the CRC-32 of its ids, so a damaged one is noticed
 
 from __future__ import annotations
 
-import os
-import re
+import math
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.bpe import SPLIT_PATTERN
 from salescope.llm.idcoder import BLOCK_IDS, decode_blocks, encode_blocks
-from salescope.llm.ordered import SLICE_BYTES, id_slices, original_ids, sorted_rows
+from salescope.llm.tables import durable, join_small, texts_of
+from salescope.llm.wordids import Vocabulary, byte_level, split_words, tokenizer_file
+from salescope.llm.words import text_batches
 
 END_ID = 0
-_CACHED_WORDS = 400_000
-
-
-def vocabulary_file(name: str = "byte_bpe_50k.json") -> str:
-    """A tokenizer file in the folder that TOKENIZER_DIR names; it has to lie there on every machine."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-#: White space as the tokenizer's split pattern knows it.
-_SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Words with the white space before them: the split pattern has a border wherever white space begins.
-_WORDS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Byte-level vocabularies write each byte as a visible character: those without one as characters from 256 on.
-_HIDDEN = [*range(33), *range(127, 161), 173]
-_VISIBLE = {byte: 256 + place for place, byte in enumerate(_HIDDEN)}
-
-
-class WordEncoder:
-    """Whole texts to token ids, asking the tokenizer's model once for each distinct piece.
-
-    Merges never cross the borders of the split pattern, so the ids of a text are those of its words
-    in a row, and the ids of a word those of its pieces. Bounded memories of both serve all texts of a
-    task's process.
-    """
-
-    def __init__(self, path: str):
-        import regex
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)  # the model is lost with its tokenizer
-        self.tokenize, self.split = self.tokenizer.model.tokenize, regex.compile(SPLIT_PATTERN).findall
-        self.words, self.pieces = {}, {}
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            visible = piece.encode().decode("latin-1").translate(_VISIBLE)
-            ids = self.pieces[piece] = array("H", [token.id for token in self.tokenize(visible)]).tobytes()
-        return ids
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids (unsigned 16-bit) of each text, without special tokens."""
-        if len(self.words) > _CACHED_WORDS:
-            self.words = {}
-        if len(self.pieces) > _CACHED_WORDS:
-            self.pieces = {}
-        texts = [_WORDS.findall(text) for text in texts]
-        for word in set().union(*texts).difference(self.words):
-            self.words[word] = b"".join(map(self._piece, self.split(word)))
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint16) for words in texts]
-
-
-@lru_cache(maxsize=1)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+SLICE_BYTES = 1 << 23
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -108,25 +53,43 @@ def unpack_ids(blocks: list[dict]) -> np.ndarray:
     return np.concatenate([row[: block["n"]] for row, block in zip(rows, blocks)])
 
 
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids (unsigned 16-bit) of all texts in a row, each text closed by ``END_ID``, and how many each has."""
+    words = split_words(texts)
+    ids, counts, _ = vocabulary.ids_of(words.distinct)
+    # Each word's ids as a piece of bytes, and one more piece for the end of a text.
+    borders = np.concatenate([[0], np.cumsum(np.append(counts, 1))]) * 2
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(counts) + 1, [None, pa.py_buffer(borders), pa.py_buffer(np.append(ids, END_ID).astype("<u2"))])
+    places = np.insert(words.places.astype(np.int64), words.bounds[1:], len(counts))
+    n_ids = np.append(counts, 1)[places]
+    ends = np.cumsum(n_ids)[words.bounds[1:] + np.arange(len(texts))]
+    return np.frombuffer(pieces.take(pa.array(places)).buffers()[2], "<u2", int(n_ids.sum())), np.diff(ends, prepend=0)
+
+
 def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, slice_bytes: int = SLICE_BYTES) -> None:
     """Encode every whole text, end each document with ``END_ID``, and write all ids to the new folder ``path``.
 
-    Null texts count as empty: they have the end id alone. Rows that repeat an id stand in the order of their texts.
+    Null texts count as empty: they have the end id alone. Rows that repeat an id stand in an order fixed by their texts, rows
+    without an id before all others. Documents are sorted in ranges of ids, and each range is read as a stream and cut into slices by the
+    bytes of its texts: a run of very long ones makes more slices, not larger ones.
     """
 
-    def pack(table: pa.Table) -> pa.Table:
-        table, encoder = sorted_rows(table), _encoder(vocabulary or vocabulary_file())
-        texts, streams = table["text"].to_pylist(), []
-        for at in range(0, len(texts), 500):
-            streams += [np.append(ids, np.uint16(END_ID)) for ids in encoder.encode([text or "" for text in texts[at : at + 500]])]
-        return pa.table({
-            "slice": table["slice"].slice(0, 1),
-            "doc_ids": pa.array([original_ids(table["doc_id"]).to_pylist()], pa.list_(pa.int64())),
-            "lengths": pa.array([[len(ids) for ids in streams]], pa.list_(pa.int64())),
-            "blocks": pa.array([pack_ids(np.concatenate(streams))], _BLOCKS),
-        })
-
-    packed = id_slices(docs, slice_bytes=slice_bytes).groupBy("slice").applyInArrow(pack, "slice bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<struct<n: int, crc32: bigint, code: binary>>")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = byte_level(vocabulary or tokenizer_file("byte_bpe_50k.json"))
+        number = TaskContext.get().partitionId() << 32
+        for batch in text_batches(batches, slice_bytes):
+            ids, lengths = encode_texts(batch["text"], tokenizer)
+            yield pa.record_batch([
+                pa.array([number]), pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
+                pa.array([lengths], pa.list_(pa.int64())), pa.array([pack_ids(ids)], _BLOCKS),
+            ], ["slice", "doc_ids", "lengths", "blocks"])
+            number += 1
+
+    texts = texts_of(docs)
+    size = texts.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
+    order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
+    dealt = texts.repartitionByRange(max(1, math.ceil(size / (2 * slice_bytes))), *order).sortWithinPartitions(*order)
+    packed = dealt.mapInArrow(pack, "slice bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<struct<n: int, crc32: bigint, code: binary>>")
     packed.write.option("compression", "uncompressed").parquet(path)
 
 
@@ -136,7 +99,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row a slice: offsets come from the stored lengths, no id is decoded for them.
     before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     sizes = files.select("slice", F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("size"))
-    starts = sizes.select("slice", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    starts = durable(sizes.select("slice", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start")))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,4 +110,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.record_batch([pa.array(np.full(len(own), batch["slice"][i].as_py())), batch["doc_ids"][i].values, pa.array(ends - lengths), pa.array(lengths), pa.array(own, pa.binary())], ["slice", "doc_id", "offset", "n_tokens", "ids"])
 
     decoded = files.mapInArrow(unpack, "slice bigint, doc_id bigint, offset bigint, n_tokens bigint, ids binary")
-    return decoded.join(F.broadcast(starts), "slice").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+    return join_small(decoded, starts, "slice").select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids")

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from salescope.llm import pii, words
 from salescope.llm.bpe import decode_documents, encode_documents, load_encoding, rank_file, safe_chunks
@@ -23,6 +24,7 @@ from salescope.llm.repeats import COVERS, drop_repeated_passages
 from salescope.llm.spots import fingerprint_with_edits, pruned_jaccard
 from salescope.llm.tokenfiles import pack_ids, read_token_files, unpack_ids, write_token_files
 from salescope.llm.toxicity import learn_toxicity, score_toxicity
+from salescope.llm.wordids import tokenizer_file
 from tests.llm.conftest import SCHEMA, prose, table
 
 SPACED = r"[^\x20\x09-\x0D]+"
@@ -70,13 +72,21 @@ def test_token_files_keep_order_and_ids(spark, odd_texts, tmp_path):
     write_token_files(table(spark, odd_texts), f"{tmp_path}/ids", slice_bytes=50_000)
     assert spark.read.parquet(f"{tmp_path}/ids").count() > 2
     rows, start, encoding = by_id(read_token_files(spark, f"{tmp_path}/ids")), 0, load_encoding(rank_file())
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     for i, text in enumerate(odd_texts, 1):
         ids = np.frombuffer(bytes(rows[i].ids), "<u4").tolist()
-        assert ids[-1] == 0 and encoding.decode(ids[:-1]) == (text or "")
+        assert ids[-1] == 0 and encoding.decode(ids[:-1]) == (text or "") and ids[:-1] == tokenizer.encode(text or "", add_special_tokens=False).ids
         assert (rows[i].start, rows[i].n_tokens) == (start, len(ids))
         start += len(ids)
 
 
+def test_runs_of_long_texts_make_more_slices(spark, tmp_path):
+    docs = table(spark, [prose(i, 4 if i < 40 else 4000) for i in range(60)]).repartition(4)
+    write_token_files(docs, f"{tmp_path}/ids", slice_bytes=40_000)
+    slices = spark.read.parquet(f"{tmp_path}/ids").orderBy("slice").collect()
+    assert [i for one in slices for i in one.doc_ids] == list(range(1, 61)) and max(sum(one.lengths) for one in slices) < 45_000
+
+
 def test_repeated_passages_match_brute_force(spark, odd_texts):
     shared = prose(9, 45)
     texts = [*odd_texts, f"{prose(10, 30)} {shared} {prose(11, 20)}", f"{shared} {prose(12, 5)} {shared}", prose(13, 34)]
