@@ -27,7 +27,7 @@ from salescope.llm.words import text_batches
 
 #: An id pair as one number: the first tokenizer's id times this, plus the second's.
 _PAIR = 1 << 20
-_CHUNK_BYTES = 1 << 24
+_CHUNK_BYTES = 1 << 22
 _CHUNK = (
     "chunk bigint, doc_ids array<bigint>, counts binary, groups array<string>, "
     "pairs array<bigint>, documents array<int>, starts binary, linked binary, times binary"
