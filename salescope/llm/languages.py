@@ -173,7 +173,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in text_batches(batches, 1 << 24):
+        for batch in text_batches(batches, 1 << 22):
             yield _labelled(batch, split_words(batch["text"]), model, penalty)
 
     columns = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
