@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import facts, joins, prepare, quality, sampling
-from salescope.plans import baskets, buyer_sketches, cleaning, customers, forecasts, loading, orders, products, reports, revenue, segmentation
+from salescope.plans import baskets, buyer_sketches, cleaning, customers, forecasts, loading, orders, products, reports, revenue, revenue_forecast as category_forecast, segmentation, sequences
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import table_row_counts as _table_row_counts
 from salescope.sources.tables import read_shop_tables, scan_table, table_path
@@ -374,6 +374,20 @@ def purchase_forecast(spark: SparkSession, tables_path: str) -> DataFrame:
     return forecasts.purchase_forecast(shop_orders, latest - timedelta(days=90))
 
 
+def revenue_forecast(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Each category's expected revenue in the last twelve months of the data, by the sales before; what was sold then tells how good the forecast is."""
+    tables = _t(spark, tables_path)
+    first_month = facts.as_of_date_table(tables.shop_orders).select(F.trunc(F.add_months("as_of_date", -11), "month")).first()[0]
+    if first_month is None:
+        return spark.createDataFrame([], "category_name string, month string, revenue_forecast double")
+    return category_forecast.revenue_forecast(tables, first_month)
+
+
+def purchase_sequences(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Paths of three products that at least 50 customers bought on three days, one after another."""
+    return sequences.purchase_sequences(_t(spark, tables_path))
+
+
 # Table preparation and sampling.
 def fill_missing_emails(spark: SparkSession, tables_path: str) -> DataFrame:
     """Per distinct customer row: the stored email, or one derived from name and id; ``derived`` flags the latter."""
