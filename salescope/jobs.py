@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import facts, joins, prepare, quality, sampling
-from salescope.plans import baskets, buyer_sketches, cleaning, customers, forecasts, loading, orders, products, reports, revenue, revenue_forecast as category_forecast, segmentation, sequences
+from salescope.plans import baskets, buyer_sketches, cleaning, customers, database_export, forecasts, loading, orders, products, reports, revenue, revenue_forecast as category_forecast, segmentation, sequences
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import table_row_counts as _table_row_counts
 from salescope.sources.tables import read_shop_tables, scan_table, table_path
@@ -448,6 +448,13 @@ def clean_shop_tables(spark: SparkSession, tables_path: str) -> DataFrame:
     return cleaning.clean_shop_tables(_t(spark, tables_path), output_dir(spark, tables_path, "clean"))
 
 
+def export_for_database(spark: SparkSession, tables_path: str) -> DataFrame:
+    """Clean the five tables, set rows without their parent row aside and write the rest as CSV; counts per table."""
+    store = output_dir(spark, tables_path, "clean-for-database")
+    cleaning.clean_shop_tables(_t(spark, tables_path), store)
+    return database_export.export_for_database(loading.validated_tables(spark, store), output_dir(spark, tables_path, "database-files"))
+
+
 def bucketed_order_tables(spark: SparkSession, tables_path: str) -> DataFrame:
     """Store orders and lines by order id, in as many buckets as the session has shuffle partitions; return the order totals, joined without a shuffle."""
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
