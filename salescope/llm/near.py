@@ -138,6 +138,25 @@ def _links_in_block(percent: int):
     return test
 
 
+def _blocks(members: DataFrame, found: DataFrame, size: int = BLOCK) -> DataFrame:
+    """The classes to compare in each block (``band``, ``asking``, ``asked``) of the buckets that hold several components.
+
+    All classes outside a bucket's largest component ask, and are dealt into blocks by themselves, so a bucket of very many
+    near copies with few outsiders is copied once for these, not once for each of its own blocks.
+    """
+    placed = members.where("members > 2").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    largest = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    blocks_of = lambda n: F.ceil(n / size).cast("int")
+    apart = placed.join(largest, "band").select(
+        "band", "set_key", "component", (F.col("component") != F.col("main.component")).alias("asks"), blocks_of(F.col("n") - F.col("main.n")).alias("n_asking"), blocks_of(F.col("n")).alias("n_asked")
+    )
+    own = lambda blocks: F.pmod(F.xxhash64("set_key"), blocks).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    asked = apart.select("band", "set_key", "component", every("n_asking").alias("asking"), own("n_asked").alias("asked"), F.lit(False).alias("asks"))
+    asking = apart.where("asks").select("band", "set_key", "component", own("n_asking").alias("asking"), every("n_asked").alias("asked"), "asks")
+    return asked.unionByName(asking).groupBy("band", "asking", "asked", "set_key", "component").agg(F.max("asks").alias("asks"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links of similar documents reach.
 
@@ -169,16 +188,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     links = durable(pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(_links_with_leader(percent), "a bigint, b bigint"))
     found = connected_components(links).withColumnRenamed("node", "set_key")
 
-    # Buckets of three and more that hold several components: all outside the largest are asked against all.
-    placed = members.where("members > 2").join(found, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    largest = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    chunks = F.ceil(F.col("members") / BLOCK).cast("int")
-    apart = placed.join(largest, "band").withColumn("chunk", F.pmod(F.xxhash64("set_key"), chunks).cast("int")).withColumn("outside", F.col("component") != F.col("main"))
-    every = F.sequence(F.lit(0), chunks - 1)
-    asked = apart.select("band", "set_key", "component", F.explode(every).alias("asking"), F.col("chunk").alias("asked"), F.lit(False).alias("asks"))
-    asking = apart.where("outside").select("band", "set_key", "component", F.col("chunk").alias("asking"), F.explode(every).alias("asked"), F.lit(True).alias("asks"))
-    blocks = asked.unionByName(asking).groupBy("band", "asking", "asked", "set_key", "component").agg(F.max("asks").alias("asks"))
-    more = blocks.join(sets, "set_key").groupBy("band", "asking", "asked").applyInArrow(_links_in_block(percent), "a bigint, b bigint")
+    more = _blocks(members, found).join(sets, "set_key").groupBy("band", "asking", "asked").applyInArrow(_links_in_block(percent), "a bigint, b bigint")
     return _with_components(profiled, links.unionByName(more))
 
 
