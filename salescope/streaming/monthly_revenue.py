@@ -10,6 +10,10 @@ Every micro-batch then writes, under its batch id:
 
 Writes replace exactly the partitions of their batch id, so replaying a batch after a failure
 rewrites the same files instead of adding them twice. The report is the sum of the deltas.
+
+Small files add up. After a number of batches, the next one therefore starts a new folder with all
+earlier rows in few files, and names it in ``complete`` once they are written. Readers and later
+batches use the last folder named there. Earlier ones can be removed once nobody reads them.
 """
 
 from __future__ import annotations
@@ -25,6 +29,31 @@ from salescope.sources.tables import read_if_present
 
 _PAIRS_SCHEMA = "order_id bigint, month_start date, batch_id bigint"
 _DELTAS_SCHEMA = "month_start date, revenue decimal(38,2), new_orders bigint, batch_id bigint"
+_COMPLETE_SCHEMA = "number bigint"
+
+
+def _last_complete(spark: SparkSession, output: str) -> int:
+    """The number of the folder in use; 0 stands for ``output`` itself."""
+    return read_if_present(spark, f"{output}/complete", _COMPLETE_SCHEMA).agg(F.max("number")).first()[0] or 0
+
+
+def _folder(output: str, number: int) -> str:
+    return f"{output}/compact-{number}" if number else output
+
+
+def _write_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+
+
+def _start_folder(spark: SparkSession, output: str, last: int, number: int, batch_id: int) -> None:
+    """Put what the batches before ``batch_id`` wrote into folder ``number``, as if one batch had written it, and make that folder the current one."""
+    old, new, before = _folder(output, last), _folder(output, number), F.lit(batch_id - 1).cast("bigint").alias("batch_id")
+    earlier = lambda name, schema: read_if_present(spark, f"{old}/{name}", schema).where(F.col("batch_id") < batch_id)
+    # Ranges of months and orders: few files a month, and none too large for a task.
+    _write_partitions(earlier("pairs", _PAIRS_SCHEMA).select("order_id", "month_start", before).repartitionByRange("month_start", "order_id"), f"{new}/pairs", "month_start", "batch_id")
+    sums = earlier("deltas", _DELTAS_SCHEMA).groupBy("month_start").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("new_orders").alias("new_orders"))
+    _write_partitions(sums.select("*", before).coalesce(1), f"{new}/deltas", "batch_id")
+    spark.createDataFrame([(number,)], _COMPLETE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{output}/complete")
 
 
 def _earlier_pairs(spark: SparkSession, pairs_dir: str, months: list, batch_id: int) -> DataFrame:
@@ -32,12 +61,11 @@ def _earlier_pairs(spark: SparkSession, pairs_dir: str, months: list, batch_id:
     return pairs.where(F.col("month_start").isin(months) & (F.col("batch_id") < batch_id)).select("month_start", "order_id")
 
 
-def start_monthly_revenue(orders: DataFrame, items: DataFrame, checkpoint: str, output: str, available_now: bool = True) -> StreamingQuery:
-    """Start maintaining monthly revenue and order counts from the ``orders`` and ``items`` streams."""
+def start_monthly_revenue(orders: DataFrame, items: DataFrame, checkpoint: str, output: str, available_now: bool = True, compact_every: int = 100) -> StreamingQuery:
+    """Start maintaining monthly revenue and order counts from the ``orders`` and ``items`` streams; small files are rewritten after ``compact_every`` batches."""
     completed = orders.where(F.col("order_status") == COMPLETED).dropDuplicates().select("order_id", month_start("order_date").alias("month_start"))
     lines = items.dropDuplicates().select("order_id", (F.col("quantity") * F.col("unit_price")).alias("line_revenue"))
     pairs = completed.join(lines, "order_id")
-    pairs_dir, deltas_dir = f"{output}/pairs", f"{output}/deltas"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -48,17 +76,21 @@ def start_monthly_revenue(orders: DataFrame, items: DataFrame, checkpoint: str,
             months = [r[0] for r in candidates.select("month_start").distinct().collect()]
             if not months:
                 return
+            number, due = _last_complete(spark, output), batch_id // compact_every
+            if due > number:
+                _start_folder(spark, output, number, due, batch_id)
+            pairs_dir, deltas_dir = (f"{_folder(output, max(number, due))}/{name}" for name in ("pairs", "deltas"))
             earlier = _earlier_pairs(spark, pairs_dir, months, batch_id)
             new_pairs = candidates.join(earlier, ["month_start", "order_id"], "left_anti")
             new_pairs = new_pairs.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            new_pairs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_start", "batch_id").parquet(pairs_dir)
+            _write_partitions(new_pairs, pairs_dir, "month_start", "batch_id")
             written = spark.read.schema(_PAIRS_SCHEMA).parquet(pairs_dir).where(F.col("batch_id") == batch_id)
             new_counts = written.groupBy("month_start").agg(F.count(F.lit(1)).alias("new_orders"))
             revenue = batch.groupBy("month_start").agg(F.sum("line_revenue").cast("decimal(38,2)").alias("revenue"))
             deltas = revenue.join(new_counts, "month_start", "full").select(
                 "month_start", "revenue", F.coalesce(F.col("new_orders"), F.lit(0)).cast("bigint").alias("new_orders"), F.lit(batch_id).cast("bigint").alias("batch_id")
             )
-            deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(deltas_dir)
+            _write_partitions(deltas, deltas_dir, "batch_id")
         finally:
             batch.unpersist()
 
@@ -69,7 +101,7 @@ def start_monthly_revenue(orders: DataFrame, items: DataFrame, checkpoint: str,
 
 def monthly_revenue_result(spark: SparkSession, output: str) -> DataFrame:
     """Monthly revenue and distinct order counts so far, oldest month first; no rows before the first sale."""
-    deltas = read_if_present(spark, f"{output}/deltas", _DELTAS_SCHEMA)
+    deltas = read_if_present(spark, f"{_folder(output, _last_complete(spark, output))}/deltas", _DELTAS_SCHEMA)
     return (
         deltas.groupBy("month_start")
         .agg(F.sum("revenue").alias("revenue"), F.sum("new_orders").alias("orders_count"))

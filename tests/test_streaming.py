@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pytest
+
 from salescope.model import SCHEMAS
 from salescope.plans.orders import order_status_mix
 from salescope.plans.revenue import monthly_revenue
@@ -28,7 +32,8 @@ def test_status_mix_survives_restart_and_drops_repeats_seen_before_the_stop(spar
     assert sorted(map(tuple, status_mix_result(spark, output).collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_monthly_revenue_survives_restart_with_lines_before_their_orders(spark, data_dir, scratch):
+@pytest.mark.parametrize("compact_every", [100, 2])
+def test_monthly_revenue_survives_restart_with_lines_before_their_orders(spark, data_dir, scratch, compact_every):
     path = str(data_dir / "odd")
     orders = spark.read.schema(SCHEMAS["shop_orders"]).parquet(f"{path}/shop_orders.parquet")
     items = spark.read.schema(SCHEMAS["order_items"]).parquet(f"{path}/order_items.parquet")
@@ -42,6 +47,7 @@ def test_monthly_revenue_survives_restart_with_lines_before_their_orders(spark,
             stream_table(spark, f"{i_in}/*/*.parquet", "order_items", files_per_trigger=1),
             checkpoint,
             output,
+            compact_every=compact_every,
         ).awaitTermination()
 
     write_chunks(o1, o_in, 0, 2)
@@ -53,3 +59,7 @@ def test_monthly_revenue_survives_restart_with_lines_before_their_orders(spark,
     run()
     expected = [tuple(r) for r in monthly_revenue(read_shop_tables(spark, path)).collect()]
     assert [tuple(r) for r in monthly_revenue_result(spark, output).collect()] == expected
+    if compact_every == 2:
+        last = max(Path(output).glob("compact-*"), key=lambda folder: int(folder.name.partition("-")[2]))
+        batches = {path.name for path in last.glob("pairs/*/batch_id=*")}
+        assert len(batches) <= 3, "all earlier batches became one"
