@@ -24,7 +24,7 @@ def completed_purchases(tables: ShopTables) -> DataFrame:
     return tables.order_items.select("order_id", "product_id").join(orders, "order_id").select("customer_id", "product_id", "order_date")
 
 
-def product_groups(bought: DataFrame, groups: int = 12, factors: int = 12, seed: int = 17) -> DataFrame:
+def product_groups(bought: DataFrame, groups: int = 6, factors: int = 12, seed: int = 17) -> DataFrame:
     """``product_id`` and ``taste``: products that the same customers buy share a group.
 
     ``bought`` holds each pair of ``customer_id`` and ``product_id`` once. Customers and products are factorised together, which
@@ -42,7 +42,7 @@ def product_groups(bought: DataFrame, groups: int = 12, factors: int = 12, seed:
     return products.join(found, "product_id_no", "left").select("product_id", F.coalesce("taste", F.lit(0)).alias("taste"))
 
 
-def recommend_products(purchases: DataFrame, n: int = 10, groups: int = 12, doubt: float = 0.5) -> DataFrame:
+def recommend_products(purchases: DataFrame, n: int = 10, groups: int = 6, doubt: float = 0.5) -> DataFrame:
     """The ``n`` likeliest new products of each customer: ``customer_id``, ``rank`` (1 is the likeliest) and ``product_id``.
 
     ``purchases`` has ``customer_id`` and ``product_id``; repeated rows and rows without either don't matter. Customers who lack
