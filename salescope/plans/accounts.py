@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.operators.components import connected_components
@@ -12,17 +12,21 @@ from salescope.session import checkpoint_root
 def email_links(emails: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the smallest accounts of distinct ``emails`` (``email``, ``account``) that differ in one character, digits aside.
 
-    No two emails are compared. Every email is written once without each of its characters other than digits. Two emails that are
+    No two emails are compared. Every email is written once as it is and once without each of its characters other than digits. Two emails that are
     equal without the character at the same place differ in that character alone; an email that equals another one without
     a character lacks just that. Of the first kind, each is linked with the smallest one of its group.
+
+    These texts, many for each email, are moved once and compared where they lie: a join could take them for as small as the emails and send all to every task.
     """
     places = F.sequence(F.lit(1), F.length("email"))
     shorter = emails.where(F.length("email") > 0).select("account", "email", F.explode(places).alias("place")).where(~F.substring("email", F.col("place"), F.lit(1)).rlike("[0-9]"))
     shorter = shorter.select("account", "place", F.concat(F.expr("left(email, place - 1)"), F.expr("substring(email, place + 1)")).alias("rest"))
-    lacking = shorter.join(emails.select(F.col("email").alias("rest"), F.col("account").alias("b")), "rest").select(F.col("account").alias("a"), "b")
-    smallest = shorter.groupBy("place", "rest").agg(F.min("account").alias("b"), F.count(F.lit(1)).alias("emails")).where("emails > 1")
-    replaced = shorter.join(smallest, ["place", "rest"]).select(F.col("account").alias("a"), "b")
-    return lacking.unionByName(replaced).where("a != b").distinct()
+    texts = shorter.unionByName(emails.select("account", F.lit(0).alias("place"), F.col("email").alias("rest")))
+    # Equal texts are few, as few characters can be missing from one. Sorted by place, the whole email comes first.
+    texts = texts.withColumn("whole", F.max(F.when(F.col("place") == 0, F.col("account"))).over(Window.partitionBy("rest").orderBy("place")))
+    texts = texts.withColumn("smallest", F.min("account").over(Window.partitionBy("rest", "place")))
+    found = texts.where("place > 0 AND (whole IS NOT NULL OR smallest != account)")
+    return found.select(F.col("account").alias("a"), F.explode(F.array("whole", "smallest")).alias("b")).where("a != b").distinct()
 
 
 def merge_customer_accounts(customers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 
 from salescope.model import SCHEMAS
-from salescope.plans.accounts import merge_customer_accounts
+from salescope.plans.accounts import email_links, merge_customer_accounts
 from salescope.plans.reports import BUSINESS_REPORTS, export_spreadsheets, run_reports, run_sql_script
 from salescope.sources.tables import read_shop_tables
 from salescope.streaming import churn_alerts_result, start_churn_alerts
@@ -43,6 +43,15 @@ def test_accounts_against_every_pair(spark):
     assert len(found) == len(emails)
 
 
+def test_shortened_emails_are_moved_once_and_sent_to_no_other_task(spark, capsys):
+    emails = spark.createDataFrame([("ana@a.example", 1), ("anna@a.example", 2)], "email string, account bigint")  # made up for the test
+    links = email_links(emails)
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("hashpartitioning(rest") == 1
+    assert [tuple(row) for row in links.collect()] == [(2, 1)]
+
+
 def test_alerts_are_corrected_and_survive_a_stop(spark, scratch):
     # Orders made up for the test: customer 1 seems idle until a late order arrives, customer 2 comes back, customer 9 is unknown.
     customers = spark.createDataFrame([(i, f"c{i}", None, None, None, d("2024-01-01"), None) for i in (1, 2, 3)], SCHEMAS["customers"])
