@@ -42,6 +42,19 @@ def test_paths_of_small_and_large_accounts(spark):
         assert {tuple(row)[:3]: tuple(row)[3:] for row in found} == expected and len(found) == len(expected) > 0
 
 
+def test_rare_pairs_are_never_stored(spark, monkeypatch):
+    draw, orders, stored = random.Random(3), [], []  # purchases made up for the test
+    for customer in range(60):
+        for day, item in enumerate(draw.sample(range(12), 6)):
+            orders.append((len(orders) + 1, customer, date(2024, 1, 1) + timedelta(days=day), "Completed", item))
+    items = [(number, number, item, 1, m("1.00")) for number, *_, item in orders]
+    tables, frame = make_tables(spark, shop_orders=[(*order[:4], None) for order in orders], order_items=items), type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, eager=True: stored.append((kept := checkpoint(self, eager)).count()) or kept)
+    assert purchase_sequences(tables, 24).isEmpty()
+    assert max(stored) == len(orders)
+
+
 def test_forecast_beats_the_year_before_and_reads_nothing_later(spark, data_dir):
     tables, first_month = read_shop_tables(spark, str(data_dir / "sf0.01")), date(2025, 1, 1)
     forecast = {(row.category_name, row.month): row.revenue_forecast for row in revenue_forecast(tables, first_month).collect()}
