@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from salescope.model import SCHEMAS
+from salescope.operators.facts import completed_order_sales
 from salescope.plans.accounts import email_links, merge_customer_accounts
 from salescope.plans.reports import BUSINESS_REPORTS, export_spreadsheets, run_reports, run_sql_script
 from salescope.sources.tables import read_shop_tables
@@ -107,3 +108,10 @@ def test_reports_persist_neither_orders_nor_lines(spark, tables, scratch):
 
     assert run_reports(tables, scratch, {"look": look}).first().status == "ok"
     assert persisted == [(False, "shop_orders"), (False, "order_items")]
+
+
+def test_spreadsheets_share_the_sales(spark, tables, scratch):
+    shared = []
+    look = lambda given: shared.append(completed_order_sales(given).storageLevel.useMemory) or spark.range(1)
+    assert export_spreadsheets(tables, scratch, {"look": look}).count() == 1
+    assert shared == [True] and not completed_order_sales(tables).storageLevel.useMemory
