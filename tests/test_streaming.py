@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -63,3 +65,18 @@ def test_monthly_revenue_survives_restart_with_lines_before_their_orders(spark,
         last = max(Path(output).glob("compact-*"), key=lambda folder: int(folder.name.partition("-")[2]))
         batches = {path.name for path in last.glob("pairs/*/batch_id=*")}
         assert len(batches) <= 3, "all earlier batches became one"
+
+
+def test_a_batch_writes_few_files_and_later_lines_add_to_their_order(spark, scratch):
+    orders = [(n, n % 7, date(2024, 1 + n % 12, 5), "Completed", "TX") for n in range(240)]
+    items = [(n, n, 1, 2, Decimal("1.50")) for n in range(240)]
+    run = lambda: start_monthly_revenue(*(stream_table(spark, f"{scratch}/{name}/*", name) for name in ("shop_orders", "order_items")), f"{scratch}/cp", f"{scratch}/out").awaitTermination()
+    add = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(f"{scratch}/{name}")
+    add("shop_orders", orders)
+    add("order_items", items)
+    run()
+    assert len(list(Path(scratch).glob("out/pairs/*/*/*.parquet"))) <= 12 + 8, "not one file per task and month"
+    add("order_items", [items[0], (999, 0, 1, 1, Decimal("4.00")), (1000, 12, 1, 1, None)])
+    run()
+    result = [tuple(row) for row in monthly_revenue_result(spark, f"{scratch}/out").collect()]
+    assert result == [("2024-01", Decimal("64.00"), 20)] + [(f"2024-{month:02d}", Decimal("60.00"), 20) for month in range(2, 13)]
