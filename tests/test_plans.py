@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from salescope import jobs
+from salescope.plans.baskets import sales_cube
 from salescope.reference_sql import reference_sql_names
+from tests.conftest import d, m, make_tables
 
 
 @pytest.fixture()
@@ -43,3 +45,13 @@ def test_lines_are_rolled_up_per_product_before_the_product_shuffle(spark, data_
     partial = [i for i, s in enumerate(steps) if s.split(")")[0].strip().isdigit() and "HashAggregate" in s and "Keys [1]: [product_id" in s and "partial_sum" in s]
     exchange = [i for i, s in enumerate(steps) if "Exchange" in s.split("\n")[0] and "hashpartitioning(product_id" in s]
     assert partial and exchange and min(partial) < min(exchange)
+
+
+def test_sales_cube_multiplies_summed_rows_only(spark, plan_of):
+    orders = [(1, 7, d("2024-01-05"), "Completed", "TX"), (1, 7, d("2024-02-05"), "Completed", "TX"), (2, 7, d("2024-01-09"), "Completed", None)]
+    items = [(1, 1, 1, 1, m("2.00")), (2, 1, 2, 3, m("1.00")), (3, 2, 1, 1, m("2.00"))]
+    cube = sales_cube(make_tables(spark, shop_orders=orders, order_items=items))
+    assert "Expand" not in plan_of(cube), "the sales themselves aren't copied for each grouping"
+    found = {(row.grouped_by, row.month, row.ship_state): (row.orders, row.buyers, row.units, row.revenue) for row in cube.collect()}
+    assert found["", None, None] == (2, 1, 9, m("12.00"))
+    assert found["month", "2024-01", None] == (2, 1, 5, m("7.00")) and found["ship_state", None, "TX"] == (1, 1, 8, m("10.00"))
