@@ -32,10 +32,15 @@ def join_small(df: DataFrame, small: DataFrame, on: str | list[str], how: str =
     return df.join(F.broadcast(small) if few else small, on, how)
 
 
-def labelled_sample(labels: DataFrame, label: str, rows: int, seed: int = 17) -> DataFrame:
-    """At most ``rows`` labelled documents, drawn repeatably: ``doc_id``, ``label`` and ``draw``, their order.
+def labelled_documents(labels: DataFrame, label: str, seed: int = 17) -> DataFrame:
+    """Every labelled document: ``doc_id``, ``label`` and ``draw``, a repeatable random number.
 
     Null ids or labels are left out; of a repeated id the largest label counts.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max(F.col(label).cast("int")).alias("label"))
-    return known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id")).orderBy("draw", "doc_id").limit(rows)
+    return known.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+
+
+def labelled_sample(labels: DataFrame, label: str, rows: int, seed: int = 17) -> DataFrame:
+    """At most ``rows`` of the :func:`labelled_documents`, in the order of their ``draw``."""
+    return labelled_documents(labels, label, seed).orderBy("draw", "doc_id").limit(rows)

@@ -20,6 +20,7 @@ from salescope.llm.licenses import LicenseRule, default_rules, scan_licenses, sc
 from salescope.llm.mixing import draw_mixture, plan_mixture
 from salescope.llm.near import estimate_similarity, near_duplicates, sketch
 from salescope.llm.quality import fit_forest, quality_verdicts, ratios, text_counts
+from salescope.llm.tables import labelled_documents
 from salescope.llm.repeats import COVERS, drop_repeated_passages
 from salescope.llm.spots import fingerprint_with_edits, pruned_jaccard
 from salescope.llm.tokenfiles import pack_ids, read_token_files, unpack_ids, write_token_files
@@ -244,6 +245,15 @@ def test_forest_grows_from_clean_rows(junk):
     assert forest.anomaly(ratios(np.array([shouted])))[0] > limit and (forest.anomaly(ratios(counts[:400])) <= limit).mean() > 0.97
 
 
+def test_every_labelled_document_sets_the_threshold(spark):
+    docs = table(spark, [prose(i, 60 + i % 50) for i in range(12_000)])
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    held = quality_verdicts(docs, labels).join(labelled_documents(labels, "quality").where("pmod(draw, 2) = 1"), "doc_id").where("NOT base_failed")
+    scores = np.array([row.anomaly for row in held.select("anomaly").collect()])
+    limit = np.quantile(scores, 0.995)
+    assert held.where("NOT kept").count() == (scores > limit).sum() > 0
+
+
 def test_mixture_meets_budgets(spark, odd_texts):
     texts = [*odd_texts, *[prose(i, 40) for i in range(60, 160)]]
     docs = table(spark, texts)
