@@ -17,9 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.tables import durable, join_small
+from salescope.llm.tables import durable
 from salescope.llm.wordids import Words, ranges, split_words
 from salescope.llm.words import mix, text_batches
+from salescope.operators.joins import join_small
 
 #: First and last code points of the letters of widely used scripts.
 SCRIPTS = {

@@ -18,7 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.tables import durable, join_small
+from salescope.llm.tables import durable
+from salescope.operators.joins import join_small
 
 LEVELS = ("domain", "lang", "source")
 _LEAF = ["_lang", "_source"]

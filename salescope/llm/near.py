@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
-from salescope.llm.tables import durable, join_small, texts_of
+from salescope.llm.tables import durable, texts_of
 from salescope.llm.words import SPACED_LOWER, hashed_words, join_hashes, mix, text_batches, window_hashes
+from salescope.operators.joins import join_small
 
 BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS

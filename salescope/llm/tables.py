@@ -1,4 +1,4 @@
-"""Reading the document tables, and small joins whose size is checked before they are broadcast."""
+"""Reading the document tables and their labels."""
 
 from __future__ import annotations
 
@@ -23,15 +23,6 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(df: DataFrame, small: DataFrame, on: str | list[str], how: str = "inner", max_rows: int = 100_000) -> DataFrame:
-    """Join ``small`` by broadcast if it has ``max_rows`` rows at most, else by Spark's own choice of a shuffled join.
-
-    ``small`` should be durable, as it is counted first.
-    """
-    few = len(small.head(max_rows + 1)) <= max_rows if max_rows <= 1000 else small.count() <= max_rows
-    return df.join(F.broadcast(small) if few else small, on, how)
-
-
 def labelled_documents(labels: DataFrame, label: str, seed: int = 17) -> DataFrame:
     """Every labelled document: ``doc_id``, ``label`` and ``draw``, a repeatable random number.
 

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.llm.idcoder import BLOCK_IDS, decode_blocks, encode_blocks
-from salescope.llm.tables import durable, join_small, texts_of
+from salescope.llm.tables import durable, texts_of
 from salescope.llm.wordids import Vocabulary, byte_level, split_words, tokenizer_file
 from salescope.llm.words import text_batches
+from salescope.operators.joins import join_small
 
 END_ID = 0
 SLICE_BYTES = 1 << 23

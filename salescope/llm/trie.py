@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.llm.tables import durable, join_small
+from salescope.llm.tables import durable
 from salescope.llm.wordids import ranges
 from salescope.llm.words import mix
+from salescope.operators.joins import join_small
 
 SHARD_TURNS = 1 << 18
 #: Columns of a matrix; longer conversations go on in further matrices that hold only them.

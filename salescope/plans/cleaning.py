@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.model import ALLOWED_VALUES, PRIMARY_KEYS, REQUIRED_COLUMNS, ShopTables, conform
+from salescope.operators.joins import join_small
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import replace_tables
 
@@ -25,15 +26,20 @@ def correct_spelling(df: DataFrame, table: str) -> DataFrame:
 def judge_rows(df: DataFrame, table: str) -> DataFrame:
     """Distinct rows in correct spelling with ``reasons``, an array that is empty for a clean row.
 
-    Rows that share a key are all at fault, as nothing tells which one is right. Keys are counted by an
-    aggregate and joined back, so a key with very many rows is never gathered in one task.
+    Rows that share a key are all at fault, as nothing tells which one is right. Such keys are found by an
+    aggregate over digests of the rows, so a key with very many rows is never gathered in one task. Usually they are few, and the
+    rows stay where they are when these are joined back.
     """
-    key, rows = PRIMARY_KEYS[table], correct_spelling(conform(df, table), table).dropDuplicates()
-    shared = rows.groupBy(key).agg(F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
+    checkpoint_root(df.sparkSession)
+    key, rows = PRIMARY_KEYS[table], correct_spelling(conform(df, table), table)
+    # The hash passes over nulls, so it also takes which columns are null.
+    digest = F.xxhash64(*rows.columns, *[F.isnull(column) for column in rows.columns])
+    digests = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(digest).alias("first"), F.max(digest).alias("last"))
+    shared = digests.where("first <> last").select(key, F.lit(True).alias("sharing")).checkpoint(eager=True)
     faults = [F.when(F.col(column).isNull(), F.lit(f"{column} is missing")) for column in REQUIRED_COLUMNS[table]]
     faults += [F.when(~F.col(column).isin(*values), F.lit(f"{column} is not an allowed value")) for (owner, column), values in ALLOWED_VALUES.items() if owner == table]
     faults.append(F.when(F.col("sharing").isNotNull(), F.lit(f"{key} is shared by different rows")))
-    return rows.join(shared, key, "left").withColumn("reasons", F.array_compact(F.array(*faults))).drop("sharing")
+    return join_small(rows.dropDuplicates(), shared, key, "left").withColumn("reasons", F.array_compact(F.array(*faults))).drop("sharing")
 
 
 def clean_shop_tables(tables: ShopTables, store_path: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.model import FOREIGN_KEYS, TABLE_NAMES, ShopTables
+from salescope.operators.joins import join_small
 from salescope.session import checkpoint_root
 from salescope.sources.sinks import read_csv_export, replace_csv_tables
 
@@ -15,17 +16,19 @@ from salescope.sources.sinks import read_csv_export, replace_csv_tables
 def judge_references(tables: ShopTables) -> dict[str, DataFrame]:
     """Each table's rows with ``lacks``, an array that names the references without a parent row; empty for rows that can stay.
 
-    Parents are judged first: a row whose parent is an orphan itself lacks it too. Keys of ``tables`` are unique, so no row is
-    doubled. A key that very many rows refer to is split between tasks by adaptive execution.
+    Parents are judged first: a row whose parent is an orphan itself lacks it too. References are compared once each, however many
+    rows make them. Usually few lack their parent, and the rows stay where they are when these are joined back.
     """
     judged: dict[str, DataFrame] = {}
     for name in TABLE_NAMES:
         rows, lacks = tables.table(name), []
         for number, key in enumerate(key for key in FOREIGN_KEYS if key.child_table == name):
-            found = f"_found_{number}"
-            parents = judged[key.parent_table].where(F.size("lacks") == 0).select(F.col(key.parent_column).alias(key.child_column), F.lit(True).alias(found))
-            rows = rows.join(parents, key.child_column, "left")
-            lacks.append(F.when(F.col(found).isNull(), F.lit(f"{key.child_column} isn't in {key.parent_table}")))
+            missing = f"_missing_{number}"
+            parents = judged[key.parent_table].where(F.size("lacks") == 0).select(F.col(key.parent_column).alias(key.child_column))
+            references = tables.table(name).select(key.child_column).dropna().distinct()
+            orphaned = references.join(parents, key.child_column, "left_anti").withColumn(missing, F.lit(True)).checkpoint(eager=True)
+            rows = join_small(rows, orphaned, key.child_column, "left")
+            lacks.append(F.when(F.col(missing).isNotNull() | F.col(key.child_column).isNull(), F.lit(f"{key.child_column} isn't in {key.parent_table}")))
         reasons = F.array_compact(F.array(*lacks)) if lacks else F.array().cast("array<string>")
         judged[name] = rows.select(*tables.table(name).columns, reasons.alias("lacks")).checkpoint(eager=True)
     return judged

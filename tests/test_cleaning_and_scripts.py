@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salescope.plans.cleaning import clean_shop_tables
+from salescope.plans.cleaning import clean_shop_tables, judge_rows
 from salescope.plans.loading import load_shop_tables, validated_tables
 from salescope.plans.reports import run_sql_script
 from tests.conftest import d, m, make_tables
@@ -26,6 +26,19 @@ def test_clean_tables_pass_a_validated_load(spark, scratch):
     assert [row["reasons"] for row in faulty.collect()] == [["order_id is shared by different rows"]] * 2
 
 
+def test_rows_are_moved_once_to_find_shared_keys(spark, capsys):
+    rows = [(1, "Ann", None, "Lima", None, d("2024-01-01"), None), (1, "Ann", None, None, "Lima", d("2024-01-01"), None), (2, "Bo", None, None, None, d("2024-01-01"), None)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = judge_rows(make_tables(spark, customers=rows).customers, "customers")
+        judged.explain()
+        assert capsys.readouterr().out.count("hashpartitioning") == 1
+        assert {row["customer_id"]: row["reasons"] for row in judged.collect()} == {1: ["customer_id is shared by different rows"], 2: []}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_script_runs_every_statement(spark, scratch):
     tables = make_tables(spark, categories=[(n, f"c{n}") for n in range(50)])
     script = "SELECT * FROM categories; -- not; here\n;SELECT ';' AS mark /* ; */; SELECT nothing_there FROM products;\nCREATE OR REPLACE TEMP VIEW few AS SELECT * FROM categories WHERE category_id < 3; SELECT count(*) AS n FROM few;;"
