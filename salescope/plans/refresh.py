@@ -1,20 +1,20 @@
 """Stored reports brought up to date from what changed between two loads of a store.
 
 The three reports kept here are sums over orders. An order that is the same in both loads counts for the same in both reports,
-so only orders that were added, changed or removed are read with their lines: what they counted before is taken off, and what they count now is added.
+so only those that were added, changed or removed bear on the reports: what they counted before is taken off, and what they count now is added.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import month_label
-from salescope.model import ShopTables
-from salescope.operators.facts import completed_order_sales
+from salescope.model import COMPLETED
+from salescope.operators.facts import line_revenue
 from salescope.sources.tables import published_loads, read_if_present, scan_load
 
 # ``priced`` counts the orders with a revenue: a label without one has a null revenue, not 0.
@@ -25,40 +25,47 @@ _VERSIONS = f"number bigint, version string, shop_orders {_LOAD}, order_items {_
 _ORDER_TABLES = ("shop_orders", "order_items")
 
 
-def report_totals(tables: ShopTables) -> DataFrame:
-    """The labels of ``monthly_revenue``, ``revenue_by_state`` and ``order_status_mix`` with their exact sums."""
-    sales = completed_order_sales(tables).groupBy(month_label("order_date").alias("month"), "ship_state", "order_id").agg(F.sum("order_revenue").alias("revenue"), F.count("order_revenue").alias("priced"))
-    sums = [F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.sum("priced").alias("priced"), F.count_distinct("order_id").alias("orders")]
-    by_month = sales.groupBy(F.col("month").alias("label")).agg(*sums).select(F.lit("monthly_revenue").alias("report"), "*")
-    by_state = sales.groupBy(F.col("ship_state").alias("label")).agg(*sums).select(F.lit("revenue_by_state").alias("report"), "*")
-    none = [F.lit(None).cast("decimal(38,2)").alias("revenue"), F.lit(0).cast("bigint").alias("priced"), F.count(F.lit(1)).alias("orders")]
-    by_status = tables.distinct().shop_orders.groupBy(F.col("order_status").alias("label")).agg(*none).select(F.lit("order_status_mix").alias("report"), "*")
-    return by_month.unionByName(by_state).unionByName(by_status)
+def order_states(spark: SparkSession, store_path: str, loads: dict) -> DataFrame:
+    """One row for each order of a load: ``order_id`` and ``state``, its distinct rows with a digest and the totals of its distinct lines.
 
+    Each table is dealt out by order once, for all that follows; loads stored by order id aren't moved at all.
+    """
 
-def changed_orders(before: ShopTables, after: ShopTables) -> DataFrame:
-    """``order_id`` of every order whose rows or lines differ between two loads, repeated rows aside.
+    def by_order(name: str) -> DataFrame:
+        rows = scan_load(spark, store_path, name, loads[name]["load"], loads[name]["buckets"])
+        return rows if loads[name]["buckets"] else rows.repartition("order_id")
 
-    Each load is summed up to a digest an order. Loads stored by order id are compared without a shuffle.
-    """
+    orders, lines = by_order("shop_orders"), by_order("order_items").dropDuplicates()
+    orders = orders.groupBy("order_id").agg(F.sort_array(F.collect_set(F.struct([name for name in orders.columns if name != "order_id"]))).alias("rows"))
+    # The hash passes over nulls, so it also takes which columns are null.
+    digest = F.bit_xor(F.xxhash64(*lines.columns, *[F.isnull(name) for name in lines.columns])).alias("digest")
+    lines = lines.groupBy("order_id").agg(F.struct(F.count(F.lit(1)).alias("count"), digest, F.sum(line_revenue()).cast("decimal(38,2)").alias("revenue")).alias("lines"))
+    return orders.join(lines, "order_id", "left").select("order_id", F.struct("rows", "lines").alias("state"))
 
-    def digests(df: DataFrame, name: str) -> DataFrame:
-        rows = F.struct(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*df.columns)).alias("digest"))
-        return df.groupBy("order_id").agg(rows.alias(name))
 
-    before, after = before.distinct(), after.distinct()
-    parts = [digests(before.table(name), "was").join(digests(after.table(name), "is"), "order_id", "full").where(~F.col("was").eqNullSafe(F.col("is"))).select("order_id") for name in _ORDER_TABLES]
-    return reduce(DataFrame.unionByName, parts).distinct()
+def report_entries(state: Column, sign: int) -> Column:
+    """What an order counts for in ``monthly_revenue``, ``revenue_by_state`` and ``order_status_mix``, added or taken off by ``sign``."""
+    revenue = state["lines"]["revenue"]
 
+    def entries(report: str, rows: Column, label: Callable[[Column], Column], sold: bool) -> Column:
+        labels = F.transform(rows, label)
 
-def _order_tables(spark: SparkSession, store_path: str, loads: dict) -> ShopTables:
-    orders, items = (scan_load(spark, store_path, name, loads[name]["load"], loads[name]["buckets"]) for name in _ORDER_TABLES)
-    return ShopTables(categories=None, products=None, customers=None, shop_orders=orders.dropDuplicates(), order_items=items.dropDuplicates(), deduplicated=True)
+        def entry(label: Column) -> Column:
+            # An order with several rows of one label has its lines counted for each, but is one order in the sales reports.
+            times = F.size(F.filter(labels, lambda other: other.eqNullSafe(label)))
+            total = (revenue * times * sign if sold else F.lit(None)).cast("decimal(38,2)")
+            priced = F.when(revenue.isNotNull(), times * sign).otherwise(0) if sold else F.lit(0)
+            orders = F.lit(sign) if sold else times * sign
+            return F.struct(F.lit(report).alias("report"), label.alias("label"), total.alias("revenue"), priced.cast("bigint").alias("priced"), orders.cast("bigint").alias("orders"))
 
+        return F.coalesce(F.transform(F.array_distinct(labels), entry), F.array())
 
-def _of_orders(tables: ShopTables, ids: DataFrame) -> ShopTables:
-    orders, items = (tables.table(name).join(ids, "order_id", "left_semi") for name in _ORDER_TABLES)
-    return ShopTables(categories=None, products=None, customers=None, shop_orders=orders, order_items=items, deduplicated=True)
+    sales = F.filter(state["rows"], lambda row: (row["order_status"] == COMPLETED) & state["lines"].isNotNull())
+    return F.concat(
+        entries("monthly_revenue", sales, lambda row: month_label(row["order_date"]), True),
+        entries("revenue_by_state", sales, lambda row: row["ship_state"], True),
+        entries("order_status_mix", state["rows"], lambda row: row["order_status"], False),
+    )
 
 
 def refresh_reports(spark: SparkSession, store_path: str) -> DataFrame:
@@ -71,16 +78,14 @@ def refresh_reports(spark: SparkSession, store_path: str) -> DataFrame:
     root, (_, loads) = f"{store_path.rstrip('/')}/reports", published_loads(spark, store_path)
     versions = read_if_present(spark, f"{root}/versions", _VERSIONS).orderBy(F.desc("number")).limit(2).collect()
     if not versions or any(versions[0][name]["load"] != loads[name]["load"] for name in _ORDER_TABLES):
-        now = _order_tables(spark, store_path, loads)
+        now = order_states(spark, store_path, loads)
         if versions:
-            earlier = _order_tables(spark, store_path, versions[0])
-            ids = changed_orders(earlier, now).checkpoint(eager=True)
-            less = report_totals(_of_orders(earlier, ids)).withColumns({name: -F.col(name) for name in ("revenue", "priced", "orders")})
-            stored = spark.read.schema(_TOTALS).parquet(f"{root}/{versions[0]['version']}")
-            parts = stored.unionByName(less).unionByName(report_totals(_of_orders(now, ids)))
-            totals = parts.groupBy("report", "label").agg(*[F.sum(name).alias(name) for name in ("revenue", "priced", "orders")]).where("orders > 0")
+            both = order_states(spark, store_path, versions[0]).withColumnRenamed("state", "was").join(now.withColumnRenamed("state", "is"), "order_id", "full")
+            changed = both.where(~F.col("was").eqNullSafe(F.col("is"))).select(F.explode(F.concat(report_entries(F.col("was"), -1), report_entries(F.col("is"), 1))).alias("entry"))
+            parts = spark.read.schema(_TOTALS).parquet(f"{root}/{versions[0]['version']}").unionByName(changed.select("entry.*"))
         else:
-            totals = report_totals(now)
+            parts = now.select(F.explode(report_entries(F.col("state"), 1)).alias("entry")).select("entry.*")
+        totals = parts.groupBy("report", "label").agg(*[F.sum(name).alias(name) for name in ("revenue", "priced", "orders")]).where("orders > 0")
         version = uuid.uuid4().hex
         totals.select(F.col("report"), F.col("label"), F.col("revenue").cast("decimal(38,2)"), F.col("priced"), F.col("orders")).coalesce(1).write.parquet(f"{root}/{version}")
         number = versions[0]["number"] + 1 if versions else 1

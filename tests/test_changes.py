@@ -11,12 +11,12 @@ from salescope.model import SCHEMAS
 from salescope.plans.importing import import_flat_sales
 from salescope.plans.loading import bucketed_order_tables, merge_rows, validated_tables
 from salescope.plans.orders import order_status_mix
-from salescope.plans.refresh import refresh_reports
+from salescope.plans.refresh import order_states, refresh_reports
 from salescope.plans.reports import BUSINESS_REPORTS
 from salescope.plans.revenue import monthly_revenue, revenue_by_state
 from salescope.sources.sinks import replace_table, replace_tables
-from salescope.sources.tables import read_shop_tables, scan_table
-from tests.conftest import d, m
+from salescope.sources.tables import published_loads, read_shop_tables, scan_table
+from tests.conftest import d, m, make_tables
 
 # Orders made up for the test.
 STORED = [(1, 1, d("2024-01-01"), "Completed", None), (2, 1, d("2024-01-02"), None, "North"), (3, 2, d("2024-01-03"), "Completed", "North")]
@@ -106,3 +106,15 @@ def test_refreshed_reports_equal_full_ones(spark, data_dir, scratch):
         expected |= {("order_status_mix", row[0]): (None, row[1]) for row in order_status_mix(full).collect()}
         assert now == expected
         assert sorted(map(tuple, refresh_reports(spark, scratch).collect()), key=repr) == found
+
+
+def test_refresh_notices_a_value_that_moves_to_an_empty_column(spark, scratch, capsys):
+    line = (1, 1, 1, 2, m("5.00"))
+    # Made up for the test: the status stands in the wrong column at first.
+    for status, state in ((None, "Completed"), ("Completed", None)):
+        tables = make_tables(spark, shop_orders=[(1, 1, d("2024-02-01"), status, state)], order_items=[line, line])
+        replace_tables(tables, scratch)
+        found = {(row["report"], row["label"]): (row["revenue_after"], row["orders_after"]) for row in refresh_reports(spark, scratch).collect() if row["orders_after"]}
+    assert found == {("monthly_revenue", "2024-02"): (m("10.00"), 1), ("revenue_by_state", None): (m("10.00"), 1), ("order_status_mix", "Completed"): (None, 1)}
+    order_states(spark, scratch, published_loads(spark, scratch)[1]).explain()
+    assert capsys.readouterr().out.count("hashpartitioning") == 2  # each table is moved once
