@@ -1,7 +1,7 @@
 """Data-quality checks for the declared constraints, which the storage does not enforce.
 
 Each check returns the offending values with how many rows hold them, so a clean table gives
-no rows. Counting is a grouped aggregation (partial first), never a collect.
+no rows. Counting is a grouped aggregation, never a collect.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.model import ALLOWED_VALUES, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, ShopTables
+from salescope.operators.dealing import dealt_by
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -19,13 +20,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Non-null ``key`` values held by more than one row: ``key_value``, ``occurrences``."""
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    """Non-null ``key`` values held by more than one row: ``key_value``, ``occurrences``.
+
+    Nearly all keys are different, so counting them within each task first would save nothing: the keys alone are dealt out and counted once.
+    """
+    keys = df.where(F.col(key).isNotNull()).select(F.col(key).alias("key_value"))
+    return dealt_by(keys, "key_value").groupBy("key_value").agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1)
 
 
 def check_primary_key(tables: ShopTables) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from salescope.operators.quality import check_allowed_values, check_foreign_key, check_not_null, check_primary_key
+from salescope.operators import dealing
+from salescope.operators.quality import check_allowed_values, check_foreign_key, check_not_null, check_primary_key, duplicate_keys
 from tests import edge_fixture as fx
 from tests.conftest import d, m, make_tables
 
@@ -37,3 +38,10 @@ def test_planted_violations_are_found(spark):
     ]
     nulls = {(r.table_name, r.column_name): r.null_count for r in check_not_null(shop).collect()}
     assert nulls[("customers", "customer_name")] == 1 and nulls[("order_items", "quantity")] == 1
+
+
+def test_keys_are_counted_in_as_many_parts_as_there_are_rows_for(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_A_PART", 50)
+    keys = spark.range(1000).selectExpr("IF(id < 3, 0, id) AS id")
+    repeated = duplicate_keys(keys, "id")
+    assert repeated.rdd.getNumPartitions() == 20 and [tuple(row) for row in repeated.collect()] == [(0, 3)]
