@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from salescope import jobs
+from salescope.operators import dealing
 from salescope.plans.baskets import sales_cube
+from salescope.plans.products import product_return_rate, return_rate_by_category
 from salescope.reference_sql import reference_sql_names
 from tests.conftest import d, m, make_tables
 
@@ -55,3 +57,15 @@ def test_sales_cube_multiplies_summed_rows_only(spark, plan_of):
     found = {(row.grouped_by, row.month, row.ship_state): (row.orders, row.buyers, row.units, row.revenue) for row in cube.collect()}
     assert found["", None, None] == (2, 1, 9, m("12.00"))
     assert found["month", "2024-01", None] == (2, 1, 5, m("7.00")) and found["ship_state", None, "TX"] == (1, 1, 8, m("10.00"))
+
+
+def test_return_rates_deal_lines_out_by_order_once_in_as_many_parts_as_they_need(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_A_PART", 2)
+    # Made-up orders: the first has a repeated line and two rows, one of them returned.
+    orders = [(1, 7, d("2024-01-05"), "Completed", None), (1, 7, d("2024-01-05"), "Returned", None), (2, 7, d("2024-01-09"), "Cancelled", None), (3, 7, d("2024-01-09"), None, None)]
+    items = [(i, order, 1, 1, m("2.00")) for i, order in enumerate([1, 1, 2, 3, *[3] * 17])] + [(0, 1, 1, 1, m("2.00"))]
+    shop = make_tables(spark, [(1, "Toys")], [(1, "Ball", 1, m("2.00"), m("1.00"))], shop_orders=orders, order_items=items)
+    for report in (return_rate_by_category(shop), product_return_rate(shop, min_orders=1)):
+        arguments = [line for line in plan_of(report).splitlines() if "hashpartitioning(" in line and "order_id" in line]
+        assert len(arguments) == 2 and all(", 11)" in line for line in arguments)
+        assert [(row.orders, row.cancelled_orders, row.returned_orders) for row in report.collect()] == [(3, 1, 1)]
