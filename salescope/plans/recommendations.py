@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.model import ShopTables
+from salescope.operators.dealing import dealt_by, parts_for
 from salescope.operators.facts import completed_orders
 from salescope.operators.ranking import top_k_per_group
 from salescope.operators.sampling import assign_surrogate_keys
@@ -16,6 +17,8 @@ from salescope.session import checkpoint_root
 
 #: The list of all products, beside those of the groups, which count from 0.
 _ALL = -1
+#: Nearly all customers need only so many first places of a list. They are sent to every task, as all customers ask for the same ones.
+_FIRST_PLACES = 1000
 
 
 def completed_purchases(tables: ShopTables) -> DataFrame:
@@ -70,7 +73,13 @@ def recommend_products(purchases: DataFrame, n: int = 10, groups: int = 6, doubt
     total = bought.agg(F.count(F.lit(1))).scalar()
     # One row a group, so the broadcast is bounded by ``groups``.
     weight = F.when(F.col("taste") == _ALL, 0.0).otherwise(F.col("own") * total / F.col("sold")) + doubt
-    wanted = own.join(F.broadcast(sizes), "taste").select("customer_id", "taste", weight.alias("weight"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.least(F.col("own") + n, "size") - 1)).alias("place"))
-    likely = wanted.join(places, ["taste", "place"]).groupBy("customer_id", "product_id").agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
-    new = likely.join(bought, ["customer_id", "product_id"], "left_anti")
+    wanted = own.join(F.broadcast(sizes), "taste").select("customer_id", "taste", weight.alias("weight"), F.least(F.col("own") + n, "size").alias("places")).checkpoint(eager=True)
+    parts = parts_for(wanted.agg(F.sum("places")).first()[0])
+    asked = lambda first, end: wanted.where(F.col("places") > first).select("customer_id", "taste", "weight", F.explode(F.sequence(F.lit(first).cast("bigint"), end - 1)).alias("place"))
+    early = asked(0, F.least("places", F.lit(_FIRST_PLACES))).join(F.broadcast(places.where(F.col("place") < _FIRST_PLACES)), ["taste", "place"])
+    late = asked(_FIRST_PLACES, F.col("places")).join(places.where(F.col("place") >= _FIRST_PLACES), ["taste", "place"])
+    pair = ["customer_id", "product_id"]
+    scores = early.unionByName(late).select(*pair, (F.col("weight") * F.col("buyers")).alias("score"))
+    likely = dealt_by(scores, pair, parts).groupBy(*pair).agg(F.max("score").alias("score"))
+    new = dealt_by(likely.join(dealt_by(bought, pair, parts), pair, "left_anti"), "customer_id", parts)
     return top_k_per_group(new, ["customer_id"], [F.desc("score"), F.col("product_id")], n, rank_name="rank").select("customer_id", "rank", "product_id")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from salescope.operators import dealing
+from salescope.plans import recommendations
 from salescope.plans.database_export import export_for_database
 from salescope.plans.recommendations import recommend_products
 from salescope.sources.sinks import current_csv_tables, read_csv_export
@@ -23,6 +25,16 @@ def test_customers_get_new_products_of_their_taste(spark):
         assert [p % 2 for p in products[:2]] == [customer % 2] * 2
 
 
+def test_recommendations_are_dealt_out_by_their_number(spark, monkeypatch):
+    # Made-up purchases; customer 50 owns so many products that it needs late places of the lists.
+    sales = spark.createDataFrame([(c, p) for c in range(30) for p in range(20) if (c + p) % 3 == 0] + [(50, p) for p in range(15)], "customer_id bigint, product_id bigint")
+    expected = sorted(recommend_products(sales, n=3, groups=2).collect())
+    monkeypatch.setattr(dealing, "ROWS_A_PART", 20)
+    monkeypatch.setattr(recommendations, "_FIRST_PLACES", 4)
+    found = recommend_products(sales, n=3, groups=2)
+    assert sorted(found.collect()) == expected and found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_without_sales_there_are_no_recommendations(spark):
     assert recommend_products(spark.createDataFrame([], "customer_id bigint, product_id bigint")).collect() == []
 
