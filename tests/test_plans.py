@@ -7,6 +7,7 @@ import pytest
 from salescope import jobs
 from salescope.operators import dealing
 from salescope.plans.baskets import sales_cube
+from salescope.plans.importing import sheet_products, split_flat_sales
 from salescope.plans.products import product_return_rate, return_rate_by_category
 from salescope.reference_sql import reference_sql_names
 from tests.conftest import d, m, make_tables
@@ -69,3 +70,14 @@ def test_return_rates_deal_lines_out_by_order_once_in_as_many_parts_as_they_need
         arguments = [line for line in plan_of(report).splitlines() if "hashpartitioning(" in line and "order_id" in line]
         assert len(arguments) == 2 and all(", 11)" in line for line in arguments)
         assert [(row.orders, row.cancelled_orders, row.returned_orders) for row in report.collect()] == [(3, 1, 1)]
+
+
+def test_sheet_lines_are_shuffled_once(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS_A_PART", 1)
+    # A made-up sheet of two sales.
+    shop = make_tables(spark, [(1, "Toys")], [(1, "Ball", 1, m("2.00"), m("1.00"))], [(7, "Ann", None, None, None, d("2024-01-01"), None)], [(1, 7, d("2024-01-05"), None, None)], [(1, 1, 1, 1, m("2.00")), (2, 1, 1, 1, m("2.00"))])
+    products = shop.products.drop("unit_price").join(shop.categories, "category_id")
+    sheet = shop.order_items.join(shop.shop_orders, "order_id").join(shop.customers, "customer_id").join(products, "product_id").drop("product_id", "category_id").checkpoint()
+    stored = split_flat_sales(sheet, sheet_products(sheet).checkpoint())
+    by_line = [line for line in plan_of(stored.order_items).splitlines() if line.startswith("Arguments: hashpartitioning(") and "order_item_id" in line]
+    assert len(by_line) == 1 and ", 2)" in by_line[0] and stored.order_items.count() == 2
